@@ -1,0 +1,76 @@
+"""The in-task step of ``cooccurrence``: counting one tile of a sparse matrix product."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# An entry is an item's index in its block, above these bits, and its slack within them.
+SLACK_BITS = 6
+SCHEMA = "left_block int, right_block int, left_index int, right_index int, counted bigint"
+
+_CELLS_PER_STEP = 2_000_000
+_CELLS_PER_FOLD = 12_000_000
+
+
+def count_tile(
+    blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch], min_shared: int
+) -> pa.RecordBatch:
+    """Count in how many rows each left entry meets each right entry; keep the promising cells.
+
+    Rows stream through, so memory follows the number of distinct cells and not of rows.
+    """
+    left_block, right_block = (block.as_py() for block in blocks)
+    cells, counts, pending = np.empty(0, np.int64), np.empty(0, np.int64), []
+    for batch in batches:
+        for left, right in _outer_products(batch["left"], batch["right"]):
+            packed = left << 32 | right
+            pending.append(packed[left < right] if left_block == right_block else packed)
+            if sum(map(len, pending)) >= _CELLS_PER_FOLD:
+                (cells, counts), pending = _fold(cells, counts, pending), []
+    cells, counts = _fold(cells, counts, pending)
+    slack = (1 << SLACK_BITS) - 1
+    promising = counts + np.minimum(cells >> 32 & slack, cells & slack) >= min_shared
+    cells = cells[promising]
+    return pa.record_batch(
+        {
+            "left_block": np.full(len(cells), left_block, np.int32),
+            "right_block": np.full(len(cells), right_block, np.int32),
+            "left_index": (cells >> 32).astype(np.int32) >> SLACK_BITS,
+            "right_index": cells.astype(np.int32) >> SLACK_BITS,
+            "counted": counts[promising],
+        }
+    )
+
+
+def _outer_products(
+    lefts: pa.ListArray, rights: pa.ListArray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's left entries against its right entries, in steps of a limited size."""
+    left, right = (lists.flatten().to_numpy().astype(np.int64) for lists in (lefts, rights))
+    right_sizes = rights.value_lengths().to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(lefts)), lefts.value_lengths().to_numpy())
+    widths, firsts = right_sizes[row], (np.cumsum(right_sizes) - right_sizes)[row]
+    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _CELLS_PER_STEP)) + 1
+    for entries, width, first in zip(*(np.split(part, cuts) for part in (left, widths, firsts))):
+        shift = np.repeat(first - (np.cumsum(width) - width), width)
+        yield np.repeat(entries, width), right[shift + np.arange(len(shift))]
+
+
+def _fold(
+    cells: np.ndarray, counts: np.ndarray, pending: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add the pending occurrences to the counted cells."""
+    if not pending:
+        return cells, counts
+    fresh, times = np.unique(np.concatenate(pending), return_counts=True)
+    if not len(cells):
+        return fresh, times
+    merged, place = np.unique(np.concatenate([cells, fresh]), return_inverse=True)
+    return merged, np.bincount(place, np.concatenate([counts, times])).astype(np.int64)
+
+
+# The code travels with the task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
