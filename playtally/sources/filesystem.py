@@ -27,6 +27,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies inside it, however the two are spelt."""
+    outer, inner = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (resolve(spark, folder), resolve(spark, path))
+    )
+    return inner.startswith(outer)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = resolve(spark, path)

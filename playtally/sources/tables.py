@@ -1,6 +1,7 @@
 """Finding and opening a job's input tables."""
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from os import PathLike
 
@@ -16,12 +17,23 @@ _LINE_TABLES = ("log_csv_lines", "song_csv_lines")
 _TABLES_WITH_TITLES = ("songs_metadata", "song_updates")
 
 
+def find_tables(
+    spark: SparkSession, folder: str | PathLike, names: Iterable[str] = tuple(SCHEMAS)
+) -> dict[str, str]:
+    """The paths of the tables a folder holds as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
+    paths = {}
+    for name in names:
+        places = (posixpath.join(folder, name + suffix) for suffix in (".parquet", ".csv", ""))
+        if path := next((place for place in places if filesystem.exists(spark, place)), None):
+            paths[name] = path
+    return paths
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables of one run, each read with its declared schema.
 
-    In a folder, a table is looked for as ``<name>.parquet``, ``<name>.csv`` and ``<name>``. A
-    path is read as header CSV if it, or a file directly in it, is named ``*.csv`` or
+    A path is read as header CSV if it, or a file directly in it, is named ``*.csv`` or
     ``*.csv.gz``, and as Parquet otherwise.
     """
 
@@ -83,15 +95,11 @@ class Tables:
 
     def path(self, name: str) -> str:
         """Where the table lies."""
-        if isinstance(self.data, Mapping):
-            if name not in self.data:
-                raise FileNotFoundError(f"no path was given for the table {name}")
-            return str(self.data[name])
-        for suffix in (".parquet", ".csv", ""):
-            path = f"{str(self.data).rstrip('/')}/{name}{suffix}"
-            if filesystem.exists(self.spark, path):
-                return path
-        raise FileNotFoundError(f"{self.data} holds no table {name}")
+        by_name = isinstance(self.data, Mapping)
+        paths = self.data if by_name else find_tables(self.spark, self.data, [name])
+        if name not in paths:
+            raise FileNotFoundError(f"the table {name} is not among the inputs: {self.data}")
+        return str(paths[name])
 
     def _is_csv(self, path: str) -> bool:
         if path.endswith(".parquet"):
