@@ -66,6 +66,6 @@ def listener_clusters(
         "user_id",
         "total_plays",
         "cluster_id",
-        distance("profile", "mean_profile", len(terms) + 1).alias("distance"),
+        distance("profile", "mean_profile").alias("distance"),
     )
     return write_table(placed, f"{output}/members")

@@ -26,7 +26,7 @@ def unit_song_vectors(
     known = learned.where(F.col("listeners") >= min_listeners)
     return (
         with_details(known, songs, "genre", how="inner")
-        .withColumn("length", F.sqrt(dot("traits", "traits", size)))
+        .withColumn("length", F.sqrt(dot("traits", "traits")))
         .select("song_id", "genre", "listeners", vector.cast("array<float>").alias("vector"))
     )
 

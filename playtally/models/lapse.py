@@ -52,7 +52,7 @@ def lapse_chances(logs: DataFrame, week_start: date = HOLDOUT_START) -> DataFram
     """
     plays = logs.dropna(subset=["user_id", "played_at"])
     user_days = stage(plays.groupBy("user_id", play_date()).agg(play_count()))
-    examples = stage(habits_before(user_days, week_start - timedelta(days=WEEK_DAYS)))
+    examples = habits_before(user_days, week_start - timedelta(days=WEEK_DAYS))
     chance = fit_probability(examples, _FEATURES, "lapsed")
     return habits_before(user_days, week_start).select(
         "user_id", "history_plays", "lapsed", chance.alias("lapse_probability")

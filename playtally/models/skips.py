@@ -63,8 +63,7 @@ def short_play_chances(
     rate = logit((short_others + _SMOOTHING * overall["rate"]) / (others + _SMOOTHING))
     for (name, keys), lookup in zip(_RATES.items(), counts):
         plays = adaptive_join(plays, lookup, keys).select(*plays.columns, rate.alias(name))
-    examples = stage(plays.where("is_history").select(*_RATES, "is_short"))
-    chance = fit_probability(examples, list(_RATES), "is_short")
+    chance = fit_probability(plays.where("is_history"), list(_RATES), "is_short")
     return plays.where("NOT is_history").select(
         *PLAY_COLUMNS, "is_short", chance.alias("short_probability")
     )

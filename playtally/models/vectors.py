@@ -1,15 +1,18 @@
-"""Arithmetic on short array columns, written out term by term so that Spark compiles it."""
+"""Arithmetic on array columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The inner product of two array columns with ``size`` elements."""
-    return F.expr(" + ".join(f"double({left}[{at}]) * {right}[{at}]" for at in range(size)))
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def distance(left: str, right: str, size: int) -> Column:
-    """The Euclidean distance between two array columns with ``size`` elements."""
-    squares = (f"pow({left}[{at}] - {right}[{at}], 2)" for at in range(size))
-    return F.sqrt(F.expr(" + ".join(squares)))
+def dot(left: str, right: str) -> Column:
+    """The inner product of two arrays of one length."""
+    return _total(F.zip_with(left, right, lambda one, other: one.cast("double") * other))
+
+
+def distance(left: str, right: str) -> Column:
+    """The Euclidean distance between two arrays of one length."""
+    return F.sqrt(_total(F.zip_with(left, right, lambda one, other: (one - other) ** 2)))

@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.defaults import SEED
+from playtally.operators.skew import hot_key_test
 from playtally.session import shuffle_partitions
 
-_HOT_KEY_SAMPLE = 0.01
-_MOST_HOT_KEYS = 500
 _STREAM_SALTS = 8
 
 
@@ -29,30 +27,23 @@ def salted_join(
 ) -> DataFrame:
     """Join stored rows to a lookup, spreading each hot key over all shuffle partitions.
 
-    Hot keys are found in a sample of the key column, so ``rows`` should be cheap to read twice;
-    only their lookup rows are copied. The sample steers where rows go and never which rows come
-    out. A stream can't be sampled, so all its keys get a few salts.
+    Only the lookup rows of hot keys are copied. Finding those keys takes a look at ``rows``, which
+    should be cheap to read. A stream can't be looked at in advance, so all its keys get a few salts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
-    else:
-        is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
+    elif (is_hot := hot_key_test(rows, keys)) is not None:
         salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    else:
+        return rows.join(lookup, keys, how)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys. Any other key holds too small a share to stall a task."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, SEED)
-    commonest = sample.groupBy("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row["key"] for row in commonest.collect()]
-
-
 def adaptive_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

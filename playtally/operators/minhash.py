@@ -15,7 +15,7 @@ OWNERS_PER_SHARD = 1000
 
 
 def band_keys(members: DataFrame, bands: int, rows_per_band: int, seed: int = SEED) -> DataFrame:
-    """``owner, size, keys``: each set's size and its bucket in every band.
+    """``owner, size, minimums, keys``: each set's size, signature and bucket in every band.
 
     Two sets of Jaccard similarity s share a bucket with probability
     ``1 - (1 - s ** rows_per_band) ** bands``.
@@ -29,7 +29,8 @@ def band_keys(members: DataFrame, bands: int, rows_per_band: int, seed: int = SE
         for start in range(0, len(minimums), rows_per_band)
     ]
     signatures = hashed.groupBy("owner").agg(F.count("*").alias("size"), *minimums)
-    return signatures.select("owner", "size", F.array(*keys).alias("keys"))
+    signature = F.array(*signatures.columns[2:]).alias("minimums")
+    return signatures.select("owner", "size", signature, F.array(*keys).alias("keys"))
 
 
 def candidate_pairs(
@@ -65,6 +66,17 @@ def candidate_pairs(
     )
 
 
+def _plausible(candidates: DataFrame, signatures: DataFrame, least_agreement: float) -> DataFrame:
+    """The candidates whose signatures agree in at least the given share of their places."""
+    paired = candidates
+    for side in ("a", "b"):
+        of_side = signatures.select(F.col("owner").alias(side), F.col("minimums").alias(f"of_{side}"))
+        paired = adaptive_join(paired, of_side, side, "inner")
+    agreeing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one == other), False)
+    plausible = paired.where(F.size(agreeing) >= F.size("of_a") * least_agreement)
+    return plausible.select(*candidates.columns)
+
+
 def similar_sets(
     members: DataFrame,
     min_similarity: float,
@@ -75,10 +87,12 @@ def similar_sets(
     """``a, b, shared, similarity`` for similar sets. Values are exact; a few pairs may be missed.
 
     The default bands find 98.6% of the pairs at a similarity of 0.5 and all but one in a billion
-    at 0.8. ``members`` should be staged.
+    at 0.8. Chance collisions, whose signatures agree less than half as well as required, are dropped
+    before the exact check. ``members`` should be staged.
     """
-    signatures = band_keys(members, bands, rows_per_band).where(F.col("size") >= min_shared)
-    candidates = stage(candidate_pairs(stage(signatures), min_similarity))
+    signatures = stage(band_keys(members, bands, rows_per_band).where(F.col("size") >= min_shared))
+    colliding = candidate_pairs(signatures, min_similarity)
+    candidates = stage(_plausible(colliding, signatures, min_similarity / 2))
     elements_of_a = salted_join(members.withColumnRenamed("owner", "a"), candidates, "a", "inner")
     elements_of_b = salted_join(
         members.withColumnRenamed("owner", "b"), candidates.select("b").distinct(), "b", "left_semi"

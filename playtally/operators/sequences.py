@@ -1,7 +1,7 @@
 """Operators on each listener's plays in time order.
 
-An all-day account can hold a large part of the log, so none of them sorts a listener's plays in
-one task.
+Ordinary listeners take one shuffle and one sort. An all-day account can hold a large part of the
+log, so the plays of hot accounts are divided by time and never sorted in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,54 +9,76 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import SESSION_GAP_SEC
 from playtally.functions import clock
+from playtally.operators.skew import split_hot
 
-_GAPS_PER_STRETCH = 4
+_GAPS_PER_STRETCH = 2
 
 
-def consecutive_plays(logs: DataFrame, column: str, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
-    """``<column>, next_<column>`` for every two neighbouring plays at most ``gap_sec`` apart.
+def consecutive_plays(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
+    """``song_id, next_song_id`` for every two neighbouring plays at most ``gap_sec`` apart.
 
-    ``column`` is the song id or something that depends on it. Repeated rows count once, and plays
-    that start together are ordered by song id. The log is sorted in stretches of a few gaps. Plays
-    near the end of a stretch are also shown to the next, so that its first play finds the one
-    before it.
+    Repeated rows count once, and plays that start together are ordered by song id.
     """
-    time, gap, length = F.col("played_at"), clock.seconds(gap_sec), _GAPS_PER_STRETCH * gap_sec
-    play = ["user_id", "song_id", "played_at"]
-    shown = (
-        logs.dropna(subset=play)
-        .select(*play, F.col(column).alias("value"))
-        .distinct()
-        .withColumn("home", clock.slot(time, length))
-        .withColumn("stretch", F.explode(F.sequence("home", clock.slot(time + gap, length))))
-    )
+    light, hot = split_hot(logs.select("user_id", "song_id", "played_at").dropna(), "user_id")
+    plays = light.withColumns({"stretch": F.lit(0), "is_guest": F.lit(False)})
+    if hot is not None:
+        plays = plays.unionByName(_in_stretches(hot.distinct(), gap_sec))
     in_order = Window.partitionBy("user_id", "stretch").orderBy("played_at", "song_id")
     return (
-        shown.withColumn("previous_value", F.lag("value").over(in_order))
+        plays.withColumn("previous_song_id", F.lag("song_id").over(in_order))
         .withColumn("previous_time", F.lag("played_at").over(in_order))
-        .where((F.col("stretch") == F.col("home")) & (time <= F.col("previous_time") + gap))
-        .select(F.col("previous_value").alias(column), F.col("value").alias(f"next_{column}"))
+        .where("NOT is_guest AND (played_at != previous_time OR song_id != previous_song_id)")
+        .where(F.col("played_at") <= F.col("previous_time") + clock.seconds(gap_sec))
+        .select(F.col("previous_song_id").alias("song_id"), F.col("song_id").alias("next_song_id"))
     )
 
 
+def _in_stretches(plays: DataFrame, gap_sec: int) -> DataFrame:
+    """Put each play in its ``stretch`` of time, and as a guest in the next if it is near the end.
+
+    The first play of a stretch then finds the one before it without leaving the stretch.
+    """
+    time, length = F.col("played_at"), _GAPS_PER_STRETCH * gap_sec
+    reached = F.sequence(clock.slot(time, length), clock.slot(time + clock.seconds(gap_sec), length))
+    shown = plays.select("*", F.posexplode(reached).alias("is_guest", "stretch"))
+    return shown.withColumn("is_guest", F.col("is_guest") > 0)
+
+
 def song_moves(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """How often listeners go straight from a song to another: ``song_id, next_song_id, moves``."""
     return (
-        consecutive_plays(logs, "song_id", gap_sec)
+        consecutive_plays(logs, gap_sec)
         .where(F.col("song_id") != F.col("next_song_id"))
         .groupBy("song_id", "next_song_id")
         .agg(F.count("*").alias("moves"))
     )
 
 
-def with_gap_slot(logs: DataFrame, gap_sec: int) -> DataFrame:
-    """The plays that have a user and a time, each with its ``slot`` of one gap's length.
+def aggregate_sessions(logs: DataFrame, gap_sec: int, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per ``user_id`` and ``session_no``, over plays that have a user and a time.
 
-    A listener's plays in one slot always share a session. Sessions can therefore be cut from one
-    row per slot, and the calendar limits how many of those a listener has.
+    For hot accounts, sessions are cut on one row per ``gap_slot``. Their plays then look up their
+    slot's session, so even a session that never ends is aggregated in parallel.
+    """
+    light, hot = split_hot(logs.dropna(subset=["user_id", "played_at"]), "user_id")
+    session = ["user_id", "session_no"]
+    numbered = number_sessions(light, gap_sec, start="played_at", end="played_at")
+    sessions = numbered.groupBy(*session).agg(*aggregates)
+    if hot is None:
+        return sessions
+    plays = hot.withColumn("slot", gap_slot(gap_sec))
+    slots = number_sessions(plays.groupBy("user_id", "slot").agg(*span_bounds()), gap_sec)
+    placed = plays.join(slots.select(*session, "slot"), ["user_id", "slot"])
+    return sessions.unionByName(placed.groupBy(*session).agg(*aggregates))
+
+
+def gap_slot(gap_sec: int) -> Column:
+    """A play's time slot of one gap's length.
+
+    A listener's plays in one slot always share a session, and the calendar limits how many slots a
+    listener can have.
     """
-    plays = logs.dropna(subset=["user_id", "played_at"])
-    return plays.withColumn("slot", clock.slot(F.col("played_at"), gap_sec))
+    return clock.slot(F.col("played_at"), gap_sec).alias("slot")
 
 
 def span_bounds() -> list[Column]:
@@ -64,14 +86,16 @@ def span_bounds() -> list[Column]:
     return [F.min("played_at").alias("started_at"), F.max("played_at").alias("last_played_at")]
 
 
-def number_sessions(spans: DataFrame, gap_sec: int) -> DataFrame:
-    """Give ``session_no`` to spans ``user_id, started_at, last_played_at``, which may overlap.
+def number_sessions(
+    spans: DataFrame, gap_sec: int, start: str = "started_at", end: str = "last_played_at"
+) -> DataFrame:
+    """Give a ``session_no`` to each user's spans of time, which may overlap.
 
     A span opens a session if it starts more than ``gap_sec`` after all earlier ones have ended.
     """
-    in_order = Window.partitionBy("user_id").orderBy("started_at", "last_played_at")
-    reach = F.max("last_played_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("started_at") > reach + clock.seconds(gap_sec), F.lit(True))
+    in_order = Window.partitionBy("user_id").orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col(start) > reach + clock.seconds(gap_sec), F.lit(True))
     return (
         spans.withColumn("opens", opens)
         .withColumn("session_no", F.count_if("opens").over(in_order).cast("int"))

@@ -7,56 +7,66 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# An entry is an item's index in its block, above these bits, and its slack within them.
-SLACK_BITS = 6
+# An entry holds an item's index in its block in these bits, and the item's slack above them.
+INDEX_BITS = 16
+BLOCK_WIDTH = 1 << INDEX_BITS
 SCHEMA = "left_block int, right_block int, left_index int, right_index int, counted bigint"
 
-_CELLS_PER_STEP = 2_000_000
-_CELLS_PER_FOLD = 12_000_000
+_CELLS_PER_STEP = 200_000
+_CELLS_PER_FOLD = 20_000_000
 
 
 def count_tile(
-    blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch], min_shared: int
+    left_block: int, right_block: int, batches: Iterator[pa.RecordBatch], min_shared: int
 ) -> pa.RecordBatch:
-    """Count in how many rows each left entry meets each right entry; keep the promising cells.
+    """Count in how many rows each left entry meets each right entry.
 
-    Rows stream through, so memory follows the number of distinct cells and not of rows.
+    Only cells that reach ``min_shared`` with the help of their slack are returned. Rows stream
+    through, so memory follows the number of distinct cells and not the number of rows.
     """
-    left_block, right_block = (block.as_py() for block in blocks)
-    cells, counts, pending = np.empty(0, np.int64), np.empty(0, np.int64), []
+    left_slack, right_slack = np.zeros((2, BLOCK_WIDTH), np.int8)
+    cells, counts, pending, waiting = np.empty(0, np.uint32), np.empty(0, np.int64), [], 0
     for batch in batches:
-        for left, right in _outer_products(batch["left"], batch["right"]):
-            packed = left << 32 | right
+        lefts, rights = _unpack(batch["left"], left_slack), _unpack(batch["right"], right_slack)
+        for left, right in _outer_products(*lefts, *rights):
+            packed = left << INDEX_BITS | right
             pending.append(packed[left < right] if left_block == right_block else packed)
-            if sum(map(len, pending)) >= _CELLS_PER_FOLD:
-                (cells, counts), pending = _fold(cells, counts, pending), []
+            waiting += len(pending[-1])
+            if waiting >= _CELLS_PER_FOLD:
+                cells, counts = _fold(cells, counts, pending)
+                pending, waiting = [], 0
     cells, counts = _fold(cells, counts, pending)
-    slack = (1 << SLACK_BITS) - 1
-    promising = counts + np.minimum(cells >> 32 & slack, cells & slack) >= min_shared
-    cells = cells[promising]
+    left, right = cells >> INDEX_BITS, cells & (BLOCK_WIDTH - 1)
+    kept = np.flatnonzero(counts + np.minimum(left_slack[left], right_slack[right]) >= min_shared)
     return pa.record_batch(
         {
-            "left_block": np.full(len(cells), left_block, np.int32),
-            "right_block": np.full(len(cells), right_block, np.int32),
-            "left_index": (cells >> 32).astype(np.int32) >> SLACK_BITS,
-            "right_index": cells.astype(np.int32) >> SLACK_BITS,
-            "counted": counts[promising],
+            "left_block": np.full(len(kept), left_block, np.int32),
+            "right_block": np.full(len(kept), right_block, np.int32),
+            "left_index": left[kept].astype(np.int32),
+            "right_index": right[kept].astype(np.int32),
+            "counted": counts[kept],
         }
     )
 
 
+def _unpack(lists: pa.ListArray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists' indexes end to end, and each list's length. Notes the entries' ``slack``."""
+    entries = lists.flatten().to_numpy().astype(np.uint32)
+    indexes = entries & (BLOCK_WIDTH - 1)
+    slack[indexes] = entries >> INDEX_BITS
+    return indexes, lists.value_lengths().to_numpy().astype(np.int64)
+
+
 def _outer_products(
-    lefts: pa.ListArray, rights: pa.ListArray
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row's left entries against its right entries, in steps of a limited size."""
-    left, right = (lists.flatten().to_numpy().astype(np.int64) for lists in (lefts, rights))
-    right_sizes = rights.value_lengths().to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(lefts)), lefts.value_lengths().to_numpy())
-    widths, firsts = right_sizes[row], (np.cumsum(right_sizes) - right_sizes)[row]
+    """Each row's left indexes against its right indexes, in steps that fit a processor cache."""
+    widths = np.repeat(right_sizes, left_sizes)
+    firsts = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes)
     cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _CELLS_PER_STEP)) + 1
-    for entries, width, first in zip(*(np.split(part, cuts) for part in (left, widths, firsts))):
+    for indexes, width, first in zip(*(np.split(part, cuts) for part in (left, widths, firsts))):
         shift = np.repeat(first - (np.cumsum(width) - width), width)
-        yield np.repeat(entries, width), right[shift + np.arange(len(shift))]
+        yield np.repeat(indexes, width), right[shift + np.arange(len(shift))]
 
 
 def _fold(

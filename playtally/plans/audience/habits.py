@@ -8,9 +8,12 @@ from playtally.functions import clock
 from playtally.functions.aggregates import leader
 from playtally.functions.plays import in_hours, play_date
 from playtally.operators.running import max_before, sum_before, with_running
-from playtally.sources.schemas import PLAY_COLUMNS
+from playtally.operators.skew import split_hot
+from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
+_INTERVAL = ("song_id", "played_at", "ended_at")
+
 
 def night_streaks(logs: DataFrame, hours: tuple[int, int] = NIGHT_HOURS) -> DataFrame:
     """Each night listener's nights, runs of consecutive nights and earliest longest run."""
@@ -36,57 +39,72 @@ def night_streaks(logs: DataFrame, hours: tuple[int, int] = NIGHT_HOURS) -> Data
     )
 
 
-def _play_boundaries(logs: DataFrame) -> DataFrame:
-    """How many of a user's distinct plays start and end at each ``instant``."""
-    start = F.col("played_at")
-    end = start + clock.seconds(F.col("duration_sec"))
-    return (
-        logs.where("user_id IS NOT NULL AND played_at IS NOT NULL AND duration_sec > 0")
-        .select(*PLAY_COLUMNS)
-        .distinct()
-        .select("user_id", F.posexplode(F.array(start, end)).alias("is_end", "instant"))
-        .groupBy("user_id", "instant")
-        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
-    )
+def _intervals(logs: DataFrame) -> DataFrame:
+    """Each timed play with its ``ended_at``, and whether it ``may_overlap`` another.
+
+    For an ordinary account, one sort shows that most plays overlap nothing. Hot accounts are too
+    large to sort, so all their plays stay in question.
+    """
+    ended_at = F.col("played_at") + clock.seconds(F.col("duration_sec"))
+    timed = logs.where("user_id IS NOT NULL AND played_at IS NOT NULL AND duration_sec > 0")
+    intervals = timed.withColumn("ended_at", ended_at).select("user_id", *_INTERVAL)
+    light, hot = split_hot(intervals, "user_id")
+    in_order = Window.partitionBy("user_id").orderBy("played_at")
+    latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("played_at").over(in_order)
+    touches = (F.col("played_at") < latest_end) | (F.col("ended_at") > next_start)
+    plays = light.withColumn("may_overlap", touches.eqNullSafe(True))
+    return plays if hot is None else plays.unionByName(hot.withColumn("may_overlap", F.lit(True)))
 
 
-def concurrent_plays(logs: DataFrame) -> DataFrame:
-    """The users who at some instant have two plays running, with how many overlap and the peak.
+def _sweep(plays: DataFrame) -> DataFrame:
+    """Per user, how many of the given distinct plays overlap, and the peak number running.
 
-    Plays are never paired. A sweep over their starts and ends, an hour per task, gives the number
-    running at each instant. A play overlaps nothing if it is the only one running when it ends
-    and the previous event was its own start.
+    A sweep over the starts and ends, an hour per task, gives the number running at each instant. A
+    play overlaps nothing if it is the only one running when it ends and the event before that was
+    its own start.
     """
-    starts, ends = F.col("starts"), F.col("ends")
-    sweep = with_running(
-        _play_boundaries(logs),
+    starts, ends, instant = F.col("starts"), F.col("ends"), F.col("instant")
+    boundaries = F.posexplode(F.array("played_at", "ended_at")).alias("is_end", "instant")
+    events = stage(
+        plays.select("user_id", boundaries)
+        .groupBy("user_id", "instant")
+        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
+    )
+    swept = with_running(
+        events,
         keys=["user_id"],
         order=["instant"],
-        section=clock.slot(F.col("instant"), clock.HOUR_SEC),
+        section=clock.slot(instant, clock.HOUR_SEC),
         running_before=sum_before(starts - ends),
-        last_start=max_before(F.when(starts > 0, F.col("instant"))),
-        last_event=max_before(F.col("instant")),
+        last_start=max_before(F.when(starts > 0, instant)),
+        last_event=max_before(instant),
     )
-    running = F.col("running_before") + starts - ends
     ends_alone = F.expr("running_before = 1 AND ends = 1 AND last_start = last_event")
     return (
-        sweep.groupBy("user_id", running.alias("running"))
-        .agg(
-            F.sum(starts).alias("plays"),
-            F.count_if(ends_alone).alias("lone_plays"),
-            F.min("instant").alias("first_at"),
-        )
+        swept.groupBy("user_id", (F.col("running_before") + starts - ends).alias("running"))
+        .agg((F.sum(starts) - F.count_if(ends_alone)).alias("plays"), F.min(instant).alias("first"))
         .groupBy("user_id")
         .agg(
-            F.sum("plays").alias("total_plays"),
-            F.sum(F.col("plays") - F.col("lone_plays")).alias("overlapping_plays"),
+            F.sum("plays").alias("overlapping_plays"),
             F.max("running").alias("max_concurrent"),
-            F.max_by("first_at", "running").alias("first_peak_at"),
+            F.max_by("first", "running").alias("first_peak_at"),
         )
-        .where("max_concurrent > 1")
     )
 
 
+def concurrent_plays(logs: DataFrame) -> DataFrame:
+    """The users who at some instant have two plays running, found without pairing plays."""
+    may_overlap = F.col("may_overlap")
+    # Copies of a play always touch each other, so only plays in question need to be made distinct.
+    # The others lose their identity here and collapse into one count per user.
+    identity = [F.when(may_overlap, F.col(name)).alias(name) for name in _INTERVAL]
+    plays = stage(_intervals(logs).groupBy("user_id", may_overlap, *identity).count())
+    distinct_plays = F.sum(F.when(may_overlap, 1).otherwise(F.col("count")))
+    totals = plays.groupBy("user_id").agg(distinct_plays.alias("total_plays"))
+    return totals.join(_sweep(plays.where(may_overlap)).where("max_concurrent > 1"), "user_id")
+
+
 def night_listening_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """Tell habitual night listeners from occasional ones by their longest run of nights."""
     return night_streaks(Tables(spark, data).logs)

@@ -5,42 +5,28 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import SESSION_GAP_SEC
 from playtally.functions.plays import listen_sec, play_count
-from playtally.operators.joins import with_catalog
-from playtally.operators.sequences import (
-    consecutive_plays,
-    number_sessions,
-    span_bounds,
-    with_gap_slot,
-)
+from playtally.operators.joins import adaptive_join
+from playtally.operators.sequences import aggregate_sessions, consecutive_plays, span_bounds
 from playtally.sources.tables import Data, Tables
 
 
 def sessions(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
-    """One row per run of a listener's plays in which starts lie at most ``gap_sec`` apart.
-
-    Sessions are cut on one row per time slot. The plays then look up their slot's session and are
-    aggregated, so even a session that never ends is summed in parallel.
-    """
-    plays = with_gap_slot(logs, gap_sec)
-    slots = number_sessions(plays.groupBy("user_id", "slot").agg(*span_bounds()), gap_sec)
-    return (
-        plays.join(slots.select("user_id", "slot", "session_no"), ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            *span_bounds(),
-            play_count(),
-            F.count_distinct("song_id").alias("distinct_songs"),
-            listen_sec(),
-        )
+    """One row per run of a listener's plays in which starts lie at most ``gap_sec`` apart."""
+    distinct_songs = F.count_distinct("song_id").alias("distinct_songs")
+    return aggregate_sessions(
+        logs, gap_sec, *span_bounds(), play_count(), distinct_songs, listen_sec()
     )
 
 
 def mood_changes(logs: DataFrame, songs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """How often each mood follows each other one. Unknown songs take part with the null mood."""
+    moods = songs.select("song_id", "mood")
+    steps = consecutive_plays(logs, gap_sec)
+    for song, mood in (("song_id", "from_mood"), ("next_song_id", "to_mood")):
+        steps = adaptive_join(steps, moods.toDF(song, mood), song)
     from_mood_total = F.sum("transitions").over(Window.partitionBy("from_mood"))
     return (
-        consecutive_plays(with_catalog(logs, songs, "mood"), "mood", gap_sec)
-        .groupBy(F.col("mood").alias("from_mood"), F.col("next_mood").alias("to_mood"))
+        steps.groupBy("from_mood", "to_mood")
         .agg(F.count("*").alias("transitions"))
         .withColumn("probability", F.col("transitions") / from_mood_total)
     )

@@ -15,6 +15,7 @@ from playtally.functions.plays import (
     play_date,
 )
 from playtally.operators.joins import salted_join, with_catalog
+from playtally.operators.ranking import best_first, top_per_group
 from playtally.plans.reports.tally import mood_plays, night_plays
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
@@ -113,6 +114,12 @@ def user_song_history(spark: SparkSession, data: Data) -> DataFrame:
     return song_history(Tables(spark, data).logs)
 
 
+def listener_top_songs(spark: SparkSession, data: Data, *, k: int = 3) -> DataFrame:
+    """List each listener's most-played songs."""
+    counts = song_history(Tables(spark, data).logs).select("user_id", "song_id", "play_count")
+    return top_per_group(counts, ["user_id"], best_first("play_count", "song_id"), k, "song_rank")
+
+
 def listener_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Combine the per-listener analyses into one profile row each."""
     tables = Tables(spark, data)

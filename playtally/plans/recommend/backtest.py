@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY, HOLDOUT_START, MOOD_SHARE
 from playtally.functions import clock
-from playtally.functions.aggregates import leader
+from playtally.functions.aggregates import leader, sums
 from playtally.operators.joins import plays_of
 from playtally.operators.ranking import best_first, number_rows
 from playtally.operators.unheard import first_unheard
@@ -60,14 +60,14 @@ def backtest(
     favorites = (
         sad_listener_genres(history, songs, min_share)
         .groupBy("user_id")
-        .agg(leader(F.col("genre"), F.col("play_count")).alias("genre"))
+        .agg(leader(F.col("genre"), F.col("play_count")).alias("genre"), *sums("play_count"))
     )
     (cohort, counts), shelf = in_parallel(
         spark,
         lambda: stage_with_totals(favorites, users=F.count("*")),
         lambda: _strategy_shelf(history, songs),
     )
-    picks = first_unheard(_in_each_list(cohort), shelf, plays_of(history, cohort), k, by=_LIST)
+    picks = first_unheard(_in_each_list(cohort), shelf, history, k, by=_LIST)
     played = plays_of(holdout, cohort).select("user_id", "song_id", F.lit(True).alias("is_hit"))
     outcomes = (
         picks.join(played.distinct(), ["user_id", "song_id"], "left")

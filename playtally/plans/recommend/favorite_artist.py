@@ -14,15 +14,14 @@ from playtally.sources.tables import Data, Tables
 
 
 def top_artists(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each known user's most-played ``artist``, ties going to the lowest name."""
+    """Each known user's most-played ``artist`` with its ``play_count``, ties going to the lowest name."""
     plays = logs.dropna(subset="user_id")
     counts = (
         with_catalog(plays, songs.dropna(subset="artist"), "artist", how="inner")
         .groupBy("user_id", "artist")
         .agg(play_count())
     )
-    top = top_per_group(counts, ["user_id"], best_first("play_count", "artist"), 1)
-    return top.drop("play_count")
+    return top_per_group(counts, ["user_id"], best_first("play_count", "artist"), 1)
 
 
 def artist_picks(logs: DataFrame, songs: DataFrame, mood: str = HAPPY, k: int = 3) -> DataFrame:

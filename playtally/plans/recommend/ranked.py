@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY, MOOD_SHARE
 from playtally.functions.plays import listeners
-from playtally.operators.joins import plays_of, with_catalog, with_details
+from playtally.operators.joins import with_catalog, with_details
 from playtally.operators.ranking import best_first, number_rows, top_per_group
 from playtally.operators.unheard import first_unheard
 from playtally.plans.reports.tally import genre_tally
@@ -46,9 +46,8 @@ def ranked_picks(
         lambda: stage(sad_listener_genres(logs, songs, min_share)),
         lambda: number_rows(audiences, ["genre", *best_first("listeners", "song_id")]),
     )
-    heard = plays_of(logs, tastes)
     scored = (
-        first_unheard(tastes, shelf, heard, k, by=["genre"])
+        first_unheard(tastes, shelf, logs, k, by=["genre"])
         .join(tastes, ["user_id", "genre"])
         .withColumn("score", F.col("play_count") * F.col("listeners"))
     )

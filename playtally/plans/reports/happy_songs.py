@@ -22,13 +22,13 @@ FALLBACK_SONGS = 5
 
 
 def choose_cohort(totals: DataFrame, min_share: float = MOOD_SHARE) -> DataFrame:
-    """The ``user_id`` of those in ``mood_totals`` whose share of the mood exceeds ``min_share``.
+    """``user_id, play_count`` of those in ``mood_totals`` whose mood share exceeds ``min_share``.
 
     If there are none, the three with the highest shares above zero, and failing that the three
     lowest ids, so that the report always has an audience.
     """
     totals, counts = stage_with_totals(
-        totals.select("user_id", mood_share().alias("share")),
+        totals.select("user_id", "total_plays", mood_share().alias("share")),
         users=F.count("*"),
         heavy=F.count_if(F.col("share") > min_share),
         occasional=F.count_if(F.col("share") > 0),
@@ -44,7 +44,7 @@ def choose_cohort(totals: DataFrame, min_share: float = MOOD_SHARE) -> DataFrame
         cohort = top_rows(totals, ["user_id"], FALLBACK_USERS)
         size = min(counts["users"], FALLBACK_USERS)
     log.info("%d users, %d of them in the cohort", counts["users"], size)
-    return cohort.select("user_id")
+    return cohort.select("user_id", F.col("total_plays").alias("play_count"))
 
 
 def mark_pool(songs: DataFrame, source_mood: str = SAD, target_mood: str = HAPPY) -> DataFrame:

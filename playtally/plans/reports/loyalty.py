@@ -46,6 +46,11 @@ def loyalty_threshold(
     return F.greatest(F.lit(floor), median * factor)
 
 
+def most_loyal_first() -> list[Column]:
+    """The order of ``loyalty_scores`` from the highest down, without ties."""
+    return best_first("loyalty_score", "user_id", "favorite_genre")
+
+
 def loyal_listeners(
     tally: DataFrame,
     floor: float = LOYALTY_FLOOR,
@@ -58,8 +63,7 @@ def loyal_listeners(
     median = exact_median(scores, "loyalty_score", 0.0, 1.0)
     log.info("Median loyalty score: %s", median)
     passes = F.col("loyalty_score") >= loyalty_threshold(F.lit(median), floor, factor)
-    order = best_first("loyalty_score", "user_id", "favorite_genre")
-    return threshold_or_top(scores, passes, order, min_rows, fallback_rows)
+    return threshold_or_top(scores, passes, most_loyal_first(), min_rows, fallback_rows)
 
 
 def genre_fans(

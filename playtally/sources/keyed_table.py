@@ -112,7 +112,7 @@ class KeyedTable:
     def _scan(self, commits: Sequence[_Commit], among: DataFrame | None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _version bigint")
         rows = reader.parquet(*[commit.folder for commit in commits])
-        return rows if among is None else _match(rows, among, "left_semi")
+        return rows if among is None or not commits else _match(rows, among, "left_semi")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

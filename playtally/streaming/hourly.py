@@ -47,7 +47,8 @@ def stream_hourly_genre_plays(
     def store(changed: DataFrame, batch_id: int) -> None:
         hours.upsert(batch_id, changed)
 
-    run_flows(output, every_sec, Flow("hours", counts, store, "update"), untimely_flow(feed, output))
+    counting = Flow("hours", counts, store, has_state=True)
+    run_flows(output, every_sec, counting, untimely_flow(feed, output))
     return hours.read()
 
 
@@ -109,5 +110,5 @@ def stream_trending_songs(
         charts = trending_charts(song_hours.read(among=needed), hours, k)
         trending.upsert(batch_id, charts.join(stale, "window_end", "left_semi"), delete=stale)
 
-    run_flows(output, every_sec, Flow("trending", counts, publish, "update"))
+    run_flows(output, every_sec, Flow("trending", counts, publish, has_state=True))
     return trending.read()

@@ -94,8 +94,7 @@ def stream_enrich_plays(
         append_batch(plays, batch_id, f"{output}/plays", ["play_date"])
 
     feed = tables.stream("incoming_plays", files_per_batch)
-    run_flows(
-        output, every_sec, Flow("plays", first_deliveries(feed), append), untimely_flow(feed, output)
-    )
+    appending = Flow("plays", first_deliveries(feed), append, has_state=True)
+    run_flows(output, every_sec, appending, untimely_flow(feed, output))
     schema = _with_song_and_date(feed, tables.songs).schema
     return read_table(spark, f"{output}/plays", schema)

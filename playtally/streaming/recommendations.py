@@ -57,9 +57,10 @@ class LiveRecommendations:
         self._picks.upsert(version, self._recommend(users), delete=users)
 
     def _recommend(self, users: DataFrame) -> DataFrame:
-        totals = self._totals.read(among=users)
-        cohort = stage(totals.where(mood_share() > self._min_share).select("user_id"))
-        picks = first_unheard(cohort, self._shelf, self._heard.read(among=cohort), self._k)
+        totals = self._totals.read(among=users).where(mood_share() > self._min_share)
+        cohort = stage(totals.select("user_id", F.col("total_plays").alias("play_count")))
+        heard = self._heard.read(among=cohort.select("user_id"))
+        picks = first_unheard(cohort, self._shelf, heard, self._k)
         return with_details(
             picks.select("user_id", "song_id"), self._songs, "title", "artist", "genre"
         )

@@ -19,7 +19,7 @@ from playtally.plans.reports.loyalty import loyalty_scores
 from playtally.plans.reports.night_owls import night_owls
 from playtally.plans.reports.tally import night_totals
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.scratch import scratch_path
+from playtally.sources.scratch import scratch_path, stage
 from playtally.sources.tables import Data, Tables
 from playtally.streaming.runner import Flow, run_flows
 
@@ -53,15 +53,16 @@ def stream_favorite_genres(
     favorites = KeyedTable(spark, f"{output}/favorites", _FAVORITES, ["user_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        users = batch.select("user_id").distinct()
-        added = with_catalog(batch, tables.songs, "genre").groupBy("user_id", "genre")
-        combined = added.agg(play_count()).unionByName(counts.read(among=users))
+        plays = with_catalog(batch, tables.songs, "genre")
+        added = stage(plays.groupBy("user_id", "genre").agg(play_count()))
+        users = added.select("user_id")
+        combined = added.unionByName(counts.read(among=users))
         counts.upsert(batch_id, combined.groupBy("user_id", "genre").agg(*sums("play_count")))
         scores = loyalty_scores(counts.read(among=users))
         favorites.upsert(batch_id, scores.withColumnRenamed("plays_in_genre", "play_count"))
 
-    plays = tables.stream("listening_logs", files_per_batch).dropna(subset="user_id")
-    run_flows(output, every_sec, Flow("favorites", plays.select("user_id", "song_id"), refresh))
+    logs = tables.stream("listening_logs", files_per_batch).dropna(subset="user_id")
+    run_flows(output, every_sec, Flow("favorites", logs.select("user_id", "song_id"), refresh))
     return favorites.read()
 
 
@@ -95,7 +96,7 @@ def stream_top_songs_this_week(
         chart.replace_all(batch_id, next_chart(chart.read(), changed, tables.songs, k))
 
     recent = tables.stream("listening_logs", files_per_batch).where(is_recent(as_of))
-    run_flows(output, every_sec, Flow("chart", song_stats(recent), publish, "update"))
+    run_flows(output, every_sec, Flow("chart", song_stats(recent), publish, has_state=True))
     return chart.read()
 
 
@@ -117,5 +118,5 @@ def stream_night_owls(
         owls.upsert(batch_id, night_owls(changed, min_ratio), delete=listed)
 
     totals = night_totals(Tables(spark, data).stream("listening_logs", files_per_batch))
-    run_flows(output, every_sec, Flow("night_owls", totals, refresh, "update"))
+    run_flows(output, every_sec, Flow("night_owls", totals, refresh, has_state=True))
     return owls.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.sources.parquet_files import replace_partitions
-from playtally.sources.scratch import scratch_scope
+from playtally.sources.scratch import scratch_scope, stage_with_totals
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -19,13 +19,14 @@ class Flow(NamedTuple):
     """A stream and what to do with each of its batches.
 
     After a stop, Spark hands over the last batch again under the same number. The handler must
-    make that harmless, which ``append_batch`` and ``KeyedTable`` both do.
+    make that harmless, which ``append_batch`` and ``KeyedTable`` both do. A stream that
+    ``has_state`` hands over only the rows that changed.
     """
 
     name: str
     rows: DataFrame
     handle: BatchHandler
-    mode: str = "append"
+    has_state: bool = False
 
 
 def run_flows(output: str, every_sec: int | None, *flows: Flow) -> None:
@@ -44,19 +45,18 @@ def run_flows(output: str, every_sec: int | None, *flows: Flow) -> None:
 
 def _start(flow: Flow, output: str, every_sec: int | None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the whole batch exactly once, which stateful operators need in order to
-        # commit their state, however often or little the handler reads it.
-        batch.persist()
-        try:
-            if batch.count():
-                with scratch_scope(batch.sparkSession):
-                    flow.handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with scratch_scope(batch.sparkSession):
+            if flow.has_state:
+                # State is committed by running the whole batch, which must happen exactly once
+                # however often or little the handler reads it.
+                batch, found = stage_with_totals(batch, rows=F.count("*"))
+                if not found["rows"]:
+                    return
+            flow.handle(batch, batch_id)
 
     trigger = {"processingTime": f"{every_sec} seconds"} if every_sec else {"availableNow": True}
     return (
-        flow.rows.writeStream.outputMode(flow.mode)
+        flow.rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoints/{flow.name}")
         .trigger(**trigger)
         .foreachBatch(handle)

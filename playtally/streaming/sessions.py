@@ -12,7 +12,7 @@ from playtally.defaults import SESSION_GAP_SEC
 from playtally.functions import clock
 from playtally.functions.aggregates import sums
 from playtally.functions.plays import listen_sec, play_count
-from playtally.operators.sequences import number_sessions, span_bounds, with_gap_slot
+from playtally.operators.sequences import gap_slot, number_sessions, span_bounds
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
@@ -27,7 +27,7 @@ _SESSIONS = (
 
 def fragments(plays: DataFrame, gap_sec: int) -> DataFrame:
     """The plays summed into pieces of sessions, one per user and time slot."""
-    slots = with_gap_slot(plays, gap_sec).groupBy("user_id", "slot")
+    slots = plays.dropna(subset="user_id").groupBy("user_id", gap_slot(gap_sec))
     return slots.agg(*span_bounds(), play_count(), listen_sec()).drop("slot")
 
 
