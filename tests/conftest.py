@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playtally.operators import skew
 from playtally.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import sample_folder, write_tables
@@ -26,8 +27,10 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs like huge ones: nothing is broadcast and no partitions are merged."""
+def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan small inputs like huge ones: no broadcasts, no merged partitions, hot keys split."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     changes = {_BROADCAST_LIMIT: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {key: spark.conf.get(key) for key in changes}
     for key, value in changes.items():

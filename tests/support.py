@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,13 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> Path:
     return folder
 
 
+def write_lines(folder: Path, lines: Iterable[tuple[str, int, str]]) -> None:
+    """Write ``file_name, line_no, line_text`` rows, given in order, as the files they describe."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in groupby(lines, key=lambda line: line[0]):
+        (folder / name).write_text("".join(f"{text}\n" for *_, text in rows), encoding="utf-8")
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is None, f"{value:.6e}" if isinstance(value, float) else value) for value in row]
 

@@ -15,7 +15,7 @@ def test_sample_tables(spark, sample, job):
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_odd_tables_without_broadcasts(spark, odd, as_on_a_cluster, job):
+def test_odd_tables_planned_as_on_a_cluster(spark, odd, as_on_a_cluster, job):
     assert_matches_sql(job(spark, odd), job, odd)
 
 
