@@ -8,7 +8,7 @@ from playtally.sources.tables import Data, Tables
 
 
 def csv_export_logs(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Export the play log in the layout of the raw play files and return it as jobs will read it."""
+    """Export the play log in the layout of the raw play files and return what was written."""
     logs, output = Tables(spark, data).logs, output or scratch_path(spark)
     write_csv(logs.withColumnRenamed("played_at", "timestamp"), output)
-    return read_csv(spark, output, logs.schema)
+    return read_csv(spark, output, logs.schema, multi_line=True)

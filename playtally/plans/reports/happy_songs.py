@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY, MOOD_SHARE, SAD
-from playtally.operators.joins import plays_of, with_details
+from playtally.operators.joins import with_details
 from playtally.operators.ranking import top_rows
 from playtally.operators.unheard import REPEAT, UNHEARD, first_tier_picks, tiered_shelf
 from playtally.plans.reports.tally import mood_share, mood_totals
@@ -77,7 +77,7 @@ def cohort_picks(
         lambda: choose_cohort(totals, min_share),
         lambda: tiered_shelf(mark_pool(songs, source_mood, target_mood), F.col("in_pool"), k),
     )
-    return first_tier_picks(cohort, shelf, plays_of(logs, cohort), k)
+    return first_tier_picks(cohort, shelf, logs, k)
 
 
 def publish_picks(picks: DataFrame, songs: DataFrame, output: str, single_file: bool) -> DataFrame:

@@ -34,7 +34,8 @@ class Tables:
     """The input tables of one run, each read with its declared schema.
 
     A path is read as header CSV if it, or a file directly in it, is named ``*.csv`` or
-    ``*.csv.gz``, and as Parquet otherwise.
+    ``*.csv.gz``, and as Parquet otherwise. For a stream of CSV files into a folder that may still be
+    empty, give the path as ``folder/*.csv``.
     """
 
     spark: SparkSession
