@@ -30,9 +30,9 @@ def habit_profiles(logs: DataFrame, songs: DataFrame, terms: Sequence[Term]) ->
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = SEED) -> DataFrame:
-    """Add a ``cluster_id`` found by k-means."""
-    profiles, found = stage_with_totals(profiles, users=F.count("*"))
-    if not found["users"]:
+    """Add a ``cluster_id`` found by k-means, which takes at least two different profiles."""
+    profiles, found = stage_with_totals(profiles, varied=F.min("profile") != F.max("profile"))
+    if not found["varied"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # K-means draws its starting points by partition, so a fixed layout makes runs repeatable.

@@ -82,16 +82,14 @@ def cohort_picks(
 
 def publish_picks(picks: DataFrame, songs: DataFrame, output: str, single_file: bool) -> DataFrame:
     """Write ``cohort_picks`` with their catalog details, and log the fallback tiers used."""
-    tiers = Observation()
-    counted = picks.observe(
+    named, tiers = with_details(picks, songs, "title", "artist", "genre"), Observation()
+    # Observed after the last shuffle: Spark discards an empty stage along with its observations.
+    counted = (named.repartition(1) if single_file else named).observe(
         tiers,
         F.count_if(F.col("tier") == UNHEARD).alias("songs outside the pool"),
         F.count_if(F.col("tier") == REPEAT).alias("songs already heard"),
     )
-    named = with_details(counted, songs, "title", "artist", "genre")
-    written = write_csv(
-        named.select("user_id", "song_id", "title", "artist", "genre"), output, single_file
-    )
+    written = write_csv(counted.select("user_id", "song_id", "title", "artist", "genre"), output)
     for kind, count in tiers.get.items():
         if count:
             log.info("Fallback: %d recommendations are %s", count, kind)

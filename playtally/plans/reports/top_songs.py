@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF, WEEK_DAYS
 from playtally.functions.plays import is_recent, play_count
-from playtally.operators.joins import with_details
 from playtally.operators.ranking import best_first, top_rows
 from playtally.sources.csv_files import write_csv
 from playtally.sources.scratch import scratch_path
@@ -28,10 +27,16 @@ def recent_song_plays(
 
 
 def top_songs(song_plays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` songs with the highest ``play_count``, in order, ties going to the lowest id."""
-    order = best_first("play_count", "song_id")
-    named = with_details(top_rows(song_plays, order, k), songs, "title", "artist", "genre")
-    return top_rows(named.select("song_id", "title", "artist", "genre", "play_count"), order, k)
+    """The ``k`` songs with the highest ``play_count``, in order, ties going to the lowest id.
+
+    The ``k`` winners are fetched at once, so that the catalog is only searched for them.
+    """
+    order, details = best_first("play_count", "song_id"), ["song_id", "title", "artist", "genre"]
+    winners = top_rows(song_plays, order, k).toArrow()
+    their_songs = songs.where(F.col("song_id").isin(winners["song_id"].to_pylist()))
+    chart = songs.sparkSession.createDataFrame(winners, song_plays.schema)
+    named = chart.join(F.broadcast(their_songs.select(*details)), "song_id", "left")
+    return top_rows(named.select(*details, "play_count"), order, k)
 
 
 def publish_top_songs(

@@ -157,6 +157,14 @@ def test_cluster_distances_are_to_the_written_means(spark, any_tables, tmp_path)
         assert np.allclose(np.linalg.norm(points - mean, axis=1), own.distance)
 
 
+@pytest.mark.parametrize("hours", [["01", "02"], ["01", "02", "12"]])
+def test_fewer_profiles_than_clusters(spark, tmp_path, hours):
+    logs = [(f"u{hour}", "s", at(f"03-10 {hour}:00"), 200) for hour in hours]
+    members = rows_of(listener_clusters(spark, write_tables(tmp_path, listening_logs=logs)))
+    assert len({cluster for *_, cluster, _ in members}) == len(hours) - 1
+    assert all(distance == 0 for *_, distance in members)
+
+
 def test_clusters_are_tight(result_of, sample):
     members, profiles = result_of(listener_clusters, sample).toPandas(), habit_profiles(sample)
     points = np.array([profiles[user] for user in members.user_id])

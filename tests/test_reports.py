@@ -156,7 +156,7 @@ def test_a_run_replaces_what_a_stopped_run_left(spark, sample, as_on_a_cluster,
         assert values == sorted(values, reverse=True)
 
 
-def test_empty_reports_still_have_headers(spark, empty, tmp_path):
+def test_empty_reports_still_have_headers(spark, empty, as_on_a_cluster, tmp_path):
     for report, row_count, header in rows_of(run_all_reports(spark, empty, str(tmp_path))):
         assert row_count == 0
         assert {file.read_text() for file in (tmp_path / report).glob("*.csv")} == {f"{header}\n"}
