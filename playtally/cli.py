@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,6 @@ _TABLE_OPTIONS = {
     "log_csv_lines": "--raw-logs",
     "song_csv_lines": "--raw-songs",
 }
-_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,9 +56,12 @@ def _settings(job: Job) -> list[inspect.Parameter]:
 
 def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
-    reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS[kind]}
     option = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+    add = partial(command.add_argument, option, default=parameter.default, help="(%(default)s)")
+    if kind is bool:
+        add(action=argparse.BooleanOptionalAction)
+    else:
+        add(type=date.fromisoformat if kind is date else kind)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -6,6 +6,9 @@ from datetime import date
 AS_OF = date(2025, 4, 1)
 WEEK_DAYS = 7
 
+# A log reaches this many days back from the day it leads up to.
+LOG_DAYS = 30
+
 # Models and backtests learn from plays before this day and are judged on the rest.
 HOLDOUT_START = date(2025, 3, 26)
 

@@ -57,7 +57,7 @@ def cluster_means(members: DataFrame, terms: Sequence[Term]) -> DataFrame:
 def listener_clusters(
     spark: SparkSession, data: Data, output: str | None = None, *, clusters: int = 8
 ) -> DataFrame:
-    """Learn listener segments; write their sizes and means as ``clusters``, and their ``members``."""
+    """Learn listener segments from habits, and write the tables ``clusters`` and ``members``."""
     tables, output = Tables(spark, data), output or scratch_path(spark)
     terms = collect_terms(tables.terms)
     members = assign_clusters(habit_profiles(tables.logs, tables.songs, terms), clusters)

@@ -58,12 +58,12 @@ def forecast_genres(
 ) -> DataFrame:
     """Forecast, flat baseline and actual plays for each accepted genre and day of the coming week.
 
-    The forecast is the weekday's expected volume times the genre's share. Learning the weekly rhythm
-    from all genres together keeps the noise of small genres out of it.
+    The forecast is the weekday's expected volume times the genre's share. Learning the weekly
+    rhythm from all genres together keeps the noise of small genres out of it.
     """
     first, last = (week_start + timedelta(days=days) for days in (-history_days, WEEK_DAYS - 1))
-    plays = logs.where(clock.during(F.col("played_at"), first, last))
-    daily = stage(with_catalog(plays, songs, "genre").groupBy("genre", play_date()).agg(play_count()))
+    plays = with_catalog(logs.where(clock.during(F.col("played_at"), first, last)), songs, "genre")
+    daily = stage(plays.groupBy("genre", play_date()).agg(play_count()))
     history = daily.where(F.col("play_date") < week_start)
     grid = terms.where("dimension = 'genre'").select(
         F.col("term").alias("genre"),

@@ -30,7 +30,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(grid)
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(assembled)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+    model = regression.fit(assembled)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

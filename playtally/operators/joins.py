@@ -28,7 +28,7 @@ def salted_join(
     """Join stored rows to a lookup, spreading each hot key over all shuffle partitions.
 
     Only the lookup rows of hot keys are copied. Finding those keys takes a look at ``rows``, which
-    should be cheap to read. A stream can't be looked at in advance, so all its keys get a few salts.
+    should be cheap to read. A stream can't be sampled, so all its keys get a few salts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):

@@ -8,99 +8,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
+from playtally.operators.cooccurrence import shared_groups
 from playtally.operators.joins import adaptive_join, salted_join
-from playtally.sources.scratch import stage
+from playtally.sources.scratch import stage, stage_with_totals
 
-OWNERS_PER_SHARD = 1000
+LARGEST_PAIRED_BUCKET = 100
 
+_PAIR = ("a", "b", "size_a", "size_b")
 
-def band_keys(members: DataFrame, bands: int, rows_per_band: int, seed: int = SEED) -> DataFrame:
-    """``owner, size, minimums, keys``: each set's size, signature and bucket in every band.
 
-    Two sets of Jaccard similarity s share a bucket with probability
-    ``1 - (1 - s ** rows_per_band) ** bands``.
-    """
-    hashed = members.select("owner", F.xxhash64(F.lit(seed), "element").alias("element"))
-    minimums = [
-        F.expr(f"min(hash(element, {row})) AS min_{row}") for row in range(bands * rows_per_band)
-    ]
-    keys = [
-        F.xxhash64(F.lit(start), *[f"min_{row}" for row in range(start, start + rows_per_band)])
-        for start in range(0, len(minimums), rows_per_band)
-    ]
-    signatures = hashed.groupBy("owner").agg(F.count("*").alias("size"), *minimums)
-    signature = F.array(*signatures.columns[2:]).alias("minimums")
-    return signatures.select("owner", "size", signature, F.array(*keys).alias("keys"))
-
-
-def candidate_pairs(
-    signatures: DataFrame, min_similarity: float, owners_per_shard: int = OWNERS_PER_SHARD
+def similar_sets(
+    members: DataFrame,
+    min_similarity: float,
+    min_shared: int,
+    bands: int = 32,
+    rows_per_band: int = 3,
+    largest_paired: int = LARGEST_PAIRED_BUCKET,
 ) -> DataFrame:
-    """``a, b, size_a, size_b`` with ``a < b`` for sets that share a bucket and are close in size.
+    """``a, b, shared, similarity`` for similar sets. Values are exact; a few pairs may be missed.
 
-    Buckets with one owner are dropped before the join, and crowded ones are split into shards that
-    different tasks take.
+    The default bands find 98.6% of the pairs at a Jaccard similarity of 0.5, and all but one in a
+    billion at 0.8. Only small buckets are paired up. A crowded one comes from a few hits or from a
+    mass of copies, and its owners go through ``shared_groups`` instead, which is exact and emits
+    only pairs with enough in common. ``members`` should be staged.
     """
+    signatures = stage(_signatures(members, bands, rows_per_band, min_shared))
     entries = signatures.select("owner", "size", F.explode("keys").alias("key"))
-    shards = F.ceil(F.col("count") / owners_per_shard).cast("int").alias("shards")
-    buckets = entries.groupBy("key").count().where("count > 1").select("key", shards)
-    entries = stage(adaptive_join(entries, buckets, "key", "inner"))
-    lower = entries.select(
-        "key",
-        F.pmod(F.hash("owner"), F.col("shards")).alias("shard"),
-        F.col("owner").alias("a"),
-        F.col("size").alias("size_a"),
-    )
-    upper = entries.select(
-        "key",
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        F.col("owner").alias("b"),
-        F.col("size").alias("size_b"),
-    )
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    return (
-        lower.join(upper.hint("merge"), ["key", "shard"])
-        .where((F.col("a") < F.col("b")) & sizes_allow)
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
+    buckets = entries.groupBy("key").agg(F.count("*").alias("owners")).where("owners > 1")
+    is_crowded = F.col("owners") > largest_paired
+    entries, found = stage_with_totals(
+        adaptive_join(entries, buckets, "key", "inner"), crowded=F.count_if(is_crowded)
     )
+    candidates = _candidates(entries.where(~is_crowded), signatures, min_similarity)
+    pairs = _count_shared(stage(candidates), members)
+    if found["crowded"]:
+        crowd = salted_join(members, entries.where(is_crowded), "owner", "left_semi")
+        pairs = pairs.unionByName(_crowd_pairs(crowd, min_shared)).distinct()
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    close = pairs.where((F.col("shared") >= min_shared) & (similarity >= min_similarity))
+    return close.select("a", "b", "shared", similarity.alias("similarity"))
 
 
-def _plausible(candidates: DataFrame, signatures: DataFrame, least_agreement: float) -> DataFrame:
-    """The candidates whose signatures agree in at least the given share of their places."""
-    paired = candidates
-    for side in ("a", "b"):
-        of_side = signatures.select(F.col("owner").alias(side), F.col("minimums").alias(f"of_{side}"))
-        paired = adaptive_join(paired, of_side, side, "inner")
-    agreeing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one == other), False)
-    plausible = paired.where(F.size(agreeing) >= F.size("of_a") * least_agreement)
-    return plausible.select(*candidates.columns)
+def _signatures(members: DataFrame, bands: int, rows_per_band: int, min_size: int) -> DataFrame:
+    """``owner, size, minimums, keys``: each set's size, signature and bucket in every band."""
+    names = [f"min_{row}" for row in range(bands * rows_per_band)]
+    minimums = [F.expr(f"min(hash(element, {row})) AS {name}") for row, name in enumerate(names)]
+    keys = [
+        F.xxhash64(F.lit(start), *names[start : start + rows_per_band])
+        for start in range(0, len(names), rows_per_band)
+    ]
+    return (
+        members.select("owner", F.xxhash64(F.lit(SEED), "element").alias("element"))
+        .groupBy("owner")
+        .agg(F.count("*").alias("size"), *minimums)
+        .where(F.col("size") >= min_size)
+        .select("owner", "size", F.array(*names).alias("minimums"), F.array(*keys).alias("keys"))
+    )
 
 
-def similar_sets(
-    members: DataFrame,
-    min_similarity: float,
-    min_shared: int,
-    bands: int = 32,
-    rows_per_band: int = 3,
-) -> DataFrame:
-    """``a, b, shared, similarity`` for similar sets. Values are exact; a few pairs may be missed.
+def _candidates(entries: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share a bucket, less those that plainly met there by chance.
 
-    The default bands find 98.6% of the pairs at a similarity of 0.5 and all but one in a billion
-    at 0.8. Chance collisions, whose signatures agree less than half as well as required, are dropped
-    before the exact check. ``members`` should be staged.
+    Those differ too much in size, or their signatures agree less than half as well as required.
     """
-    signatures = stage(band_keys(members, bands, rows_per_band).where(F.col("size") >= min_shared))
-    colliding = candidate_pairs(signatures, min_similarity)
-    candidates = stage(_plausible(colliding, signatures, min_similarity / 2))
-    elements_of_a = salted_join(members.withColumnRenamed("owner", "a"), candidates, "a", "inner")
-    elements_of_b = salted_join(
-        members.withColumnRenamed("owner", "b"), candidates.select("b").distinct(), "b", "left_semi"
+    lower, upper = (
+        entries.select("key", "owner", "size").toDF("key", side, f"size_{side}") for side in "ab"
     )
+    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
+    pairs = lower.join(upper, "key").where("a < b").where(sizes_allow).select(*_PAIR).distinct()
+    for side in "ab":
+        of_side = signatures.select("owner", "minimums").toDF(side, f"of_{side}")
+        pairs = adaptive_join(pairs, of_side, side, "inner")
+    agreeing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one == other), False)
+    return pairs.where(F.size(agreeing) >= F.size("of_a") * min_similarity / 2).select(*_PAIR)
+
+
+def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the exact number of ``shared`` elements to each candidate pair."""
+    of_a, of_b = (members.withColumnRenamed("owner", side) for side in "ab")
     return (
-        elements_of_a.join(elements_of_b, ["b", "element"], "left_semi")
-        .groupBy(*candidates.columns)
+        salted_join(of_a, candidates, "a", "inner")
+        .join(salted_join(of_b, candidates, "b", "left_semi"), ["b", "element"], "left_semi")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
-        .select("a", "b", "shared", F.expr("shared / (size_a + size_b - shared) AS similarity"))
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     )
+
+
+def _crowd_pairs(crowd: DataFrame, min_shared: int) -> DataFrame:
+    """All pairs among the crowd's owners with at least ``min_shared`` elements in common."""
+    memberships = stage(crowd.select("element", "owner").toDF("group", "item"))
+    one, other = (
+        F.struct(F.col(side).alias("owner"), F.col(f"{side}_size").alias("size"))
+        for side in ("item", "other")
+    )
+    a, b = F.least(one, other), F.greatest(one, other)
+    pairs = shared_groups(memberships, min_shared)
+    return pairs.select(a.owner, b.owner, a["size"], b["size"], "shared").toDF(*_PAIR, "shared")

@@ -39,8 +39,8 @@ def _in_stretches(plays: DataFrame, gap_sec: int) -> DataFrame:
     The first play of a stretch then finds the one before it without leaving the stretch.
     """
     time, length = F.col("played_at"), _GAPS_PER_STRETCH * gap_sec
-    reached = F.sequence(clock.slot(time, length), clock.slot(time + clock.seconds(gap_sec), length))
-    shown = plays.select("*", F.posexplode(reached).alias("is_guest", "stretch"))
+    own, reached = clock.slot(time, length), clock.slot(time + clock.seconds(gap_sec), length)
+    shown = plays.select("*", F.posexplode(F.sequence(own, reached)).alias("is_guest", "stretch"))
     return shown.withColumn("is_guest", F.col("is_guest") > 0)
 
 

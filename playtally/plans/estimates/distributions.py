@@ -81,7 +81,7 @@ def approx_loyalty_threshold(
 
 
 def approx_duration_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate the spread of listening time in each genre, from quick skips to the longest plays."""
+    """Estimate the spread of listening time per genre, from quick skips to the longest plays."""
     tables = Tables(spark, data)
     return duration_quantiles(tables.logs, tables.songs)
 

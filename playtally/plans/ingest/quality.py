@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.defaults import AS_OF
+from playtally.defaults import AS_OF, LOG_DAYS
 from playtally.functions import clock
 from playtally.functions.aggregates import sum_where
 from playtally.functions.text import fold_ascii, is_repairable_id, is_well_formed_id
@@ -16,8 +16,7 @@ from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
 
-# A log covers this many days before its cut, and its plays last this many seconds.
-LOG_DAYS = 30
+# The shortest and longest time, in seconds, that a play is expected to last.
 PLAUSIBLE_DURATIONS = (12, 300)
 
 

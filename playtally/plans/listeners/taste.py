@@ -41,7 +41,7 @@ def category_shares(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def owl_lift(logs: DataFrame, songs: DataFrame, min_ratio: float = NIGHT_RATIO) -> DataFrame:
-    """Each category's share of night owls' plays, at any hour, over its share of everyone else's."""
+    """Each category's share of night owls' plays, at any hour, over its share of all others'."""
     profile, dimension = Window.partitionBy(*_PROFILE), Window.partitionBy("dimension")
     night_ratio = F.sum("night_plays").over(profile) / F.sum("play_count").over(profile)
     shares = {

@@ -14,7 +14,7 @@ from playtally.sources.tables import Data, Tables
 
 
 def top_artists(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each known user's most-played ``artist`` with its ``play_count``, ties going to the lowest name."""
+    """Each known user's top ``artist`` and its ``play_count``, ties going to the lowest name."""
     plays = logs.dropna(subset="user_id")
     counts = (
         with_catalog(plays, songs.dropna(subset="artist"), "artist", how="inner")

@@ -1,4 +1,4 @@
-"""Numbers to look at before a run: whether the inputs can feed the reports, and at what cut-offs."""
+"""Checks before a run: whether the inputs can feed the reports, and at what cut-offs."""
 
 from datetime import date
 

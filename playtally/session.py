@@ -48,8 +48,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The cluster then fills the tail of one step with tasks of another. The steps inherit the
     caller's job group, scheduler pool and scratch scope.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

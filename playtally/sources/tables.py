@@ -20,7 +20,7 @@ _TABLES_WITH_TITLES = ("songs_metadata", "song_updates")
 def find_tables(
     spark: SparkSession, folder: str | PathLike, names: Iterable[str] = tuple(SCHEMAS)
 ) -> dict[str, str]:
-    """The paths of the tables a folder holds as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
+    """The tables that a folder holds as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
     paths = {}
     for name in names:
         places = (posixpath.join(folder, name + suffix) for suffix in (".parquet", ".csv", ""))
@@ -34,8 +34,8 @@ class Tables:
     """The input tables of one run, each read with its declared schema.
 
     A path is read as header CSV if it, or a file directly in it, is named ``*.csv`` or
-    ``*.csv.gz``, and as Parquet otherwise. For a stream of CSV files into a folder that may still be
-    empty, give the path as ``folder/*.csv``.
+    ``*.csv.gz``, and as Parquet otherwise. For a stream of CSV files into a folder that may still
+    be empty, give the path as ``folder/*.csv``.
     """
 
     spark: SparkSession

@@ -89,7 +89,7 @@ def stream_trending_songs(
 ) -> DataFrame:
     """Publish for every hour the songs that gained most plays, in the table ``trending``.
 
-    A batch recomputes only the charts that its hours feed, from the stored counts per song and hour.
+    A batch recomputes only the charts that its hours feed, from stored counts per song and hour.
     """
     output = output or scratch_path(spark)
     song_hours = KeyedTable(spark, f"{output}/song_hours", _SONG_HOURS, ["hour_start", "song_id"])

@@ -86,7 +86,7 @@ def stream_enrich_plays(
     files_per_batch: int | None = None,
     every_sec: int | None = None,
 ) -> DataFrame:
-    """Append each timely play of the live feed once, with catalog details, to the table ``plays``."""
+    """Append each timely play of the feed once, with catalog details, to the table ``plays``."""
     tables, output = Tables(spark, data), output or scratch_path(spark)
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,6 @@
 import math
 from datetime import date
 
-import pytest
-
 from playtally.plans.estimates.distributions import (
     DURATION_PERCENTILES,
     approx_duration_quantiles,

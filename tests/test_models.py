@@ -1,4 +1,4 @@
-"""Models return the promised rows, beat their baselines on held-out data and never see that data."""
+"""Models return the right rows, beat their baselines on held-out data and never see that data."""
 
 from datetime import datetime
 
@@ -180,7 +180,8 @@ def test_labels_are_predicted_where_invalid_or_held_out(result_of, any_tables):
     expected = query(
         any_tables,
         """SELECT song_id, labels.dimension, term
-           FROM songs_metadata UNPIVOT INCLUDE NULLS (label FOR dimension IN (genre, mood)) AS labels
+           FROM songs_metadata
+           UNPIVOT INCLUDE NULLS (label FOR dimension IN (genre, mood)) AS labels
            LEFT JOIN catalog_terms AS t ON labels.dimension = t.dimension AND label = term
            WHERE term IS NULL OR right(song_id, 1) IN ('0', '1', '2')""",
     )

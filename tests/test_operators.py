@@ -13,13 +13,17 @@ from playtally.operators import tile_counts
 from playtally.operators.cooccurrence import shared_groups
 from playtally.operators.graph import connected_components, nearest_targets, page_rank
 from playtally.operators.joins import salted_join
-from playtally.operators.minhash import band_keys, candidate_pairs
+from playtally.operators.minhash import similar_sets
 from playtally.operators.quantiles import exact_median
 from playtally.operators.ranking import number_rows
 from playtally.operators.running import max_before, min_after, sum_before, with_running
 from playtally.operators.skew import split_hot
 from playtally.operators.unheard import first_unheard
-from playtally.plans.affinity.rules import artist_association_rules, association_rules, daily_baskets
+from playtally.plans.affinity.rules import (
+    artist_association_rules,
+    association_rules,
+    daily_baskets,
+)
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -79,7 +83,12 @@ def test_running_aggregates_cross_sections(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [[0.25], [0.1, 0.2, 0.3, 0.4], [0.0, 1.0, 1.0], [0.5 + step * 1e-15 for step in range(99)] + [1.0]],
+    [
+        [0.25],
+        [0.1, 0.2, 0.3, 0.4],
+        [0.0, 1.0, 1.0],
+        [0.5 + step * 1e-15 for step in range(99)] + [1.0],
+    ],
 )
 def test_exact_median_is_an_observed_value(spark, values):
     column = frame(spark, "value double", [(value,) for value in values])
@@ -93,11 +102,12 @@ def test_first_unheard_skips_any_history(spark, as_on_a_cluster):
     heard = {f"u{size}": pick.sample(everything, size) for size in (0, 1, 20, 38, 42)}
     heard["in order"] = everything[:39]
     songs = [(name, song) for name in lists for song in lists[name]]
-    requests = [(user, name, len(set(lists[name]) & set(heard[user]))) for user in heard for name in lists]
+    requests = [(u, name, len({*lists[name]} & {*heard[u]})) for u in heard for name in lists]
+    plays = [(user, song) for user in heard for song in heard[user] * 2]
     picks = first_unheard(
         frame(spark, "user_id string, list string, play_count bigint", requests),
         number_rows(frame(spark, "list string, song_id string", songs), ["list", "song_id"]),
-        frame(spark, "user_id string, song_id string", [(u, s) for u in heard for s in heard[u] * 2]),
+        frame(spark, "user_id string, song_id string", plays),
         k=3,
         by=["list"],
     )
@@ -148,10 +158,16 @@ def test_rules_are_the_same_when_baskets_are_too_large_to_carry(spark, sample):
     assert_matches_sql(rules, artist_association_rules, sample)
 
 
-def test_a_crowded_bucket_loses_no_pair_to_sharding(spark):
-    members = spark.range(60).selectExpr("id div 5 AS owner", "id % 5 AS element")
-    pairs = candidate_pairs(band_keys(members, 2, 3), 0.5, owners_per_shard=2)
-    assert rows_of(pairs, "a", "b") == list(combinations(range(12), 2))
+def test_crowded_buckets_lose_no_pair(spark):
+    hits = [0, 1, 2, 3]
+    copies = {owner: [*hits, 4] for owner in range(12)}
+    hit_listeners = {owner: [*hits, owner] for owner in range(100, 400)}
+    twins = {owner: range(900, 910) for owner in (500, 501)}
+    sets = copies | hit_listeners | twins
+    members = frame(spark, "owner int, element int", [(o, e) for o in sets for e in sets[o]])
+    pairs = similar_sets(stage(members), 0.5, 5, largest_paired=3)
+    expected = [(*pair, 5, 1.0) for pair in combinations(copies, 2)] + [(500, 501, 10, 1.0)]
+    assert rows_of(pairs) == expected
 
 
 def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):

@@ -45,9 +45,11 @@ def test_a_large_catalog_is_salted_and_not_broadcast(spark, odd, as_on_a_cluster
 
 
 def test_the_week_is_filtered_in_the_scan_and_never_fully_sorted(tables, plan_of):
-    plan = plan_of(top_songs(recent_song_plays(tables.logs, AS_OF), tables.songs))
-    assert "GreaterThanOrEqual(played_at,2025-03-26T00:00)" in plan
+    week = recent_song_plays(tables.logs, AS_OF)
+    assert "GreaterThanOrEqual(played_at,2025-03-26T00:00)" in plan_of(week)
+    plan = plan_of(top_songs(week, tables.songs))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert re.search(r"PushedFilters: .*In\(song_id", plan)
 
 
 @pytest.mark.parametrize("job", [top_songs_per_category, next_song_suggestions])
@@ -60,4 +62,5 @@ def test_sessions_take_one_shuffle_without_hot_accounts(spark, sample, plan_of):
 
 
 def test_a_hot_account_is_divided_by_time(spark, odd, as_on_a_cluster, plan_of):
-    assert re.search(r"hashpartitioning\(user_id#\d+, slot", plan_of(listening_sessions(spark, odd)))
+    plan = plan_of(listening_sessions(spark, odd))
+    assert re.search(r"hashpartitioning\(user_id#\d+, slot", plan)

@@ -9,6 +9,7 @@ import pytest
 
 from playtally import cli
 from playtally.jobs import all_jobs
+from playtally.plain_sql import plain_sql
 from playtally.plans.catalog.exports import csv_export_catalog
 from playtally.plans.ingest.export import csv_export_logs
 from playtally.plans.reports.favorite_genres import user_favorite_genres
@@ -19,7 +20,6 @@ from playtally.plans.reports.night_owls import night_owl_users
 from playtally.plans.reports.suite import run_all_reports
 from playtally.plans.reports.tally import genre_tally
 from playtally.plans.reports.top_songs import top_songs_this_week
-from playtally.plain_sql import plain_sql
 from playtally.sources.tables import Tables
 from tests.support import assert_matches_sql, at, query, rows_of, write_tables
 
@@ -129,7 +129,8 @@ def test_exactly_three_in_ten_is_no_night_owl(spark, by_hand):
 
 
 def test_a_night_may_run_past_midnight(spark, by_hand):
-    assert rows_of(night_owl_users(spark, by_hand, start_hour=23, end_hour=1)) == [("u1", 2, 2, 1.0)]
+    owls = night_owl_users(spark, by_hand, start_hour=23, end_hour=1)
+    assert rows_of(owls) == [("u1", 2, 2, 1.0)]
 
 
 def test_a_run_replaces_what_a_stopped_run_left(spark, sample, as_on_a_cluster, tmp_path):
@@ -140,7 +141,8 @@ def test_a_run_replaces_what_a_stopped_run_left(spark, sample, as_on_a_cluster,
     listed = rows_of(run_all_reports(spark, sample, str(tmp_path)))
     assert len(listed) == 6
     for report, row_count, header in listed:
-        expected, records = query(sample, plain_sql(all_jobs()[report])), csv_records(tmp_path / report)
+        expected = query(sample, plain_sql(all_jobs()[report]))
+        records = csv_records(tmp_path / report)
         assert header.split(",") == list(expected.columns) == list(records[0])
         assert row_count == len(records)
         first_fields = sorted(next(iter(record.values())) for record in records)

@@ -114,7 +114,8 @@ def test_a_delayed_play_bridges_two_sessions(spark, tmp_path):
     deliver(feed, "incoming_plays", [("u", "s", time, 10, last) for time in (first, last)])
     assert stream_listening_sessions(spark, tmp_path, output).count() == 2
     deliver(feed, "incoming_plays", [("u", "s", bridge, 10, at("04-04 10:30"))])
-    assert rows_of(stream_listening_sessions(spark, tmp_path, output)) == [("u", first, last, 3, 30)]
+    sessions = stream_listening_sessions(spark, tmp_path, output)
+    assert rows_of(sessions) == [("u", first, last, 3, 30)]
 
 
 def test_recommendations_are_withdrawn(spark, tmp_path):
