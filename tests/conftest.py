@@ -4,40 +4,32 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.operators import skew
 from playtally.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import sample_folder, write_tables
-
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.support import cluster_planning, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and a clock change in March, which no result may notice.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    with build_session("playtally tests", "local[4]", settings) as session:
+    with build_session("playtally tests", "local[8]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan small inputs like huge ones: no broadcasts, no merged partitions, hot keys split."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    changes = {_BROADCAST_LIMIT: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    with cluster_planning(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -2,10 +2,12 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.jobs import Job
+from playtally.operators import skew
 from playtally.plain_sql import plain_sql
 from playtally.sources.schemas import SCHEMAS
 
@@ -24,6 +27,20 @@ def sample_folder(scale: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
+@contextmanager
+def cluster_planning(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like huge ones: no broadcasts, no merged partitions, hot keys split."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with ExitStack() as undo, patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=1):
+        for key, value in changes.items():
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+
+
 def at(text: str) -> datetime:
     """A time in 2025, given as ``MM-DD`` and optionally a time of day."""
     return datetime.fromisoformat(f"2025-{text}")

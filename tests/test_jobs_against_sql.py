@@ -1,24 +1,38 @@
-"""Every exact job returns what its plain SQL says, on typical, awkward and empty tables."""
+"""Every exact job returns what its plain SQL says, on typical, awkward and empty tables.
+
+The awkward tables are planned as they would be on a cluster, which takes the jobs' other paths.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from playtally.jobs import all_jobs
+from playtally.jobs import Job, all_jobs
 from playtally.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, cluster_planning
 
-EXACT_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if plain_sql(job)]
+EXACT_JOBS = [job for job in all_jobs().values() if plain_sql(job)]
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_sample_tables(spark, sample, job):
-    assert_matches_sql(job(spark, sample), job, sample)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark) -> dict[Job, Future]:
+    """The outcome for each selected job. Small jobs mostly wait, so several run at a time."""
+    folder = request.getfixturevalue(request.param)
+    selected = [
+        test.callspec.params["job"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
 
+    def compare(job: Job) -> None:
+        assert_matches_sql(job(spark, folder), job, folder)
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_odd_tables_planned_as_on_a_cluster(spark, odd, as_on_a_cluster, job):
-    assert_matches_sql(job(spark, odd), job, odd)
+    planning = cluster_planning(spark) if request.param == "odd" else nullcontext()
+    with planning, ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in EXACT_JOBS if job in selected}
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), job, empty)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
