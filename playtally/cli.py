@@ -28,6 +28,7 @@ _TABLE_OPTIONS = {
     "log_csv_lines": "--raw-logs",
     "song_csv_lines": "--raw-songs",
 }
+_SHOW_DEFAULT = "default: %(default)s"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -57,7 +58,7 @@ def _settings(job: Job) -> list[inspect.Parameter]:
 def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
     option = f"--{parameter.name.replace('_', '-')}"
-    add = partial(command.add_argument, option, default=parameter.default, help="(%(default)s)")
+    add = partial(command.add_argument, option, default=parameter.default, help=_SHOW_DEFAULT)
     if kind is bool:
         add(action=argparse.BooleanOptionalAction)
     else:

@@ -35,11 +35,6 @@ def before(time: Column, day: date) -> Column:
     return time < midnight(day)
 
 
-def during(time: Column, first: date, last: date) -> Column:
-    """Whether the time lies on a day from ``first`` to ``last``, both included."""
-    return since(time, first) & before(time, last + timedelta(days=1))
-
-
 def period_start(last: date, days: int) -> date:
     """The first of the ``days`` calendar days that end with ``last``."""
     return last - timedelta(days=days - 1)

@@ -1,12 +1,9 @@
 """Conditions and measures on rows of the play log."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playtally.defaults import DIMENSIONS, NIGHT_HOURS, WEEK_DAYS
-from playtally.functions import clock
+from playtally.defaults import DIMENSIONS, NIGHT_HOURS
 
 
 def in_hours(hours: tuple[int, int] = NIGHT_HOURS) -> Column:
@@ -16,12 +13,6 @@ def in_hours(hours: tuple[int, int] = NIGHT_HOURS) -> Column:
     return (hour >= start) & (hour < end) if start <= end else (hour >= start) | (hour < end)
 
 
-def is_recent(as_of: date, days: int = WEEK_DAYS, include_later: bool = True) -> Column:
-    """Whether a play lies in the ``days`` calendar days up to ``as_of``, or optionally after."""
-    first, time = clock.period_start(as_of, days), F.col("played_at")
-    return clock.since(time, first) if include_later else clock.during(time, first, as_of)
-
-
 def play_date() -> Column:
     """The calendar date of a play."""
     return F.col("played_at").cast("date").alias("play_date")

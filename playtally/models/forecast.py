@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HOLDOUT_START, WEEK_DAYS
-from playtally.functions import clock
 from playtally.functions.aggregates import sums
 from playtally.functions.plays import play_count, play_date
 from playtally.operators.joins import with_catalog
+from playtally.operators.periods import plays_up_to
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
@@ -61,8 +61,8 @@ def forecast_genres(
     The forecast is the weekday's expected volume times the genre's share. Learning the weekly
     rhythm from all genres together keeps the noise of small genres out of it.
     """
-    first, last = (week_start + timedelta(days=days) for days in (-history_days, WEEK_DAYS - 1))
-    plays = with_catalog(logs.where(clock.during(F.col("played_at"), first, last)), songs, "genre")
+    last = week_start + timedelta(days=WEEK_DAYS - 1)
+    plays = with_catalog(plays_up_to(logs, last, history_days + WEEK_DAYS), songs, "genre")
     daily = stage(plays.groupBy("genre", play_date()).agg(play_count()))
     history = daily.where(F.col("play_date") < week_start)
     grid = terms.where("dimension = 'genre'").select(

@@ -19,6 +19,7 @@ def weekday_hour_map(logs: DataFrame) -> DataFrame:
         .agg(play_count(), listeners(), F.avg("duration_sec").alias("avg_duration_sec"))
     )
     all_hours = logs.sparkSession.range(0, WEEK_DAYS * 24, 1, 1).join(busy_hours, "id", "left")
+    # This window spans the 168 result rows, not the plays.
     week_plays = F.sum("play_count").over(Window.partitionBy())
     return all_hours.fillna(0, ["play_count", "listeners"]).select(
         (F.col("id") / 24 + 1).cast("int").alias("weekday"),

@@ -1,14 +1,14 @@
 """How soon listeners come back to a song they have heard."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF, LOG_DAYS
-from playtally.functions import clock
 from playtally.functions.plays import play_date
 from playtally.operators.joins import with_catalog
+from playtally.operators.periods import plays_up_to
 from playtally.sources.tables import Data, Tables
 
 
@@ -21,8 +21,7 @@ def replay_curves(
     that against it. This is the Kaplan-Meier estimate, in which each pair of listener and song is
     ``at_risk`` only until it is replayed on a later day or the log ends on ``as_of``.
     """
-    observed = clock.during(F.col("played_at"), as_of - timedelta(days=days), as_of)
-    plays = logs.where(F.isnotnull("user_id") & observed)
+    plays = plays_up_to(logs.dropna(subset="user_id"), as_of, days + 1)
     visits = Window.partitionBy("user_id", "song_id").orderBy("play_date")
     waited = F.datediff(F.coalesce("next_date", F.lit(as_of)), "play_date")
     ending = (

@@ -40,4 +40,4 @@ def csv_export_catalog(
     """
     songs, output = Tables(spark, data).songs, output or scratch_path(spark)
     write_csv(songs, output, single_file)
-    return read_csv(spark, output, songs.schema, multi_line=True)
+    return read_csv(spark.read, output, songs.schema, multi_line=True)

@@ -45,7 +45,7 @@ class StoredCatalog:
 
     def apply(self, updates: DataFrame) -> None:
         """Store the updates that are newer than their song's record. Without any, write nothing."""
-        stored = self._table.read(among=updates.select("song_id"))
+        stored = self._table.read(among=updates.select("song_id").distinct())
         news, counts = stage_with_totals(
             deciding_updates(updates, ["song_id"])
             .join(stored.select("song_id", precedence().alias("stored")), "song_id", "left")

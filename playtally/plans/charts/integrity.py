@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playtally.defaults import AS_OF, WEEK_DAYS
 from playtally.functions import clock
 from playtally.functions.aggregates import sums
-from playtally.functions.plays import is_recent, play_count, play_date
+from playtally.functions.plays import play_count, play_date
 from playtally.operators.joins import salted_join, with_details
+from playtally.operators.periods import plays_up_to
 from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
@@ -30,8 +31,7 @@ def play_spikes(
     usual = F.zeroifnull(F.sum("play_count").over(by_day.rangeBetween(-WEEK_DAYS, -1))) / WEEK_DAYS
     plays = F.col("play_count")
     return (
-        logs.dropna(subset=["user_id", "song_id"])
-        .where(is_recent(as_of, 2 * WEEK_DAYS, include_later=False))
+        plays_up_to(logs.dropna(subset=["user_id", "song_id"]), as_of, 2 * WEEK_DAYS)
         .groupBy("song_id", play_date(), "user_id")
         .agg(play_count())
         .groupBy("song_id", "play_date")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playtally.defaults import AS_OF, WEEK_DAYS
 from playtally.functions import clock
 from playtally.functions.aggregates import sum_where, sums
-from playtally.functions.plays import each_dimension, is_recent, listeners, play_count, play_date
+from playtally.functions.plays import each_dimension, listeners, play_count, play_date
 from playtally.operators.joins import with_details
+from playtally.operators.periods import plays_before, plays_since, plays_up_to
 from playtally.operators.ranking import best_first, number_rows, top_per_group
 from playtally.sources.parquet_files import read_table, replace_partitions, write_table
 from playtally.sources.schemas import SONG_DETAILS
@@ -33,12 +34,11 @@ def rolling_charts(
 
     Plays are counted per song and day first; only those counts are spread over the charts.
     """
-    time = F.col("played_at")
     plays = logs.dropna(subset=["song_id", "played_at"])
     if first:
-        plays = plays.where(clock.since(time, clock.period_start(first, days)))
+        plays = plays_since(plays, clock.period_start(first, days))
     if last:
-        plays = plays.where(clock.before(time, last + timedelta(days=1)))
+        plays = plays_before(plays, last + timedelta(days=1))
     daily = plays.groupBy("song_id", play_date()).agg(play_count())
     charted_on = F.sequence("play_date", F.date_add("play_date", days - 1))
     weekly = (
@@ -62,8 +62,7 @@ def category_charts(
     logs: DataFrame, songs: DataFrame, as_of: date = AS_OF, k: int = 10
 ) -> DataFrame:
     """The top songs of every genre and every mood in the week that ends on ``as_of``."""
-    week = logs.where(is_recent(as_of, include_later=False))
-    counts = week.groupBy("song_id").agg(play_count(), listeners())
+    counts = plays_up_to(logs, as_of).groupBy("song_id").agg(play_count(), listeners())
     shown = ["song_id", "title", "artist", "play_count", "listeners"]
     entries = (
         with_details(counts, songs, *SONG_DETAILS, how="inner")
@@ -80,11 +79,10 @@ def chart_movers(logs: DataFrame, as_of: date = AS_OF, k: int = 100) -> DataFram
     Both weeks are numbered in one distributed sort, last week first, so this week's places are
     the numbers less the length of last week's chart.
     """
-    is_this_week = F.col("is_this_week")
+    is_this_week, week_start = F.col("is_this_week"), clock.period_start(as_of, WEEK_DAYS)
     counts = (
-        logs.dropna(subset="song_id")
-        .where(is_recent(as_of, 2 * WEEK_DAYS, include_later=False))
-        .groupBy(is_recent(as_of).alias("is_this_week"), "song_id")
+        plays_up_to(logs.dropna(subset="song_id"), as_of, 2 * WEEK_DAYS)
+        .groupBy(clock.since(F.col("played_at"), week_start).alias("is_this_week"), "song_id")
         .agg(play_count())
     )
     numbered = number_rows(counts, [is_this_week, *_chart_order()])

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY, HOLDOUT_START, MOOD_SHARE
-from playtally.functions import clock
 from playtally.functions.aggregates import leader, sums
 from playtally.operators.joins import plays_of
+from playtally.operators.periods import plays_before, plays_since
 from playtally.operators.ranking import best_first, number_rows
 from playtally.operators.unheard import first_unheard
 from playtally.plans.catalog.audits import with_play_counts
@@ -55,8 +55,7 @@ def backtest(
     The strategies are lists on one shelf, so the history is searched once for all of them.
     """
     spark, plays = logs.sparkSession, logs.dropna(subset="user_id")
-    history = plays.where(clock.before(F.col("played_at"), holdout_start))
-    holdout = plays.where(clock.since(F.col("played_at"), holdout_start))
+    history, holdout = plays_before(plays, holdout_start), plays_since(plays, holdout_start)
     favorites = (
         sad_listener_genres(history, songs, min_share)
         .groupBy("user_id")

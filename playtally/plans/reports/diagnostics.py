@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.defaults import AS_OF, HAPPY, MOOD_SHARE, SAD
+from playtally.defaults import AS_OF, HAPPY, MOOD_SHARE, SAD, WEEK_DAYS
+from playtally.functions import clock
 from playtally.functions.aggregates import sums
-from playtally.functions.plays import is_recent
 from playtally.operators.joins import with_catalog
 from playtally.plans.reports.tally import genre_tally, listener_totals, mood_plays, mood_share
 from playtally.sources.tables import Data, Tables
@@ -24,6 +24,7 @@ def input_counts(
         F.count_if(F.col("mood") == HAPPY).alias("happy_songs"),
         F.count_if(F.col("mood") == SAD).alias("sad_songs"),
     )
+    is_recent = clock.since(F.col("played_at"), clock.period_start(as_of, WEEK_DAYS))
     is_sad_listener = F.col("user_id").isNotNull() & (mood_share() > min_share)
     audience = (
         with_catalog(logs, songs, "mood")
@@ -31,7 +32,7 @@ def input_counts(
         .agg(
             F.count("*").alias("total_plays"),
             mood_plays(SAD),
-            F.count_if(is_recent(as_of)).alias("recent_plays"),
+            F.count_if(is_recent).alias("recent_plays"),
         )
         .agg(
             F.count("*").alias("distinct_users"),

@@ -15,13 +15,15 @@ from playtally.defaults import (
     SAD,
     WEEK_DAYS,
 )
-from playtally.functions.plays import in_hours, is_recent
+from playtally.functions.plays import in_hours
 from playtally.operators.joins import plays_of
+from playtally.operators.periods import plays_up_to
 from playtally.operators.quantiles import exact_median
 from playtally.operators.selection import threshold_or_top
 from playtally.plans.reports import loyalty
 from playtally.plans.reports.happy_songs import choose_cohort, cohort_picks, mark_pool
 from playtally.plans.reports.tally import genre_tally, mood_totals, night_totals
+from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
@@ -35,7 +37,7 @@ def recent_plays(
     include_later: bool = True,
 ) -> DataFrame:
     """List the plays that the weekly chart rests on."""
-    return Tables(spark, data).logs.where(is_recent(as_of, days, include_later))
+    return plays_up_to(Tables(spark, data).logs, as_of, days, include_later).select(*PLAY_COLUMNS)
 
 
 def plays_in_hours(
@@ -46,7 +48,7 @@ def plays_in_hours(
     end_hour: int = NIGHT_HOURS[1],
 ) -> DataFrame:
     """List the plays that start in a range of hours, by default the night."""
-    return Tables(spark, data).logs.where(in_hours((start_hour, end_hour)))
+    return Tables(spark, data).logs.where(in_hours((start_hour, end_hour))).select(*PLAY_COLUMNS)
 
 
 def user_night_plays(spark: SparkSession, data: Data) -> DataFrame:
@@ -102,7 +104,7 @@ def cohort_plays(
 ) -> DataFrame:
     """List all plays of the listeners who are due for recommendations."""
     cohort = mood_cohort(spark, data, mood=mood, min_share=min_share)
-    return plays_of(Tables(spark, data).logs, cohort)
+    return plays_of(Tables(spark, data).logs, cohort).select(*PLAY_COLUMNS)
 
 
 def candidate_pool(spark: SparkSession, data: Data, *, mood: str = HAPPY) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF, WEEK_DAYS
-from playtally.functions.plays import is_recent, play_count
+from playtally.functions.plays import play_count
+from playtally.operators.periods import plays_up_to
 from playtally.operators.ranking import best_first, top_rows
 from playtally.sources.csv_files import write_csv
 from playtally.sources.scratch import scratch_path
@@ -23,7 +24,7 @@ def recent_song_plays(
 
     By default later plays count too, so that a chart made a little late is still current.
     """
-    return logs.where(is_recent(as_of, days, include_later)).groupBy("song_id").agg(play_count())
+    return plays_up_to(logs, as_of, days, include_later).groupBy("song_id").agg(play_count())
 
 
 def top_songs(song_plays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from playtally.sources.scratch import stage
 
@@ -16,21 +17,26 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Columns that go by another name in CSV headers.
+HEADER_NAMES = {"played_at": "timestamp"}
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read header CSV files into ``schema``, matching columns by position.
+    """Read header CSV files into ``schema``, as a batch or a stream, matching columns by position.
 
     Empty fields and values that don't fit their type become null. ``multi_line`` allows line
     breaks inside quoted values, at the price that one file is then read by one task.
     """
-    return spark.read.schema(schema).options(**read_options(multi_line)).csv(path)
-
-
-def read_options(multi_line: bool = False) -> dict:
-    """Reader options for the dialect, for batch and streaming readers alike."""
-    return {**_DIALECT, "multiLine": multi_line, "mode": "PERMISSIVE"}
+    headed = StructType(
+        [StructField(HEADER_NAMES.get(field.name, field.name), field.dataType) for field in schema]
+    )
+    rows = reader.schema(headed).options(**_DIALECT, multiLine=multi_line).csv(path)
+    return rows.toDF(*schema.names)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -45,10 +51,10 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFra
     rows = frame.withColumns({name: F.col(name).cast("string") for name in times})
     if single_file:
         rows = rows.repartition(1)
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.withColumnsRenamed(HEADER_NAMES).write.mode("overwrite").options(**_DIALECT).csv(path)
     # A null marker that no value equals keeps a quoted empty string apart from a null.
-    reader = frame.sparkSession.read.schema(frame.schema).options(**read_options(multi_line=True))
-    return reader.csv(path, nullValue=uuid4().hex)
+    reader = frame.sparkSession.read.option("nullValue", uuid4().hex)
+    return read_csv(reader, path, frame.schema, multi_line=True)
 
 
 def located_lines(text: DataFrame) -> DataFrame:

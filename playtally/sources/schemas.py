@@ -32,6 +32,9 @@ PLAY_COLUMNS = tuple(_PLAY)
 SONG_DETAILS = tuple(_DETAILS)
 SONG_COLUMNS = ("song_id", *SONG_DETAILS)
 
+# Name and type of the column by which stored play tables are partitioned.
+DATE_PARTITION = ("play_date", "date")
+
 SCHEMAS = {
     "listening_logs": _table(**_PLAY),
     "songs_metadata": _table(song_id=_TEXT, **_DETAILS),

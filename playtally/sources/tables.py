@@ -8,7 +8,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources import csv_files, filesystem
-from playtally.sources.schemas import SCHEMAS
+from playtally.sources.schemas import DATE_PARTITION, SCHEMAS
 
 # A folder holding the tables under their names, or the path of each table by name.
 Data = str | PathLike | Mapping[str, str]
@@ -66,13 +66,19 @@ class Tables:
         return self.read("catalog_terms")
 
     def read(self, name: str) -> DataFrame:
-        """The table as a batch. Raw CSV files given for a table of lines are read line by line."""
+        """The table as a batch.
+
+        A table partitioned by ``play_date`` keeps that column, so that plans can skip dates. Raw
+        CSV files given for a table of lines are read line by line.
+        """
         path, schema = self.path(name), SCHEMAS[name]
         if not self._is_csv(path):
-            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+            rows = self.spark.read.schema(schema).parquet(path)
+            partition = ["play_date"] if DATE_PARTITION in rows.dtypes else []
+            return rows.select(*schema.names, *partition)
         if name in _LINE_TABLES:
             return csv_files.read_lines(self.spark, path)
-        return csv_files.read_csv(self.spark, path, schema, name in _TABLES_WITH_TITLES)
+        return csv_files.read_csv(self.spark.read, path, schema, name in _TABLES_WITH_TITLES)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first.
@@ -92,7 +98,7 @@ class Tables:
             return reader.schema(schema).parquet(path).select(*schema.names)
         if name in _LINE_TABLES:
             return csv_files.located_lines(reader.text(path))
-        return reader.schema(schema).options(**csv_files.read_options()).csv(path)
+        return csv_files.read_csv(reader, path, schema, name in _TABLES_WITH_TITLES)
 
     def path(self, name: str) -> str:
         """Where the table lies."""

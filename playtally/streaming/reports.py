@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF, NIGHT_RATIO
 from playtally.functions.aggregates import sums
-from playtally.functions.plays import is_recent, play_count
+from playtally.functions.plays import play_count
 from playtally.operators.joins import with_catalog, with_details
+from playtally.operators.periods import plays_up_to
 from playtally.operators.ranking import best_first, top_per_group, top_rows
 from playtally.plans.reports.listen_time import song_stats
 from playtally.plans.reports.loyalty import loyalty_scores
@@ -95,7 +96,8 @@ def stream_top_songs_this_week(
     def publish(changed: DataFrame, batch_id: int) -> None:
         chart.replace_all(batch_id, next_chart(chart.read(), changed, tables.songs, k))
 
-    recent = tables.stream("listening_logs", files_per_batch).where(is_recent(as_of))
+    logs = tables.stream("listening_logs", files_per_batch)
+    recent = plays_up_to(logs, as_of, include_later=True)
     run_flows(output, every_sec, Flow("chart", song_stats(recent), publish, has_state=True))
     return chart.read()
 

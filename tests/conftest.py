@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playtally.plans.ingest.merge import seed_stored_log
 from playtally.session import build_session
+from playtally.sources.scratch import scratch_path
+from playtally.sources.tables import Tables, find_tables
 from tests.odd_tables import odd_tables
 from tests.support import cluster_planning, sample_folder, write_tables
 
@@ -15,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
         "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -42,6 +46,14 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_by_date(spark: SparkSession, odd: Path) -> dict[str, str]:
+    """The odd tables, with the log stored in partitions by date."""
+    store = scratch_path(spark)
+    seed_stored_log(Tables(spark, odd).logs, store)
+    return {**find_tables(spark, odd), "listening_logs": store}
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,6 @@
 """Every exact job returns what its plain SQL says, on typical, awkward and empty tables.
 
-The awkward tables are planned as they would be on a cluster, which takes the jobs' other paths.
+The awkward tables are stored and planned as on a cluster, which takes the jobs' other paths.
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,6 +19,7 @@ EXACT_JOBS = [job for job in all_jobs().values() if plain_sql(job)]
 def comparisons(request, spark) -> dict[Job, Future]:
     """The outcome for each selected job. Small jobs mostly wait, so several run at a time."""
     folder = request.getfixturevalue(request.param)
+    data = request.getfixturevalue("odd_by_date") if request.param == "odd" else folder
     selected = [
         test.callspec.params["job"]
         for test in request.session.items
@@ -26,7 +27,7 @@ def comparisons(request, spark) -> dict[Job, Future]:
     ]
 
     def compare(job: Job) -> None:
-        assert_matches_sql(job(spark, folder), job, folder)
+        assert_matches_sql(job(spark, data), job, folder)
 
     planning = cluster_planning(spark) if request.param == "odd" else nullcontext()
     with planning, ThreadPoolExecutor(4) as pool:

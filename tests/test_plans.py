@@ -52,6 +52,11 @@ def test_the_week_is_filtered_in_the_scan_and_never_fully_sorted(tables, plan_of
     assert re.search(r"PushedFilters: .*In\(song_id", plan)
 
 
+def test_a_log_stored_by_date_is_read_only_for_the_week(spark, odd_by_date, plan_of):
+    plan = plan_of(top_songs_per_category(spark, odd_by_date))
+    assert re.search(r"PartitionFilters: .*play_date#\d+ >= 2025-03-26.* < 2025-04-02", plan)
+
+
 @pytest.mark.parametrize("job", [top_songs_per_category, next_song_suggestions])
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample)))

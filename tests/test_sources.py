@@ -29,6 +29,7 @@ def data_files(folder: Path) -> dict[Path, int]:
 
 
 def test_csv_ids_stay_text_and_bad_values_become_null(spark, tmp_path):
+    # Made up for the test: a byte-order mark, ids that look like numbers and corrupted values.
     (tmp_path / "listening_logs.csv").write_bytes(
         b"\xef\xbb\xbfuser_id,song_id,timestamp,duration_sec\r\n"
         b"00123456,12345e67,2025-03-09 02:30:00,120\r\n"
