@@ -12,7 +12,7 @@ from playtally.functions.plays import in_hours
 from playtally.models.vectors import distance
 from playtally.models.vocabulary import Term, collect_terms
 from playtally.operators.joins import salted_join, with_catalog
-from playtally.session import shuffle_partitions
+from playtally.session import partitions_for
 from playtally.sources.parquet_files import write_table
 from playtally.sources.scratch import scratch_path, stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
@@ -31,12 +31,13 @@ def habit_profiles(logs: DataFrame, songs: DataFrame, terms: Sequence[Term]) ->
 
 def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = SEED) -> DataFrame:
     """Add a ``cluster_id`` found by k-means, which takes at least two different profiles."""
-    profiles, found = stage_with_totals(profiles, varied=F.min("profile") != F.max("profile"))
+    varied = F.min("profile") != F.max("profile")
+    profiles, found = stage_with_totals(profiles, users=F.count("*"), varied=varied)
     if not found["varied"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # K-means draws its starting points by partition, so a fixed layout makes runs repeatable.
-    laid_out = points.repartition(shuffle_partitions(profiles.sparkSession), "user_id")
+    laid_out = points.repartition(partitions_for(profiles.sparkSession, found["users"]), "user_id")
     model = KMeans(k=clusters, maxIter=30, tol=2e-3, seed=seed, predictionCol="cluster_id").fit(
         laid_out.sortWithinPartitions("user_id")
     )

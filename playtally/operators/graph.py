@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import adaptive_join
-from playtally.session import shuffle_partitions
+from playtally.session import partitions_for
 from playtally.sources.scratch import checkpoint_with_totals, stage, stage_with_totals
 
 LINKS_PER_SHARD = 10_000
@@ -21,10 +21,11 @@ def page_rank(
     shards of limited size and cached by shard, so a hub's links are spread over many tasks and each
     iteration shuffles only scores.
     """
-    edges = stage(edges)
+    edges, size = stage_with_totals(edges, edges=F.count("*"))
     nodes, found = stage_with_totals(_nodes(edges, links_per_shard), nodes=F.count("*"))
     state = nodes.select("node", "shards", F.lit(0.0).alias("received"))
-    links, even_share = _link_shards(edges, nodes).persist(), 1 / max(found["nodes"], 1)
+    links = _link_shards(edges, nodes, partitions_for(edges.sparkSession, size["edges"])).persist()
+    even_share = 1 / max(found["nodes"], 1)
     try:
         for _ in range(iterations if found["nodes"] else 0):
             score = damping * F.col("received") + even_share
@@ -50,13 +51,13 @@ def _nodes(edges: DataFrame, links_per_shard: int) -> DataFrame:
     )
 
 
-def _link_shards(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _link_shards(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     """``node, shard, links``: the targets of a node and the part of its score each one gets."""
     link = F.struct("dst", (F.col("weight") / F.col("weight_out")).alias("part"))
     return (
         adaptive_join(edges.withColumnRenamed("src", "node"), nodes, "node", "inner")
         .select("node", F.pmod(F.hash("dst"), F.col("shards")).alias("shard"), link.alias("link"))
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
+        .repartition(partitions, "node", "shard")
         .groupBy("node", "shard")
         .agg(F.collect_list("link").alias("links"))
         .sortWithinPartitions("node", "shard")

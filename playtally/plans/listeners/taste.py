@@ -92,12 +92,14 @@ def preference_overlap(preferences: DataFrame, logs: DataFrame, songs: DataFrame
     """How much of a listener's stated and played shares coincide, from 0 to 1, per dimension."""
     profile = Window.partitionBy(*_PROFILE)
     played = category_plays(logs, songs).dropna(subset="category").drop("night_plays")
-    stated = usable_weights(preferences).groupBy(*_PROFILE, "category").agg(*sums("weight"))
+    stated = usable_weights(preferences).groupBy(*_PROFILE, "category", "weight").count()
+    # Taken relative to the user's largest, weights of any size add up without overflowing.
+    relative = F.col("weight") / F.max("weight").over(profile) * F.col("count")
     stated_share = F.zeroifnull("weight") / F.col("total_weight")
     played_share = F.zeroifnull("play_count") / F.col("labelled_plays")
     return (
         played.unionByName(stated, allowMissingColumns=True)
-        .repartition(*_PROFILE)
+        .withColumn("weight", relative)
         .groupBy(*_PROFILE, "category")
         .agg(*sums("play_count", "weight"))
         .withColumn("labelled_plays", F.sum("play_count").over(profile))

@@ -1,5 +1,6 @@
 """Creating a Spark session and sharing it between independent steps of a job."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -20,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ROWS_PER_PARTITION = 2_000_000
+
 
 def build_session(
     name: str = "playtally", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions an iterative algorithm should keep its rows in.
+
+    Its layout is fixed, out of reach of adaptive execution, and every idle task is paid for again
+    in each iteration. So the number follows the data, with at least one partition per core.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_PARTITION))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -192,6 +192,12 @@ def test_routes_prefer_the_lowest_target_and_then_the_lowest_next_node(spark):
     assert rows_of(routes.where("steps > 1")) == [("far", 3, "t1", "s"), ("s", 2, "t1", "b")]
 
 
+def test_a_long_route_is_followed_to_its_end(spark):
+    chain = spark.range(25).selectExpr("id AS src", "id + 1 AS dst")
+    routes = nearest_targets(chain, frame(spark, "node bigint", [(25,)]))
+    assert rows_of(routes.where("node = 0")) == [(0, 25, 25, 1)]
+
+
 def test_components_of_long_chains_and_a_star(spark):
     shuffled = random.Random(4).sample(range(1000, 1300), 300)
     parts = [list(range(300)), shuffled]
