@@ -183,6 +183,13 @@ def test_a_command_writes_a_returned_result(spark, by_hand, tmp_path):
     assert [list(row.values()) for row in csv_records(tmp_path)] == [["4", "2", "6", "4", "4"]]
 
 
+def test_every_job_has_a_command_with_its_own_defaults():
+    parser = cli.build_parser()
+    for name, job in all_jobs().items():
+        parsed = vars(parser.parse_args([name, "--output", "anywhere"]))
+        assert parsed["job"] is job and (job.__kwdefaults__ or {}).items() <= parsed.items()
+
+
 def test_a_command_refuses_to_write_over_its_inputs(spark, by_hand):
     with pytest.raises(ValueError, match="could replace the input"):
         run_command(spark, "night_owl_users", "--data", by_hand, "--output", f"file:{by_hand}/")
