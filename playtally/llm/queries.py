@@ -3,12 +3,18 @@
 Where an operator's output is bulky, such as token ids or spans, the result carries a digest of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.columns import text_or_empty, word_count
+from playtally.llm.embedding_dedup import embedding_groups
+from playtally.llm.language import fit_languages, identify_languages
+from playtally.llm.license_signatures import MENTION
+from playtally.llm.licenses import scan_licenses
 from playtally.llm.mixing import MIX_COLUMNS, cyclic_weights, mix_sources
 from playtally.llm.packing import cut_pieces, place_pieces
+from playtally.llm.pii.patterns import PATTERN_KINDS
+from playtally.llm.pii.scan import find_personal_data, fit_tagger
 from playtally.llm.quality import COUNTS, judge_quality
 from playtally.llm.simhash import simhash_groups
 from playtally.llm.tables import read_corpus
@@ -24,6 +30,38 @@ def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     return judge_quality(read_corpus(spark, data)).select("doc_id", *COUNTS, "base_failed", "kept")
 
 
+def document_languages(spark: SparkSession, data: Data) -> DataFrame:
+    """Predict every document's language with a model that never saw a quarter of them."""
+    docs = read_corpus(spark, data)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        (F.col("language") != F.col("nearest_lang")).alias("rejected"),
+    )
+
+
+def document_licenses(spark: SparkSession, data: Data) -> DataFrame:
+    """Label each document with the licenses it shows, and locate its plain mentions of three."""
+    mentions = F.filter("detections", lambda one: one["priority"] == MENTION)
+    return scan_licenses(read_corpus(spark, data)).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("bigint").alias("n_base"),
+        F.array_min(mentions["start"]).cast("bigint").alias("first_word"),
+        F.array_max(mentions["start"]).cast("bigint").alias("last_word"),
+        _label_list(mentions["label"]).alias("base_labels"),
+        _label_list(F.concat(mentions["label"], "labels")).alias("labels"),
+        "score",
+    )
+
+
+def _label_list(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
 def near_duplicate_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Give each document's SimHash fingerprint and the lowest id among its near copies."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -48,6 +86,11 @@ def packing_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each embedding's near copies, and keep the lowest id of every group."""
+    return embedding_groups(read_corpus(spark, data, "embeddings"))
+
+
 def stored_token_ids(
     spark: SparkSession, data: Data, output: str | None = None, *, tokenizer: str | None = None
 ) -> DataFrame:
@@ -64,3 +107,24 @@ def source_mixture(spark: SparkSession, data: Data) -> DataFrame:
     sized = stage(read_corpus(spark, data).select("doc_id", "source", size))
     mix = mix_sources(sized, cyclic_weights(sized), size=F.col("size"))
     return mix.select("doc_id", *MIX_COLUMNS, "source")
+
+
+def personal_data_spans(spark: SparkSession, data: Data) -> DataFrame:
+    """List each document's personal data, with counts and a digest of what the patterns find."""
+    docs = read_corpus(spark, data)
+
+    def count(kind: str) -> Column:
+        found = F.filter("pattern_spans", lambda span: span["kind"] == kind)
+        return F.size(found).cast("bigint").alias(f"n_{kind}")
+
+    return find_personal_data(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(_span_list("pattern_spans"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+    )
+
+
+def _span_list(spans: str) -> Column:
+    items = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    return F.array_join(items, ",")
