@@ -2,84 +2,98 @@
 
 import numpy as np
 
-_TOLERANCE = 1e-9
-_STEPS_PER_ROW = 10
+_TOLERANCE = 1e-7
+_DEPENDENT = 1e-9
+_SHORTLIST, _STEPS_PER_SHORTLIST = 4096, 32
+_UPDATES_PER_FOLD = 64
 
 
 def solve_nnls(rows: np.ndarray, weights: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The ``x >= 0`` that minimises the length of ``weights * (A @ x - target)``.
 
     Column ``j`` of ``A`` counts how often each row number occurs in ``rows[:, j]``. This is the
-    active-set method of Lawson and Hanson (1974). Its solution has no more non-zero entries than
-    ``A`` has rows, so rounding it changes little.
+    active-set method of Lawson and Hanson (1974), with entering columns taken from a shortlist
+    that is renewed until no column gains. Its solution has no more non-zero entries than ``A`` has
+    rows, so rounding it changes little.
     """
-    basis = _Basis(rows, weights**2)
-    residual = target.astype(float)
-    least_gain = _TOLERANCE * max(np.max(basis.squares * residual), 1)
-    for _ in range(_STEPS_PER_ROW * len(target)):
-        gains = (basis.squares * residual)[rows].sum(axis=0)
-        gains[basis.columns] = 0
-        best = gains.argmax()
-        if gains[best] <= least_gain or not basis.admit(best):
-            break
-        basis.descend(target)
-        residual = target - basis.product()
-    solution = np.zeros(rows.shape[1])
-    solution[basis.columns] = basis.values
-    return solution
+    basis = _Basis(rows, weights**2, target)
+    least_gain, error = _TOLERANCE * max(basis.pull().max(), 1), np.inf
+    while (lowered := basis.error()) < error:
+        error, gains = lowered, basis.pull()[rows].sum(axis=0)
+        shortlist = np.argpartition(-gains, min(_SHORTLIST, len(gains) - 1))[:_SHORTLIST]
+        entries = rows.take(shortlist, axis=1)
+        for _ in range(_STEPS_PER_SHORTLIST):
+            gains = basis.pull()[entries].sum(axis=0)
+            if gains.max() <= least_gain:
+                break
+            basis.admit(shortlist[gains.argmax()], gains.max())
+    return np.bincount(basis.columns, basis.values, rows.shape[1])
 
 
 class _Basis:
-    """The columns that may be non-zero, their values and the inverse of their Gram matrix."""
-
-    def __init__(self, rows: np.ndarray, squares: np.ndarray) -> None:
-        self.rows, self.squares = rows, squares
-        self.columns, self.values = np.empty(0, int), np.empty(0)
-        self._space = np.zeros((len(squares) + 1, len(squares) + 1))
-
-    @property
-    def _inverse(self) -> np.ndarray:
-        return self._space[: len(self.columns), : len(self.columns)]
-
-    def product(self) -> np.ndarray:
-        """``A @ x`` for the current values."""
-        entries = self.rows[:, self.columns]
-        return np.bincount(entries.ravel(), np.tile(self.values, len(entries)), len(self.squares))
-
-    def admit(self, column: int) -> bool:
-        """Add a column at value zero, unless the others already span it."""
-        entries = np.bincount(self.rows[:, column], minlength=len(self.squares))
-        overlaps, norm = self._weighted_dots(entries), self.squares @ entries**2
-        spanned = self._inverse @ overlaps
-        remainder = norm - overlaps @ spanned
-        if remainder <= _TOLERANCE * norm:
-            return False
-        self.columns, self.values = np.append(self.columns, column), np.append(self.values, 0)
-        border, inverse = np.append(spanned, -1), self._inverse
-        inverse[-1] = inverse[:, -1] = 0
-        inverse += np.outer(border, border / remainder)
-        return True
-
-    def descend(self, target: np.ndarray) -> None:
-        """Move to the least-squares values, dropping each column that reaches zero on the way."""
-        while True:
-            step = self._inverse @ self._weighted_dots(target - self.product())
-            blocking = np.flatnonzero(self.values + step < 0)
-            if not len(blocking):
-                self.values += step
-                return
-            reach = self.values[blocking] / -step[blocking]
-            self.values += reach.min() * step
-            self._drop(blocking[reach.argmin()])
-
-    def _weighted_dots(self, vector: np.ndarray) -> np.ndarray:
-        return (self.squares * vector)[self.rows[:, self.columns]].sum(axis=0)
-
-    def _drop(self, place: int) -> None:
-        """Take a column out, moving the last one to its place."""
-        inverse = self._inverse
-        inverse -= np.outer(inverse[place], inverse[place] / inverse[place, place])
-        inverse[place] = inverse[-1]
-        inverse[:, place] = inverse[:, -1]
-        self.columns[place], self.values[place] = self.columns[-1], self.values[-1]
-        self.columns, self.values = self.columns[:-1], self.values[:-1]
+    """The columns that may be non-zero, each in a slot, and their least-squares values."""
+
+    def __init__(self, rows: np.ndarray, squares: np.ndarray, target: np.ndarray) -> None:
+        self._rows, self._squares, self._target = rows, squares, target
+        slots = len(target) + 1
+        self.columns, self.values = np.zeros(slots, int), np.zeros(slots)
+        self._entries, self._used = np.zeros((len(rows), slots), int), np.zeros(slots, bool)
+        self._inverse = _Inverse(slots)
+
+    def _residual(self) -> np.ndarray:
+        amounts = np.tile(self.values, len(self._entries))
+        return self._target - np.bincount(self._entries.ravel(), amounts, len(self._target))
+
+    def error(self) -> float:
+        """What is being minimised, squared."""
+        return self._squares @ self._residual() ** 2
+
+    def pull(self) -> np.ndarray:
+        """For each row, what a column gains from an entry there."""
+        return self._squares * self._residual()
+
+    def admit(self, column: int, gain: float) -> None:
+        """Add a column that the others don't span, and fit the values anew."""
+        counts = np.bincount(self._rows[:, column], minlength=len(self._target))
+        overlaps = (self._squares * counts)[self._entries].sum(axis=0) * self._used
+        spanned, norm = self._inverse.times(overlaps) * self._used, self._squares @ counts**2
+        if (remainder := norm - overlaps @ spanned) > _DEPENDENT * norm:
+            slot = self._used.argmin()
+            self.columns[slot], self._entries[:, slot] = column, self._rows[:, column]
+            self._used[slot], spanned[slot] = True, -1
+            self._inverse.add(spanned, 1 / remainder)
+            self._move_to(self.values - spanned * gain / remainder)
+
+    def _move_to(self, goal: np.ndarray) -> None:
+        """Approach the unconstrained optimum, dropping each column that reaches zero on the way."""
+        while len(blocking := np.flatnonzero(goal < 0)):
+            reach = self.values[blocking] / (self.values[blocking] - goal[blocking])
+            self.values += reach.min() * (goal - self.values)
+            slot = blocking[reach.argmin()]
+            row = self._inverse.times(np.arange(len(goal)) == slot) * self._used
+            self._inverse.add(row, -1 / row[slot])
+            self._used[slot] = False
+            goal = (goal - row * goal[slot] / row[slot]) * self._used
+        self.values = goal
+
+
+class _Inverse:
+    """The inverse Gram matrix of a basis. Its rank-one updates are applied many at a time."""
+
+    def __init__(self, size: int) -> None:
+        self._folded, self._count = np.zeros((size, size)), 0
+        self._vectors, self._scaled = np.zeros((2, _UPDATES_PER_FOLD, size))
+
+    def add(self, vector: np.ndarray, factor: float) -> None:
+        """Add ``factor`` times the vector's outer product with itself."""
+        if self._count == _UPDATES_PER_FOLD:
+            self._folded += self._vectors.T @ self._scaled
+            self._count = 0
+        self._vectors[self._count], self._scaled[self._count] = vector, factor * vector
+        self._count += 1
+
+    def times(self, sparse: np.ndarray) -> np.ndarray:
+        """The product with a vector that has few non-zero entries."""
+        places, waiting = np.flatnonzero(sparse), slice(self._count)
+        amounts = np.append(sparse[places], self._vectors[waiting, places] @ sparse[places])
+        return np.einsum("i,ij", amounts, np.vstack([self._folded[places], self._scaled[waiting]]))

@@ -3,7 +3,6 @@
 The work here depends on the window alone, however many pieces the histogram counts.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +10,9 @@ import numpy as np
 from playtally.llm.arrays import ranges
 from playtally.llm.nnls import solve_nnls
 
+# Below this share of the window, a piece too few or too many matters less, as it wastes little.
+_SHORT_SHARE = 1 / 32
+
 
 class Pack(NamedTuple):
     """``repeats`` sequences that each hold pieces of these lengths."""
@@ -22,17 +24,22 @@ class Pack(NamedTuple):
 def plan_packs(histogram: np.ndarray) -> list[Pack]:
     """Packs that hold exactly ``histogram[n]`` pieces of each length ``n``, the last the window.
 
-    Repeat counts for all exact fillings are fitted to the histogram and rounded. Errors are weighed
-    in tokens, since a missing short piece leaves only a short gap. The pieces that remain go into
-    those gaps and into new sequences.
+    Repeat counts for all exact fillings are fitted to the histogram, rounded, and cut where a
+    length runs out. The pieces that remain are packed greedily.
     """
     window, left = len(histogram) - 1, histogram.copy()
-    packs = list(_take(left, [window], int(left[window])))
     fillings = exact_fillings(window)
-    repeats = solve_nnls(fillings, np.arange(window + 1) / window, left)
+    weights = np.minimum(np.arange(window + 1) / (_SHORT_SHARE * window), 1)
+    # Pieces that fill a window alone need no fit, and their mass would swamp its tolerance.
+    repeats = solve_nnls(fillings, weights, np.append(left[:-1], 0))
+    packs = []
     for filling in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        packs += _take(left, fillings[:, filling].tolist(), round(repeats[filling]))
-    return _best_fit(packs, left)
+        lengths = [length for length in fillings[:, filling].tolist() if length]
+        in_stock = min(int(left[length]) // lengths.count(length) for length in lengths)
+        if times := min(round(repeats[filling]), in_stock):
+            np.subtract.at(left, lengths, times)
+            packs.append(Pack(tuple(lengths), times))
+    return packs + _best_fit(left)
 
 
 def exact_fillings(window: int) -> np.ndarray:
@@ -43,22 +50,7 @@ def exact_fillings(window: int) -> np.ndarray:
     return np.stack([window - middle - low, middle, low])
 
 
-def _take(left: np.ndarray, lengths: list[int], repeats: int) -> Iterator[Pack]:
-    """Draw a filling's pieces from the histogram. A length that runs out leaves a gap."""
-    while repeats:
-        present: list[int] = []
-        for length in lengths:
-            if left[length] > present.count(length):
-                present.append(length)
-        if not present:
-            return
-        times = min(repeats, *(int(left[length]) // present.count(length) for length in present))
-        np.subtract.at(left, present, times)
-        repeats -= times
-        yield Pack(tuple(present), times)
-
-
-def _best_fit(packs: list[Pack], left: np.ndarray) -> list[Pack]:
+def _best_fit(left: np.ndarray) -> list[Pack]:
     """Put the pieces left, longest first, into the tightest gaps, equal sequences at a time."""
     window = len(left) - 1
     by_gap: list[list[Pack]] = [[] for _ in range(window + 1)]
@@ -67,8 +59,7 @@ def _best_fit(packs: list[Pack], left: np.ndarray) -> list[Pack]:
         if repeats:
             by_gap[window - sum(lengths)].append(Pack(lengths, repeats))
 
-    for pack in [*packs, Pack((), int(left.sum()))]:
-        shelve(*pack)
+    shelve((), int(left.sum()))
     for length in range(window, 0, -1):
         waiting = int(left[length])
         while waiting:
