@@ -117,7 +117,9 @@ class _GramCounter:
 
     def count(self, text: str) -> np.ndarray:
         counts, symbols = np.zeros(_FEATURES, np.int64), self._symbols(text)
-        for start in range(0, len(symbols) - 1, _CHARACTERS_PER_STEP):
+        if len(symbols) == 1:
+            return counts
+        for start in range(0, len(symbols), _CHARACTERS_PER_STEP):
             part = symbols[start : start + _CHARACTERS_PER_STEP + _LONGEST_GRAM - 1]
             hashes = [part * _MULTIPLIER]
             for shift in range(1, _LONGEST_GRAM):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import list_runs
-from playtally.llm.columns import spare_name, text_or_empty
+from playtally.llm.columns import text_or_empty
 from playtally.llm.golay import MAX_DISTANCE, fuzzy_keys
 from playtally.llm.tiles import Forest, deal_tiles, tile_pairs, whole_tiles, with_group_minimum
 from playtally.operators.joins import adaptive_join
@@ -68,11 +68,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds."""
-    key = spare_name(docs, "document")
     groups = simhash_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("leads").select(_identity(F.col("text_hash")).alias(key))
-    once = top_per_group(docs.withColumn(key, _identity()), [key], ["doc_id"], 1)
-    return once.join(leaders.distinct(), key, "left_semi").drop(key)
+    leaders = groups.where("leads").select(_identity(F.col("text_hash")).alias("document"))
+    rows = docs.select(_identity().alias("document"), F.struct("*").alias("row"))
+    once = top_per_group(rows, ["document"], ["document"], 1)
+    return once.join(leaders.distinct(), "document", "left_semi").select("row.*")
 
 
 def fingerprint_of(text: Column, shingle_words: int) -> Column:
