@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binary_runs, offsets_of, ranges
-from playtally.llm.columns import text_or_empty
 from playtally.llm.packing_plan import plan_packs
-from playtally.llm.tokenizer import END_ID, ID_TYPE, Encoded, encode_documents, share_tokenizer
+from playtally.llm.tokenizer import (
+    END_ID,
+    ID_TYPE,
+    Encoded,
+    encode_documents,
+    share_tokenizer,
+    texts_to_encode,
+)
 from playtally.operators.ranking import number_rows
 from playtally.sources.scratch import stage
 
@@ -48,7 +54,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(part, window) for part in encode_documents(batches, tokenizer, end_id))
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(
+    return texts_to_encode(docs).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
 

@@ -23,9 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binary_runs, offsets_of, slices_by_size
-from playtally.llm.columns import text_or_empty
 from playtally.llm.simple8b import Coded, decode, encode
-from playtally.llm.tokenizer import END_ID, ID_TYPE, Encoded, encode_documents, share_tokenizer
+from playtally.llm.tokenizer import (
+    END_ID,
+    ID_TYPE,
+    Encoded,
+    encode_documents,
+    share_tokenizer,
+    texts_to_encode,
+)
 from playtally.operators.running import sum_before, with_running
 from playtally.sources import filesystem
 from playtally.sources.scratch import stage
@@ -64,7 +70,7 @@ def write_token_files(
         shard_tokens=shard_tokens,
     )
     shards = stage(
-        docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+        texts_to_encode(docs)
         .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         .mapInArrow(write, "task int, shard int, file string, n_docs bigint, n_tokens bigint")
     )

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from playtally.llm.arrays import binary_runs, offsets_of, slices_by_size
+from playtally.llm.columns import text_or_empty
 
 # Ids are kept in binary columns as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -21,7 +24,8 @@ END_ID = 0
 
 _MAX_DEFINITION_BYTES = 100_000_000
 _BYTES_PER_STEP = 2_000_000
-_MOST_REMEMBERED = 800_000
+_CHUNKS_PER_RUN = 128
+_MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -44,18 +48,25 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a tokenizer's JSON file, so that only the submitting machine needs to have it."""
     if Path(path).stat().st_size > _MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+
+def texts_to_encode(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` as ``encode_documents`` takes them: never null, and valid UTF-8."""
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    return docs.select(F.col("doc_id").cast("bigint"), text)
 
 
 def encode_documents(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[Encoded]:
-    """Encode batches of ``doc_id`` and non-null ``text`` in order, a few megabytes at a time."""
-    encoder = None
+    """Encode batches of documents in order, a few megabytes at a time."""
     for batch in batches:
-        encoder = encoder or Encoder(definition.value)
+        # A worker keeps a broadcast value between tasks, and with it what the encoder remembers.
+        if "encoder" not in (shared := tokenizer.value):
+            shared["encoder"] = Encoder(shared["definition"])
         for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), _BYTES_PER_STEP):
-            ids, offsets = encoder.encode(batch["text"][part])
+            ids, offsets = shared["encoder"].encode(batch["text"][part])
             closed = np.insert(ids, offsets[1:], end_id)
             yield Encoded(batch["doc_id"][part], closed, offsets + np.arange(len(offsets)))
 
@@ -72,51 +83,83 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _stops_at_word_ends(json.loads(definition))
+        settings = json.loads(definition)
+        self._token_bytes = _token_bytes(settings) if _is_plain_byte_level(settings) else None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which the texts lie in them."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts.to_pylist())
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
         text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_runs(data, cuts).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._recall(_as_bytes(chunks.dictionary))
         encoded = pa.array(distinct, pa.binary()).take(chunks.indices)
         chunk_offsets = offsets_of(pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize)
         ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, chunk_offsets[-1])
-        return ids, chunk_offsets[np.searchsorted(cuts, text_offsets)]
+        return ids, chunk_offsets[cuts.searchsorted(text_offsets)]
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), ID_TYPE)
+        return ids, offsets_of([len(one) for one in encodings])
+
+    def _recall(self, chunks: list[bytes]) -> list[bytes]:
+        """The chunks' ids. A full memory forgets its newer half, as common words come early."""
         found = list(map(self._remembered.get, chunks))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        texts = [chunks[at].decode(errors="replace") for at in missing]
-        fresh = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered.clear()
-        for at, encoding in zip(missing, fresh):
-            found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
+            self._remembered = dict(islice(self._remembered.items(), _MOST_REMEMBERED // 2))
+        for at, ids in zip(missing, self._encode_chunks([chunks[at] for at in missing])):
+            found[at] = ids
             if len(chunks[at]) <= _LONGEST_REMEMBERED:
-                self._remembered[chunks[at]] = found[at]
+                self._remembered[chunks[at]] = ids
         return found
 
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Encode chunks in runs, joined wherever a text could be cut, as each call costs time."""
+        data = np.frombuffer(b"".join(chunks), np.uint8)
+        offsets = offsets_of(list(map(len, chunks)))
+        joins = _word_ends(data)[offsets]
+        joins[::_CHUNKS_PER_RUN] = False
+        runs = _as_bytes(binary_runs(data, offsets[~joins]))
+        ids, _ = self._encode_whole([run.decode() for run in runs])
+        bounds = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return _as_bytes(binary_runs(ids, bounds))
+
 
-def _stops_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _as_bytes(values: pa.BinaryArray) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether tokens spell out a text byte for byte, and none runs on past the end of a word."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        settings.get("normalizer") is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
-            for token in definition.get("added_tokens", [])
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+        and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            for token in settings["added_tokens"]
         )
     )
 
 
+def _token_bytes(settings: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8, whether a space or line feed there surely follows a non-space.
 
