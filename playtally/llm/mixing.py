@@ -135,7 +135,7 @@ def _cuts(keys: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _share_cuts(rows: DataFrame) -> DataFrame:
-    """Where repeated rows share the key of a cut, let them use up its leftover one after another."""
+    """Where repeated rows share the key of a cut, let them use up its leftover in turn."""
     at_cut = F.col("key").eqNullSafe(F.col("cut"))
     tied = stage(rows.where(at_cut).withColumn("turn", F.monotonically_increasing_id()))
     served = with_prefix_sum(tied, "origin", ["turn"], "size", "before")

@@ -72,7 +72,8 @@ def _example(draw: random.Random, passages: list[list[str]]) -> Example:
             text += before + value + after
         else:
             text += " ".join(_fill(draw, one) for one in draw.sample(_LOOK_ALIKES, 2))
-        text += draw.choice((" ", " ", " ", ". ", ", ", "\n", "!! ", draw.choice("#$%&*") * 3 + " "))
+        marks = draw.choice("!?;)#$%&*") * draw.randint(1, 3)
+        text += draw.choice((" ", " ", " ", ". ", ", ", "\n", f"{marks} ", f"{marks} "))
     shouted = draw.random() < 0.08 and len(text.upper()) == len(text)
     return Example(text.upper() if shouted else text, spans)
 

@@ -18,7 +18,7 @@ _LEARNING_RATE, _LONGEST_GRADIENT = 0.04, 5.0
 
 
 class Network(NamedTuple):
-    """The weights. The last column of ``gates`` is the bias, and ``transitions`` go row to column."""
+    """The weights. The last column of ``gates`` is the bias; ``transitions`` go row to column."""
 
     embedding: np.ndarray
     gates: np.ndarray

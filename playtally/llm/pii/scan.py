@@ -42,7 +42,7 @@ def fit_tagger(
 
 
 def find_personal_data(docs: DataFrame, network: Network) -> DataFrame:
-    """Add ``pattern_spans`` and ``spans``, which has the network's too, to every row by its ``text``.
+    """Add ``pattern_spans`` and ``spans``, which has the network's too, to rows by their ``text``.
 
     Both are arrays of ``kind, start, end`` in code points, ordered by kind as in ``KINDS`` and then
     by start. The network reads every character, and only ever adds to what the patterns find.
@@ -69,8 +69,8 @@ def redact_personal_data(docs: DataFrame, network: Network) -> DataFrame:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        changed = [_mask(text, every) if every else None for text, _, every in _scan(texts, network)]
-        return pa.array(changed, pa.string())
+        masked = [_mask(text, every) if every else None for text, _, every in _scan(texts, network)]
+        return pa.array(masked, pa.string())
 
     return docs.withColumn("text", F.coalesce(redact(text_or_empty()), "text"))
 

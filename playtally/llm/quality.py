@@ -39,8 +39,8 @@ def judge_quality(
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (words in three-word windows that occur twice or more). ``base_failed`` holds
     below 50 words or if over half the words are repeats. Other documents go through ``rules``, and
-    are ``kept`` if none rejects them. ``rejected_by`` is ``base`` or the first rule to reject; where
-    several would, it follows the order measured on about ``sample_size`` documents.
+    are ``kept`` if none rejects them. ``rejected_by`` is ``base`` or the first rule to reject;
+    where several would, it follows the order measured on about ``sample_size`` documents.
 
     A null or empty text has zero counts and fails the base. Time is ``n log n`` in a text's words.
     Every row is judged by itself, repeated ones too, and no rows give no rows. Other columns pass

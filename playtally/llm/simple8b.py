@@ -28,7 +28,7 @@ _RUN_CODE = 1
 
 
 class Coded(NamedTuple):
-    """A coded sequence of ``size`` ids. Offsets have an entry for each block and one for the end."""
+    """A coded sequence of ``size`` ids. Offsets have an entry for each block and for the end."""
 
     size: int
     words: np.ndarray

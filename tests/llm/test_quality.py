@@ -53,7 +53,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "short_words": " ".join(word[:2] for word in words),
         "long_words": " ".join(word * 3 for word in words),
         "symbols": clean.replace(" ", "# ", 13),
-        "duplicate_lines": clean + "".join("\nmenu" for _ in range(12)),
+        "duplicate_lines": clean + "\nmenu" * 13,
         "bullet_lines": "\n".join(f"• {line}" for line in lines),
         "trailing_ellipses": "\n".join(f"{line}.." for line in lines),
         "letterless_words": clean.replace(" ", " --- ", 40),
@@ -65,7 +65,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
     }
     assert junk.keys() == {None, *(rule.name for rule in RULES)}
     judged = judge_quality(documents(spark, [(0, text, name) for name, text in junk.items()]))
-    assert all(name == reason for name, reason in rows_of(judged, "lang", "rejected_by"))
+    assert dict(rows_of(judged, "lang", "rejected_by")) == {name: name for name in junk}
 
 
 def test_rules_are_ordered_by_new_rejections_per_cost():
