@@ -11,5 +11,7 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str | None:
     """The SQL that states a job's result over the input tables, or ``None`` if it has none."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

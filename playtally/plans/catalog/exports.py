@@ -4,31 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import DIMENSIONS
-from playtally.operators.joins import salted_join
-from playtally.sources.csv_files import read_csv, write_csv
+from playtally.operators.joins import adaptive_join, salted_join
+from playtally.plans.recommend.sampling import numbered_buckets
+from playtally.sources.csv_files import read_layout, write_csv
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
 
 
-def songs_by_bucket(songs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The sorted song ids of every pair of an accepted genre and an accepted mood.
-
-    A pair's ids are one value, which Spark limits to 2 GB, or about 100 million ids. Jobs that only
-    need to pick from a bucket use ``recommend.sampling.numbered_buckets``, which has no such limit.
-    """
+def _accepted_songs(songs: DataFrame, terms: DataFrame) -> DataFrame:
     for dimension in DIMENSIONS:
         accepted = terms.where(F.col("dimension") == dimension)
         labels = accepted.select(F.col("term").alias(dimension))
         songs = salted_join(songs, labels, dimension, "left_semi")
-    return songs.groupBy(*DIMENSIONS).agg(
-        F.count("*").alias("song_count"), F.sort_array(F.collect_list("song_id")).alias("song_ids")
+    return songs
+
+
+def songs_by_bucket(songs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The sorted song ids of every pair of an accepted genre and an accepted mood.
+
+    A pair's ids are one value, which one task builds and Spark limits to about 100 million ids.
+    ``bucket_places`` has no such limit.
+    """
+    song_ids = F.sort_array(F.collect_list("song_id")).alias("song_ids")
+    buckets = _accepted_songs(songs, terms).groupBy(*DIMENSIONS)
+    return buckets.agg(F.count("*").alias("song_count"), song_ids)
+
+
+def bucket_places(songs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``songs_by_bucket`` as a row for each song, with its ``place`` in the bucket from 1."""
+    shelf = numbered_buckets(_accepted_songs(songs, terms))
+    buckets = shelf.groupBy(*DIMENSIONS).agg(
+        F.count("*").alias("song_count"), F.min("position").alias("first")
     )
+    return adaptive_join(shelf, buckets, DIMENSIONS).selectExpr(
+        *DIMENSIONS, "song_count", "position - first + 1 AS place", "song_id"
+    )
+
 
+def catalog_buckets(spark: SparkSession, data: Data, *, row_per_song: bool = False) -> DataFrame:
+    """Index the catalog by genre and mood.
 
-def catalog_buckets(spark: SparkSession, data: Data) -> DataFrame:
-    """Index the catalog by genre and mood."""
+    For a large catalog choose ``row_per_song``, which gathers no bucket in one task.
+    """
     tables = Tables(spark, data)
-    return songs_by_bucket(tables.songs, tables.terms)
+    return (bucket_places if row_per_song else songs_by_bucket)(tables.songs, tables.terms)
 
 
 def csv_export_catalog(
@@ -40,4 +59,4 @@ def csv_export_catalog(
     """
     songs, output = Tables(spark, data).songs, output or scratch_path(spark)
     write_csv(songs, output, single_file)
-    return read_csv(spark.read, output, songs.schema, multi_line=True)
+    return read_layout(spark.read, output, songs.schema)

@@ -1,6 +1,7 @@
-"""Loading raw CSV files line by line, with faulty lines set aside instead of stopping the load."""
+"""Loading CSV files: raw ones line by line with faulty lines set aside, and exports by header."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from playtally.functions.csv_fields import split_record, strict_int, strict_time, unquote
 from playtally.operators.joins import salted_join
 from playtally.session import in_parallel
+from playtally.sources.csv_files import read_csv
 from playtally.sources.parquet_files import write_table
-from playtally.sources.schemas import PLAY_COLUMNS, SONG_COLUMNS
+from playtally.sources.schemas import PLAY_COLUMNS, SCHEMAS, SONG_COLUMNS
 from playtally.sources.scratch import scratch_path, stage
 from playtally.sources.tables import Data, Tables
 
@@ -89,3 +91,24 @@ def csv_scan_songs(spark: SparkSession, data: Data, output: str | None = None) -
     """Load raw catalog files into ``songs_metadata`` and ``quarantine`` tables under the output."""
     parsed = parse_song_lines(Tables(spark, data).read("song_csv_lines"))
     return _store(parsed, SONG_COLUMNS, output or scratch_path(spark), "songs_metadata")
+
+
+def csv_load_by_header(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load play and catalog exports of any column order into typed tables under the output.
+
+    Every record is also returned, with its ``kind`` and its file's ``header``. If any file lacks a
+    column, nothing is written.
+    """
+    tables, output = Tables(spark, data), output or scratch_path(spark)
+    kinds = {"listening_logs": "play", "songs_metadata": "song"}
+    exports = {
+        name: read_csv(spark, tables.path(name), SCHEMAS[name], True, "header") for name in kinds
+    }
+
+    def load(name: str) -> DataFrame:
+        rows = stage(exports[name])
+        write_table(rows.drop("header"), f"{output}/{name}")
+        return rows.select(F.lit(kinds[name]).alias("kind"), "header", *SCHEMAS[name].names)
+
+    plays, songs = in_parallel(spark, *[partial(load, name) for name in kinds])
+    return plays.unionByName(songs, allowMissingColumns=True)

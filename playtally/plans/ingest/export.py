@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.sources.csv_files import read_csv, write_csv
+from playtally.sources.csv_files import read_layout, write_csv
 from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
@@ -12,4 +12,4 @@ def csv_export_logs(spark: SparkSession, data: Data, output: str | None = None)
     """Export the play log in the layout of the raw play files and return what was written."""
     logs, output = Tables(spark, data).logs.select(*PLAY_COLUMNS), output or scratch_path(spark)
     write_csv(logs, output)
-    return read_csv(spark.read, output, logs.schema, multi_line=True)
+    return read_layout(spark.read, output, logs.schema)

@@ -1,15 +1,20 @@
 """Header CSV in and out: UTF-8, RFC 4180 quoting, no trimming and no type inference."""
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from playtally.sources import filesystem
 from playtally.sources.scratch import stage
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -22,21 +27,86 @@ HEADER_NAMES = {"played_at": "timestamp"}
 
 
 def read_csv(
-    reader: DataFrameReader | DataStreamReader,
+    spark: SparkSession,
     path: str,
     schema: StructType,
     multi_line: bool = False,
+    header_column: str | None = None,
 ) -> DataFrame:
-    """Read header CSV files into ``schema``, as a batch or a stream, matching columns by position.
+    """Read header CSV files into ``schema``, taking each file's columns by their exact names.
 
+    Order and extra columns may differ from file to file, but a file that lacks a column is refused.
     Empty fields and values that don't fit their type become null. ``multi_line`` allows line
-    breaks inside quoted values, at the price that one file is then read by one task.
+    breaks inside quoted values, at the price that one file is then read by one task. A
+    ``header_column`` gets the names in each row's file, joined by commas.
     """
-    headed = StructType(
-        [StructField(HEADER_NAMES.get(field.name, field.name), field.dataType) for field in schema]
+    layouts, parts = find_layouts(spark, path, schema), []
+    for header, files in layouts.items():
+        paths = path if len(layouts) == 1 else [re.sub(r"[][{}*?\\]", r"\\\g<0>", f) for f in files]
+        rows = read_layout(spark.read, paths, schema, header, multi_line)
+        named = {header_column: F.lit(",".join(header))} if header_column else {}
+        parts.append(rows.withColumns(named))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_csv(
+    spark: SparkSession, reader: DataStreamReader, path: str, schema: StructType, multi_line: bool
+) -> DataFrame:
+    """Stream CSV files that share one header, in any order of columns. Another one stops it."""
+    header, *others = find_layouts(spark, path, schema)
+    if others:
+        raise ValueError(f"the files of the stream {path} have different headers")
+    return read_layout(reader.option("enforceSchema", False), path, schema, header, multi_line)
+
+
+def find_layouts(
+    spark: SparkSession, path: str, schema: StructType
+) -> dict[tuple[str, ...], list[str]]:
+    """The files by the names in their header; without any file, just the standard header."""
+    first_line = F.min_by("value", "serial").alias("line")
+    found = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial"))
+        .groupBy("file_path")
+        .agg(first_line)
+        .groupBy("line")
+        .agg(F.collect_list("file_path"))
     )
-    rows = reader.schema(headed).options(**_DIALECT, multiLine=multi_line).csv(path)
-    return rows.toDF(*schema.names)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for line, files in found.collect():
+        header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+        layouts.setdefault(header, []).extend(map(unquote, files))
+        for name in standard_header(schema):
+            if header.count(name) != 1:
+                fault = "repeats" if name in header else "lacks"
+                raise ValueError(f"{unquote(min(files))} {fault} the column {name}")
+    return layouts or {standard_header(schema): []}
+
+
+def standard_header(schema: StructType) -> tuple[str, ...]:
+    """The header that ``write_csv`` gives a table."""
+    return tuple(HEADER_NAMES.get(name, name) for name in schema.names)
+
+
+def read_layout(
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    schema: StructType,
+    header: tuple[str, ...] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read files that are known to have one header, by default the standard one."""
+    types = dict(zip(standard_header(schema), (field.dataType for field in schema)))
+    fields = [StructField(name, types.get(name, StringType())) for name in header or types]
+    # Extra columns are never read, and need only names that Spark can tell apart.
+    taken = {name.lower() for name in types}
+    for field in (field for field in fields if field.name not in types):
+        while field.name.lower() in taken:
+            field.name += "_"
+        taken.add(field.name.lower())
+    rows = reader.schema(StructType(fields)).options(**DIALECT, multiLine=multi_line).csv(paths)
+    return rows.select(*types).toDF(*schema.names)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -46,21 +116,28 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFra
     rows, in no set order, through one writer while the work before it stays parallel; use it only
     for results that a person will open.
     """
+    if single_file:
+        frame = stage(frame)
     # As text, a time shows a fraction of a second only if it has one.
     times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
     rows = frame.withColumns({name: F.col(name).cast("string") for name in times})
+    rows = rows.coalesce(1) if single_file else rows
+    rows.withColumnsRenamed(HEADER_NAMES).write.mode("overwrite").options(**DIALECT).csv(path)
     if single_file:
-        rows = rows.repartition(1)
-    rows.withColumnsRenamed(HEADER_NAMES).write.mode("overwrite").options(**_DIALECT).csv(path)
+        return frame
     # A null marker that no value equals keeps a quoted empty string apart from a null.
-    reader = frame.sparkSession.read.option("nullValue", uuid4().hex)
-    return read_csv(reader, path, frame.schema, multi_line=True)
+    return read_layout(frame.sparkSession.read.option("nullValue", uuid4().hex), path, frame.schema)
+
 
+def located_lines(text: DataFrame, path: str) -> DataFrame:
+    """Tag the lines that a batch or stream reads from ``path`` with their file and split.
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text source with their file and split."""
+    A file is named by its path from the folder where the input starts, so names never collide.
+    """
+    root = f"^[^/]*+(//[^/]*+)?+(/[^/]++){{{filesystem.depth(text.sparkSession, path)}}}/"
+    escaped = F.replace(F.regexp_replace("_metadata.file_path", root, ""), F.lit("+"), F.lit("%2B"))
     return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.url_decode(escaped).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -72,19 +149,14 @@ def number_lines(located: DataFrame) -> DataFrame:
     Each split of a file numbers its own lines and is shifted by the sizes of the splits before
     it, so a very large file is still read in parallel.
     """
-    split = ["file_path", "split_start"]
+    split = ["file_name", "split_start"]
     lines = stage(located.withColumn("serial", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("file_path").orderBy("split_start")
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select(
-            *split,
-            F.url_decode(escaped_name).alias("file_name"),
-            (lines_before + 1 - F.col("first_serial")).alias("shift"),
-        )
+        .select(*split, (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
     return lines.join(shifts, split).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
@@ -93,4 +165,4 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as ``file_name, line_no, line_text``."""
-    return number_lines(located_lines(spark.read.text(path)))
+    return number_lines(located_lines(spark.read.text(path), path))

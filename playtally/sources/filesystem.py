@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,35 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = resolve(spark, path)
     system.createNewFile(location)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead from the file system's root to the files that a path or glob names."""
+    system, location = resolve(spark, path)
+    location = system.makeQualified(location)
+    while any(mark in location.toString() for mark in "*?[{") or system.isFile(location):
+        location = location.getParent()
+    return location.depth()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    system, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"another job has written {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

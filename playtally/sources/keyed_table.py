@@ -1,35 +1,34 @@
 """Upserts and deletes on plain Parquet, applied exactly once."""
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Sequence
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from playtally.session import shuffle_partitions
 from playtally.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"/(\d+)-(snapshot|changes)-[0-9a-f]+$")
-
-
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    folder: str
+_EPOCH = date(1970, 1, 1)
 
 
 class KeyedTable:
     """A stored table whose rows are replaced key by key, in numbered versions.
 
-    A version is a new folder holding only the keys it changes, so a write costs as much as its
-    batch however large the table is. The folder counts once Spark has marked it complete: a
-    stopped write leaves the table as it was, and writing a version again does nothing. After
-    ``compact_after`` versions the changes are folded into a fresh snapshot. Folders older than the
-    newest snapshot are no longer read and can be left to the storage's expiry rules.
+    Rows are partitioned by the first key column: by its date if it is a time, and otherwise by its
+    hash, into as many buckets as the first writer had shuffle partitions. A partition is a snapshot
+    and the changes since. A version writes only the keys it changes, and folds only those of its
+    partitions that have gathered ``compact_after`` changes. So a batch costs what it touches.
+
+    A version counts once its index, which names every partition's folders, is in place. A stopped
+    write leaves the table as it was, and writing a version again does nothing. Folders that the
+    newest index doesn't name may be removed; reading fails if one that it names is gone.
 
     A key may have several rows, which are replaced together, and null is a key like any other.
-    One job at a time may write to a table.
+    One job at a time may write to a table, and others see it as it was when they opened it.
     """
 
     def __init__(
@@ -40,79 +39,113 @@ class KeyedTable:
         key: Sequence[str],
         compact_after: int = 16,
     ):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._key = list(key)
-        self._compact_after = compact_after
+        self._spark, self._path, self._compact_after = spark, path, compact_after
+        self._schema, self._key = schema, list(key)
+        self._key_type = StructType.fromDDL(schema)[key[0]].dataType
+        blank = {"version": None, "buckets": shuffle_partitions(spark), "parts": {}}
+        self._index = _newest_index(spark, path) or {"schema": schema, "key": self._key, **blank}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table that lies at ``path``, if one does."""
+        index = _newest_index(spark, path)
+        return index and cls(spark, path, index["schema"], index["key"])
 
     def version(self) -> int | None:
         """The last complete version, or ``None`` if nothing was written yet."""
-        commits = self._commits()
-        return commits[-1].version if commits else None
+        return self._index["version"]
 
     def has(self, version: int) -> bool:
         """Whether ``version`` has been applied."""
-        current = self.version()
-        return current is not None and version <= current
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it in its key columns."""
-        commits = self._commits()
-        rows = self._scan(commits[:1], among)
-        if len(commits) > 1:
-            changes = self._scan(commits[1:], among)
-            newest = F.max("_version").over(Window.partitionBy(*self._key))
-            current = changes.withColumn("_newest", newest).where(
-                (F.col("_version") == F.col("_newest")) & ~F.col("_deleted")
-            )
-            untouched = _match(rows, changes.select(*self._key), "left_anti")
-            rows = untouched.unionByName(current.drop("_newest"))
-        return rows.drop("_version", "_deleted")
+        return self.version() is not None and version <= self.version()
+
+    def read(self, among: DataFrame | None = None, since: date | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match it in its key columns.
+
+        Only the partitions of ``among`` are read, if it has the first key column. ``since`` leaves
+        out the earlier dates of a table whose first key column is a time.
+        """
+        parts = set(map(int, self._index["parts"]))
+        if since:
+            parts = {part for part in parts if part >= (since - _EPOCH).days}
+        if parts and among is not None and self._key[0] in among.columns:
+            parts &= set(among.agg(F.collect_set(self._part())).first()[0])
+        return self._current({part: self._index["parts"][str(part)] for part in parts}, among)
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' rows, and drop the other keys in ``delete``."""
-        commits = self._commits()
-        if not commits:
-            self._write(version, "snapshot", rows)
-        elif version > commits[-1].version:
-            self._write(version, "changes", rows, delete)
-            if len(commits) >= self._compact_after:
-                self._write(version, "snapshot", self.read())
+        if self.has(version):
+            return
+        stored = {int(part): writes for part, writes in self._index["parts"].items()}
+        for part, write in self._write(version, rows, delete).items():
+            stored[part] = stored.get(part, []) + write
+        due = {part: writes for part, writes in stored.items() if len(writes) > self._compact_after}
+        if due:
+            stored = {part: writes for part, writes in stored.items() if part not in due}
+            stored |= self._write(version, self._current(due))
+        self._commit(version, stored)
 
     def replace_all(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
         if not self.has(version):
-            self._write(version, "snapshot", rows)
+            self._commit(version, self._write(version, rows))
+
+    def _part(self) -> Column:
+        first = F.col(self._key[0]).cast(self._key_type)
+        if self._key_type == TimestampNTZType():
+            return F.zeroifnull(F.unix_date(first.cast("date")))
+        return F.pmod(F.xxhash64(first), F.lit(self._index["buckets"])).cast("int")
 
     def _write(
-        self, version: int, kind: str, rows: DataFrame, delete: DataFrame | None = None
-    ) -> None:
+        self, version: int, rows: DataFrame, delete: DataFrame | None = None
+    ) -> dict[int, list[str]]:
+        """Write a new folder, and name it for each partition that it holds."""
         stored = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             markers = delete.select(*self._key, F.lit(True).alias("_deleted"))
             stored = stored.unionByName(markers, allowMissingColumns=True)
-        (
-            stored.withColumn("_version", F.lit(version).cast("bigint"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._path}/{version:012d}-{kind}-{uuid4().hex}")
-        )
-
-    def _commits(self) -> list[_Commit]:
-        """The newest complete snapshot, followed by the complete changes made since."""
-        commits = []
-        for marker in filesystem.glob(self._spark, f"{self._path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            if name := _FOLDER_NAME.search(folder):
-                commits.append(_Commit(int(name[1]), name[2] == "snapshot", folder))
-        commits.sort()
-        start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
-
-    def _scan(self, commits: Sequence[_Commit], among: DataFrame | None) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _version bigint")
-        rows = reader.parquet(*[commit.folder for commit in commits])
-        return rows if among is None or not commits else _match(rows, among, "left_semi")
+        write = f"{version:015d}-{uuid4().hex}"
+        folder = f"{self._path}/_rows/write={write}"
+        placed = stored.withColumn("part", self._part()).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(folder)
+        written = filesystem.glob(self._spark, f"{folder}/part=*")
+        return {int(path.rpartition("=")[2]): [write] for path in written}
+
+    def _commit(self, version: int, stored: dict[int, list[str]]) -> None:
+        parts = {str(part): writes for part, writes in stored.items()}
+        index = self._index | {"version": version, "parts": parts}
+        name = f"{self._path}/_index/{version:015d}.json"
+        filesystem.publish_text(self._spark, name, json.dumps(index))
+        self._index = index
+
+    def _current(self, stored: dict[int, list[str]], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan([(part, writes[0]) for part, writes in stored.items()], among)
+        if later := [(part, write) for part, writes in stored.items() for write in writes[1:]]:
+            changes = self._scan(later, among)
+            newest = F.max("write").over(Window.partitionBy(*self._key))
+            current = changes.withColumn("_newest", newest).where("write = _newest")
+            untouched = _match(rows, changes.select(*self._key), "left_anti")
+            rows = untouched.unionByName(current.drop("_newest"))
+        return rows.where("NOT _deleted").drop("_deleted", "write", "part")
+
+    def _scan(self, folders: Iterable[tuple[int, str]], among: DataFrame | None) -> DataFrame:
+        root = f"{self._path}/_rows"
+        paths = {f"{root}/write={write}/part={part}": part for part, write in folders}
+        columns = f"{self._schema}, _deleted boolean, write string, part int"
+        reader = self._spark.read.schema(columns)
+        if not paths:
+            return reader.parquet()
+        rows = reader.option("basePath", root).parquet(*paths)
+        rows = rows.where(f"part IN ({', '.join(map(str, set(paths.values())))})")
+        return rows if among is None else _match(rows, among, "left_semi")
+
+
+def _newest_index(spark: SparkSession, path: str) -> dict | None:
+    files = filesystem.glob(spark, f"{path}/_index/*")
+    if not files and filesystem.exists(spark, f"{path}/_index"):
+        raise FileNotFoundError(f"the keyed table {path} has lost its index")
+    indexes = [file for file in files if file.endswith(".json")]
+    return json.loads(filesystem.read_text(spark, indexes[-1])) if indexes else None
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writing Parquet tables, whole or a few partitions at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +31,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def read_dates(
+    spark: SparkSession, path: str, schema: str, column: str, dates: Iterable[date]
+) -> DataFrame:
+    """Read some dates of a table partitioned by ``column``, without listing its other files."""
+    folders = (f"{path}/{column}={day}" for day in dates)
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    reader = spark.read.option("basePath", path) if present else spark.read
+    return reader.schema(schema).parquet(*present)
+
+
+def stored_dates(spark: SparkSession, path: str, column: str) -> set[date]:
+    """The dates for which a table partitioned by ``column`` has a partition."""
+    folders = filesystem.glob(spark, f"{path}/{column}=[0-9]*")
+    return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+
+
 def _write(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
     if partition_by:
         # Rebalancing gathers small partitions into few files and splits hot ones over many tasks.

@@ -8,6 +8,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources import csv_files, filesystem
+from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.schemas import DATE_PARTITION, SCHEMAS
 
 # A folder holding the tables under their names, or the path of each table by name.
@@ -69,16 +70,21 @@ class Tables:
         """The table as a batch.
 
         A table partitioned by ``play_date`` keeps that column, so that plans can skip dates. Raw
-        CSV files given for a table of lines are read line by line.
+        CSV files given for a table of lines are read line by line. A keyed table, such as the
+        stored catalog, gives its current rows without those marked ``removed``.
         """
         path, schema = self.path(name), SCHEMAS[name]
+        if keyed := KeyedTable.open(self.spark, path):
+            rows = keyed.read()
+            hides_rows = "removed" in rows.columns and "removed" not in schema.names
+            return (rows.where("NOT removed") if hides_rows else rows).select(*schema.names)
         if not self._is_csv(path):
             rows = self.spark.read.schema(schema).parquet(path)
             partition = ["play_date"] if DATE_PARTITION in rows.dtypes else []
             return rows.select(*schema.names, *partition)
         if name in _LINE_TABLES:
             return csv_files.read_lines(self.spark, path)
-        return csv_files.read_csv(self.spark.read, path, schema, name in _TABLES_WITH_TITLES)
+        return csv_files.read_csv(self.spark, path, schema, name in _TABLES_WITH_TITLES)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first.
@@ -97,8 +103,8 @@ class Tables:
         if not is_csv:
             return reader.schema(schema).parquet(path).select(*schema.names)
         if name in _LINE_TABLES:
-            return csv_files.located_lines(reader.text(path))
-        return csv_files.read_csv(reader, path, schema, name in _TABLES_WITH_TITLES)
+            return csv_files.located_lines(reader.text(path), path)
+        return csv_files.stream_csv(self.spark, reader, path, schema, name in _TABLES_WITH_TITLES)
 
     def path(self, name: str) -> str:
         """Where the table lies."""
