@@ -12,9 +12,14 @@ from playtally.functions.plays import each_dimension, listeners, play_count, pla
 from playtally.operators.joins import with_details
 from playtally.operators.periods import plays_before, plays_since, plays_up_to
 from playtally.operators.ranking import best_first, number_rows, top_per_group
-from playtally.sources.parquet_files import read_table, replace_partitions, write_table
+from playtally.sources.parquet_files import (
+    read_table,
+    replace_partitions,
+    stored_dates,
+    write_table,
+)
 from playtally.sources.schemas import SONG_DETAILS
-from playtally.sources.scratch import scratch_path
+from playtally.sources.scratch import scratch_path, stage_with_totals
 from playtally.sources.tables import Data, Tables
 
 
@@ -121,12 +126,17 @@ def rolling_weekly_top_songs(
     """Backfill the weekly chart for every day into a table partitioned by chart date.
 
     Given a range of dates, it reads only the plays that range needs and replaces only its charts.
+    A date of the range that no longer has a play gets an empty one.
     """
     tables, output = Tables(spark, data), output or scratch_path(spark)
     charts = rolling_charts(tables.logs, tables.songs, first, last, k=k)
     if first is None and last is None:
         return write_table(charts, output, ["chart_date"])
+    charts, found = stage_with_totals(charts, dates=F.collect_set("chart_date"))
     replace_partitions(charts, output, ["chart_date"])
+    for day in stored_dates(spark, output, "chart_date") - set(found["dates"]):
+        if (first or date.min) <= day <= (last or date.max):
+            write_table(charts.drop("chart_date").limit(0), f"{output}/chart_date={day}")
     return read_table(spark, output, charts.schema)
 
 

@@ -12,17 +12,20 @@ from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import scratch_path, stage_with_totals
 from playtally.sources.tables import Data, Tables
 
-_SCHEMA = (
-    "song_id string, play_count bigint, timed_plays bigint, duration_total double, "
-    "last_delivery date"
-)
+_MEASURES = ("play_count", "timed_plays", "duration_total")
+_TYPES = "play_count bigint, timed_plays bigint, duration_total double"
+_SCHEMA = f"song_id string, {_TYPES}, last_delivery date, last_share struct<{_TYPES}>"
+
+# A version is a delivery's day number times this, plus the times that day was applied before.
+_VERSIONS_PER_DAY = 1_000_000
 
 
 class SongStats:
     """Stored counts and duration totals per song.
 
-    The history is version 0 and each delivery is the version numbered by its date. A delivery's
-    numbers and the record that it was applied are therefore one and the same commit.
+    The history is version 0 and a delivery's version tells its date, so its numbers and the record
+    that it was applied are one commit. Each song also keeps what its last delivery contributed. A
+    day that was still arriving can thus be applied again in place of its earlier part.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,17 +33,16 @@ class SongStats:
 
     def seed(self, logs: DataFrame) -> None:
         """Fill the table from the play log, unless it has been filled."""
-        totals = logs.groupBy("song_id").agg(play_count(), *duration_parts())
-        self._table.replace_all(0, totals.withColumn("last_delivery", F.lit(None).cast("date")))
+        self._table.replace_all(0, logs.groupBy("song_id").agg(play_count(), *duration_parts()))
 
     def apply_deliveries(self, incoming: DataFrame, through: date | None = None) -> None:
-        """Add each day of ``received_at`` that isn't applied yet, oldest first.
+        """Apply each day of ``received_at`` up to ``through``, from the newest applied one on.
 
-        A day is applied once, so pass the last complete day as ``through`` while rows still arrive.
+        A delivery is all the feed's rows of its day, so keep those until a later day is applied.
         """
         received = F.col("received_at")
-        if applied := self._table.version():
-            incoming = incoming.where(clock.since(received, date.fromordinal(applied + 1)))
+        if newest := (self._table.version() or 0) // _VERSIONS_PER_DAY:
+            incoming = incoming.where(clock.since(received, date.fromordinal(newest)))
         if through:
             incoming = incoming.where(clock.before(received, through + timedelta(days=1)))
         deliveries, found = stage_with_totals(
@@ -50,19 +52,22 @@ class SongStats:
             days=F.collect_set("last_delivery"),
         )
         for day in sorted(found["days"]):
-            self._add(day, deliveries.where(F.col("last_delivery") == day))
+            self._apply(day, deliveries.where(F.col("last_delivery") == day))
 
-    def _add(self, day: date, delivery: DataFrame) -> None:
-        stored = self._table.read(among=delivery.select("song_id"))
+    def _apply(self, day: date, delivery: DataFrame) -> None:
+        replaced = F.when(F.col("last_delivery") == day, F.col("last_share"))
+        earlier = self._table.read(among=delivery.select("song_id")).select(
+            "song_id", *[(F.col(one) - F.zeroifnull(replaced[one])).alias(one) for one in _MEASURES]
+        )
+        latest = [F.max(name).alias(name) for name in ("last_delivery", "last_share")]
         totals = (
-            stored.unionByName(delivery)
+            delivery.withColumn("last_share", F.struct(*_MEASURES))
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy("song_id")
-            .agg(
-                *sums("play_count", "timed_plays", "duration_total"),
-                F.max("last_delivery").alias("last_delivery"),
-            )
+            .agg(*sums(*_MEASURES), *latest)
         )
-        self._table.upsert(day.toordinal(), totals)
+        version = max(day.toordinal() * _VERSIONS_PER_DAY, (self._table.version() or 0) + 1)
+        self._table.upsert(version, totals)
 
     def read(self) -> DataFrame:
         """The current statistics, with the duration total turned into a mean."""

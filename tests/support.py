@@ -24,6 +24,8 @@ from playtally.sources.schemas import SCHEMAS
 
 def sample_folder(scale: str) -> Path:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

@@ -1,27 +1,32 @@
 """Readers, writers and stored tables, including what they do after a stop."""
 
 import csv
+import re
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playtally.plans.catalog.exports import csv_export_catalog
 from playtally.plans.catalog.updates import StoredCatalog, catalog_upsert
 from playtally.plans.charts.weekly import rolling_weekly_top_songs
-from playtally.plans.ingest.csv_load import csv_scan_logs, csv_scan_songs
+from playtally.plans.ingest.csv_load import csv_load_by_header, csv_scan_logs, csv_scan_songs
 from playtally.plans.ingest.enrichment import enrich_logs
 from playtally.plans.ingest.merge import merge_incoming_plays, merge_plays, seed_stored_log
 from playtally.plans.ingest.quality import clean_listening_logs
 from playtally.plans.ingest.song_stats import incremental_song_stats
-from playtally.sources.csv_files import read_lines
+from playtally.plans.reports.suite import run_all_reports
+from playtally.sources.csv_files import read_lines, standard_header
 from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.schemas import SCHEMAS, SONG_COLUMNS
 from playtally.sources.scratch import scratch_scope, shared_folder, stage
 from playtally.sources.tables import Tables
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, at, frame, rows_of, write_lines
+from tests.support import assert_matches_sql, at, frame, rows_of, write_lines, write_tables
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -41,6 +46,60 @@ def test_csv_ids_stay_text_and_bad_values_become_null(spark, tmp_path):
     ]
 
 
+def export(file: Path, table: str, rows: list[tuple], header: list[str], mark: str = "") -> None:
+    """Write rows of a table as CSV under a header of any order; other columns stay empty."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("w", newline="", encoding="utf-8") as text:
+        text.write(mark)
+        writer = csv.DictWriter(text, header, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(dict(zip(standard_header(SCHEMAS[table]), row)) for row in rows)
+
+
+def test_reordered_and_extra_columns_give_the_same_reports(spark, tmp_path):
+    moods = ["Sad", "Happy", "Happy"]
+    tables = {
+        "songs_metadata": [(f"0{n}", "a,\nb", "Ann", f"G{n % 2}", moods[n % 3]) for n in range(9)],
+        "listening_logs": [(f"u{n % 4}", f"0{n % 7}", at(f"03-30 {n:02d}"), n) for n in range(15)],
+    }
+    for table, rows in tables.items():
+        names, folder = list(standard_header(SCHEMAS[table])), tmp_path / "csv" / table
+        export(folder / "plain.csv", table, rows[::3], names)
+        export(folder / "odd [name] 100%.csv", table, rows[1::3], names[::-1], "\ufeff")
+        export(folder / "extra.csv", table, rows[2::3], ["SONG_ID", "a.b", *names, ""])
+    reports = []
+    for data in (tmp_path / "csv", write_tables(tmp_path / "parquet", **tables)):
+        run_all_reports(spark, data, str(data / "out"))
+        files = (data / "out").glob("*/*.csv")
+        reports.append({(f.parent.name, line) for f in files for line in f.read_text().split("\n")})
+    assert reports[0] == reports[1] and len({report for report, _ in reports[0]}) == 6
+    loaded = csv_load_by_header(spark, tmp_path / "csv", str(tmp_path / "typed"))
+    assert ("song", "mood,genre,artist,title,song_id") in rows_of(loaded, "kind", "header")
+    for table, rows in tables.items():
+        assert rows_of(Tables(spark, tmp_path / "typed").read(table)) == sorted(rows)
+
+
+def test_a_file_that_lacks_a_column_is_named(spark, tmp_path):
+    folder = tmp_path / "songs_metadata"
+    export(folder / "good.csv", "songs_metadata", [], list(SONG_COLUMNS))
+    export(folder / "short.csv", "songs_metadata", [], [*SONG_COLUMNS[:-1], "Mood"])
+    with pytest.raises(ValueError, match="short.csv lacks the column mood"):
+        Tables(spark, tmp_path).read("songs_metadata")
+
+
+def test_files_of_one_name_are_told_apart_by_their_folder(spark, tmp_path):
+    for folder in "ab":
+        write_lines(tmp_path / folder, [("plays.csv", 1, folder)])
+    lines = read_lines(spark, f"{tmp_path}/*/plays.csv")
+    assert rows_of(lines) == [("a/plays.csv", 1, "a"), ("b/plays.csv", 1, "b")]
+    assert rows_of(read_lines(spark, f"{tmp_path}/a/plays.csv")) == [("plays.csv", 1, "a")]
+
+
+def test_the_stored_catalog_serves_as_an_input(spark, odd, tmp_path):
+    stored = rows_of(catalog_upsert(spark, odd, str(tmp_path)), *SONG_COLUMNS)
+    assert rows_of(Tables(spark, {"songs_metadata": tmp_path}).songs) == stored != []
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="songs_metadata"):
         Tables(spark, tmp_path).read("songs_metadata")
@@ -123,6 +182,15 @@ def test_song_stats_resume_without_the_log(spark, odd, empty, tmp_path):
         assert_matches_sql(stats, incremental_song_stats, odd)
 
 
+def test_a_day_that_was_still_arriving_is_completed(spark, tmp_path):
+    feed = [("u", "s", None, None, at("04-06 00:30")), ("u", "t", None, 7, at("04-06 00:30"))]
+    later = [("u", "s", None, 10, at("04-06 09:00")), ("u", "s", None, 30, at("04-07"))]
+    for rows in (feed, feed + later[:1], feed + later):
+        data = write_tables(tmp_path / "data", incoming_plays=rows)
+        stats = rows_of(incremental_song_stats(spark, data, str(tmp_path / "stats")))
+    assert stats == [("s", 3, 2, 20.0, date(2025, 4, 7)), ("t", 1, 1, 7.0, date(2025, 4, 6))]
+
+
 def test_catalog_updates_may_come_in_any_order_and_again(spark, odd, tmp_path):
     tables, catalog = Tables(spark, odd), StoredCatalog(spark, str(tmp_path))
     catalog.seed(tables.songs)
@@ -143,6 +211,15 @@ def test_rerunning_a_range_replaces_only_its_charts(spark, odd, tmp_path):
     assert replaced == {"chart_date=2025-03-20", "chart_date=2025-03-21"}
 
 
+def test_a_date_that_lost_its_plays_loses_its_chart(spark, tmp_path):
+    logs, output = [("u", "s", at(f"03-{day}"), 200) for day in (10, 11, 12)], str(tmp_path / "out")
+    rolling_weekly_top_songs(spark, write_tables(tmp_path, listening_logs=logs), output)
+    days = {"first": date(2025, 3, 10), "last": date(2025, 3, 11)}
+    data = write_tables(tmp_path, listening_logs=logs[:1])
+    charts = rolling_weekly_top_songs(spark, data, output, **days)
+    assert rows_of(charts, "chart_date") == [(date(2025, 3, 10),), (date(2025, 3, 12),)]
+
+
 class TestKeyedTable:
     SCHEMA = "key string, value int"
 
@@ -167,15 +244,46 @@ class TestKeyedTable:
         table.upsert(0, frame(spark, self.SCHEMA, [("a", 9)]))
         assert rows_of(table.read()) == before
 
-    def test_a_write_stopped_before_its_marker_is_invisible(self, spark, table, tmp_path):
+    def test_a_write_stopped_before_its_index_is_invisible(self, spark, table, tmp_path):
         before, change = rows_of(table.read()), frame(spark, self.SCHEMA, [("b", 9)])
         table.upsert(1, change)
-        [marker] = tmp_path.glob("*-changes-*/_SUCCESS")
-        marker.unlink()
+        max(tmp_path.glob("_index/*.json")).unlink()
+        table = KeyedTable.open(spark, str(tmp_path))
         assert (table.version(), rows_of(table.read())) == (0, before)
         table.upsert(1, change)
         assert rows_of(table.read(among=change.select("key"))) == [("b", 9)]
 
+    def test_a_missing_snapshot_or_index_is_an_error(self, spark, table, tmp_path):
+        table.upsert(1, frame(spark, self.SCHEMA, [("b", 9)]))
+        shutil.rmtree(min(tmp_path.glob("_rows/write=*")))
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            table.read()
+        for index in tmp_path.glob("_index/*.json"):
+            index.unlink()
+        with pytest.raises(FileNotFoundError, match="lost its index"):
+            KeyedTable.open(spark, str(tmp_path))
+
+    def test_a_lookup_reads_only_the_partitions_of_its_keys(self, spark, table, capsys):
+        table.upsert(1, frame(spark, self.SCHEMA, [(str(n), n) for n in range(40)]))
+        found = table.read(among=frame(spark, "key string", [("7",)]))
+        found.explain("formatted")
+        assert re.search(r"PartitionFilters: .*part#\d+ = \d", capsys.readouterr().out)
+        read = [{Path(f).parent.name for f in rows.inputFiles()} for rows in (found, table.read())]
+        assert (rows_of(found), *map(len, read)) == ([("7", 7)], 1, 4)
+
+    def test_twenty_batches_compact_only_the_partition_they_touch(self, spark, tmp_path):
+        schema = "hour timestamp_ntz, value int"
+        table = KeyedTable(spark, str(tmp_path), schema, ["hour"])
+        table.upsert(0, frame(spark, schema, [(at("03-01"), 0), (at("03-02"), 0)]))
+        quiet = list(tmp_path.glob("_rows/*/part=20148/*.parquet"))
+        for version in range(1, 21):
+            table.upsert(version, frame(spark, schema, [(at("03-02 05:00"), version)]))
+        assert list(tmp_path.glob("_rows/*/part=20148/*.parquet")) == quiet != []
+        assert len(table.read().inputFiles()) == 1 + 1 + 4
+        expected = [(at("03-01"), 0), (at("03-02"), 0), (at("03-02 05:00"), 20)]
+        assert rows_of(table.read()) == expected
+        assert table.read(since=date(2025, 3, 2)).count() == 2
+
 
 def test_staged_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope(spark):
