@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 HOUR_SEC = 3600
 DAY_SEC = 24 * HOUR_SEC
 
-_EPOCH = date(1970, 1, 1)
-
 
 def midnight(day: date) -> Column:
     """The start of a day, as a literal that file scans can filter by."""
@@ -51,12 +49,6 @@ def slot(time: Column, length_sec: int) -> Column:
     return F.floor(elapsed / length_sec)
 
 
-def to_instant(time: Column) -> Column:
-    """Read a wall-clock time as UTC, for watermarks, which accept only instants."""
-    elapsed = (time - midnight(_EPOCH)).cast("decimal(20,6)")
-    return F.timestamp_seconds(elapsed)
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of ``to_instant``."""
-    return midnight(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+def hour_start(time: Column) -> Column:
+    """The start of the clock hour that holds the time."""
+    return time.cast("date").cast("timestamp_ntz") + seconds(F.hour(time) * HOUR_SEC)

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from playtally.operators.skew import hot_key_test
 from playtally.session import shuffle_partitions
 
-_STREAM_SALTS = 8
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for the frame is within the session's broadcast limit."""
@@ -28,17 +26,14 @@ def salted_join(
     """Join stored rows to a lookup, spreading each hot key over all shuffle partitions.
 
     Only the lookup rows of hot keys are copied. Finding those keys takes a look at ``rows``, which
-    should be cheap to read. A stream can't be sampled, so all its keys get a few salts.
+    should be cheap to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
-    elif (is_hot := hot_key_test(rows, keys)) is not None:
-        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    else:
+    if (is_hot := hot_key_test(rows, keys)) is None:
         return rows.join(lookup, keys, how)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

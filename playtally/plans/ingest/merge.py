@@ -40,17 +40,21 @@ def seed_stored_log(logs: DataFrame, path: str) -> None:
 
 
 def unseen_plays(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct incoming play that the stored log lacks, nulls being equal.
-
-    Only the partitions of the incoming dates are read. Both sides are reduced in one aggregation,
-    which folds any mass of copies before the shuffle.
-    """
+    """``plays_lacking`` from the stored log, of which only the incoming dates are read."""
     dates = [day for (day,) in incoming.select(F.unix_date(play_date())).distinct().collect()]
     stored_date = F.unix_date("play_date")
     touched = stored_date.isin(dates) | (stored_date.isNull() & F.lit(None in dates))
+    return plays_lacking(incoming, stored.where(touched))
+
+
+def plays_lacking(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct incoming play that isn't among the stored ones, nulls being equal.
+
+    Both sides are reduced in one aggregation, which folds any mass of copies before the shuffle.
+    """
     return (
         incoming.select(*PLAY_COLUMNS, F.lit(False).alias("is_stored"))
-        .unionByName(stored.where(touched).select(*PLAY_COLUMNS, F.lit(True).alias("is_stored")))
+        .unionByName(stored.select(*PLAY_COLUMNS, F.lit(True).alias("is_stored")))
         .groupBy(*PLAY_COLUMNS)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where("NOT is_stored")

@@ -1,18 +1,18 @@
-"""Hour-by-hour views of the live feed, from watermarked window aggregations."""
+"""Hour-by-hour views of the live feed, kept by adding each batch to stored counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.functions.aggregates import sum_where
+from playtally.functions.aggregates import sum_where, sums
 from playtally.functions.plays import listen_sec, play_count
-from playtally.operators.joins import with_catalog
+from playtally.operators.joins import with_details
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import scratch_path, stage
 from playtally.sources.tables import Data, Tables
 from playtally.streaming.runner import Flow, run_flows
-from playtally.streaming.timeliness import clock_hour, hour_start, timely_plays, untimely_flow
+from playtally.streaming.timeliness import is_timely, untimely_flow
 
 _GENRE_HOURS = "hour_start timestamp_ntz, genre string, play_count bigint, listen_sec bigint"
 _SONG_HOURS = "hour_start timestamp_ntz, song_id string, play_count bigint"
@@ -22,6 +22,17 @@ _TRENDING = (
 )
 
 
+def _per_hour_and_song(plays: DataFrame) -> GroupedData:
+    return plays.groupBy(clock.hour_start(F.col("played_at")).alias("hour_start"), "song_id")
+
+
+def _add_counts(table: KeyedTable, version: int, added: DataFrame, *keys: str) -> None:
+    """Add staged counts to the stored ones, of which only the same dates are read."""
+    measures = [name for name in added.columns if name not in keys]
+    both = added.unionByName(table.read(among=added.select(*keys)))
+    table.upsert(version, both.groupBy(*keys).agg(*sums(*measures)))
+
+
 def stream_hourly_genre_plays(
     spark: SparkSession,
     data: Data,
@@ -37,17 +48,14 @@ def stream_hourly_genre_plays(
     tables, output = Tables(spark, data), output or scratch_path(spark)
     hours = KeyedTable(spark, f"{output}/hourly_plays", _GENRE_HOURS, ["hour_start", "genre"])
     feed = tables.stream("incoming_plays", files_per_batch)
-    counts = (
-        with_catalog(timely_plays(feed), tables.songs, "genre")
-        .groupBy(clock_hour(), "genre")
-        .agg(play_count(), listen_sec())
-        .select(hour_start(), "genre", "play_count", "listen_sec")
-    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        hours.upsert(batch_id, changed)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        by_song = _per_hour_and_song(batch).agg(play_count(), listen_sec())
+        by_genre = with_details(by_song, tables.songs, "genre").groupBy("hour_start", "genre")
+        added = stage(by_genre.agg(*sums("play_count", "listen_sec")))
+        _add_counts(hours, batch_id, added, "hour_start", "genre")
 
-    counting = Flow("hours", counts, store, has_state=True)
+    counting = Flow("hours", feed.where(is_timely()).drop("user_id"), count)
     run_flows(output, every_sec, counting, untimely_flow(feed, output))
     return hours.read()
 
@@ -95,20 +103,16 @@ def stream_trending_songs(
     song_hours = KeyedTable(spark, f"{output}/song_hours", _SONG_HOURS, ["hour_start", "song_id"])
     trending = KeyedTable(spark, f"{output}/trending", _TRENDING, ["window_end"])
     feed = Tables(spark, data).stream("incoming_plays", files_per_batch)
-    counts = (
-        timely_plays(feed.dropna(subset="song_id"))
-        .groupBy(clock_hour(), "song_id")
-        .agg(play_count())
-        .select(hour_start(), "song_id", "play_count")
-    )
+    plays = feed.where(is_timely()).select("song_id", "played_at").dropna()
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        song_hours.upsert(batch_id, changed)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = stage(_per_hour_and_song(batch).agg(play_count()))
+        _add_counts(song_hours, batch_id, changed, "hour_start", "song_id")
         fed = _hours_after("hour_start", 1, 2 * hours).alias("window_end")
         stale = stage(changed.select("hour_start").distinct().select(fed).distinct())
         needed = stale.select(_hours_after("window_end", -2 * hours, -1).alias("hour_start"))
         charts = trending_charts(song_hours.read(among=needed), hours, k)
         trending.upsert(batch_id, charts.join(stale, "window_end", "left_semi"), delete=stale)
 
-    run_flows(output, every_sec, Flow("trending", counts, publish, has_state=True))
+    run_flows(output, every_sec, Flow("trending", plays, publish))
     return trending.read()

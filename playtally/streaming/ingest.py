@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import sums
 from playtally.functions.plays import play_date
-from playtally.operators.joins import with_catalog
+from playtally.operators.joins import with_details
 from playtally.plans.ingest.csv_load import parse_play_lines
+from playtally.plans.ingest.merge import plays_lacking
 from playtally.session import in_parallel
 from playtally.sources.csv_files import number_lines
-from playtally.sources.parquet_files import read_table
+from playtally.sources.parquet_files import read_dates, read_table
 from playtally.sources.schemas import PLAY_COLUMNS, SONG_DETAILS
 from playtally.sources.scratch import scratch_path, stage
 from playtally.sources.tables import Data, Tables
 from playtally.streaming.runner import Flow, append_batch, run_flows
-from playtally.streaming.timeliness import timely_plays, untimely_flow
+from playtally.streaming.timeliness import is_timely, untimely_flow
 
 # The ledger column that counts the lines of each status.
 _LEDGER_COLUMNS = {
@@ -25,6 +26,10 @@ _LEDGER_COLUMNS = {
 _LEDGER_SCHEMA = (
     "file_name string, loaded_lines bigint, bad_value_lines bigint, malformed_lines bigint"
 )
+_ENRICHED_SCHEMA = (
+    "user_id string, song_id string, played_at timestamp_ntz, duration_sec int, title string, "
+    "artist string, genre string, mood string, play_date date"
+)
 
 
 def file_ledger(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -68,14 +73,12 @@ def stream_csv_ingest(
     return ledger.groupBy("file_name").agg(*sums(*_LEDGER_COLUMNS.values()))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each timely play once, however often it is sent."""
-    return timely_plays(feed).dropDuplicates([*PLAY_COLUMNS, "event_time"]).select(*PLAY_COLUMNS)
-
-
-def _with_song_and_date(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    named = with_catalog(plays, songs, *SONG_DETAILS)
-    return named.select(*PLAY_COLUMNS, *SONG_DETAILS, play_date())
+def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """A batch's distinct plays that no earlier batch stored. Only its own dates are looked up."""
+    dates = batch.agg(F.collect_set(play_date())).first()[0]
+    schema = f"{_ENRICHED_SCHEMA}, batch_id bigint"
+    stored = read_dates(batch.sparkSession, path, schema, "play_date", dates)
+    return plays_lacking(batch, stored.where(F.col("batch_id") < batch_id))
 
 
 def stream_enrich_plays(
@@ -90,11 +93,12 @@ def stream_enrich_plays(
     tables, output = Tables(spark, data), output or scratch_path(spark)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        plays = _with_song_and_date(batch, Tables(batch.sparkSession, data).songs)
+        fresh = first_deliveries(batch, batch_id, f"{output}/plays")
+        named = with_details(fresh, Tables(batch.sparkSession, data).songs, *SONG_DETAILS)
+        plays = named.select(*PLAY_COLUMNS, *SONG_DETAILS, play_date())
         append_batch(plays, batch_id, f"{output}/plays", ["play_date"])
 
     feed = tables.stream("incoming_plays", files_per_batch)
-    appending = Flow("plays", first_deliveries(feed), append, has_state=True)
+    appending = Flow("plays", feed.where(is_timely()), append)
     run_flows(output, every_sec, appending, untimely_flow(feed, output))
-    schema = _with_song_and_date(feed, tables.songs).schema
-    return read_table(spark, f"{output}/plays", schema)
+    return read_table(spark, f"{output}/plays", _ENRICHED_SCHEMA)

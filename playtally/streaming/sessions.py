@@ -2,7 +2,8 @@
 
 Spark's session windows show a session only once the watermark has closed it, a day later, and sort
 a listener's plays in one task. Here the stored sessions are the state instead: open ones are
-visible at once, and they survive a restart as the table does.
+visible at once, and they survive a restart as the table does. They are stored by the date of their
+last play, so a batch reads only the days that it can still reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from playtally.functions.aggregates import sums
 from playtally.functions.plays import listen_sec, play_count
 from playtally.operators.sequences import gap_slot, number_sessions, span_bounds
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.scratch import scratch_path
+from playtally.sources.scratch import scratch_path, stage_with_totals
 from playtally.sources.tables import Data, Tables
 from playtally.streaming.runner import Flow, run_flows
 from playtally.streaming.timeliness import is_timely
@@ -56,13 +57,17 @@ def stream_listening_sessions(
 ) -> DataFrame:
     """Keep the table ``sessions`` current, joining sessions when a delayed play bridges them."""
     output = output or scratch_path(spark)
-    sessions = KeyedTable(spark, f"{output}/sessions", _SESSIONS, ["user_id", "started_at"])
+    sessions = KeyedTable(spark, f"{output}/sessions", _SESSIONS, ["last_played_at", "user_id"])
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         reach = (F.min("played_at") - clock.seconds(gap_sec)).alias("reach")
-        users = batch.groupBy("user_id").agg(reach)
+        users, found = stage_with_totals(
+            batch.groupBy("user_id").agg(reach), since=F.min("reach").cast("date")
+        )
+        if found["since"] is None:
+            return
         within_reach = (
-            sessions.read(among=users.select("user_id"))
+            sessions.read(among=users.select("user_id"), since=found["since"])
             .join(users, "user_id")
             .where("last_played_at >= reach")
             .drop("reach")

@@ -1,7 +1,8 @@
 """Which rows of the live feed count.
 
-Lateness is judged from each row's own two times rather than by the watermark, so results don't
-depend on how the feed is cut into batches. The watermark only clears old state.
+Lateness is judged from each row's own two times, and batches are merged into stored tables rather
+than into watermarked state. So results don't depend on how the feed is cut into batches, or on the
+order in which its files arrive.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,6 @@ from playtally.streaming.runner import Flow, append_batch
 
 MAX_DELAY_SEC = clock.DAY_SEC
 
-# Spark drops rows at the watermark itself, and files may overlap a little in ``received_at``.
-_WATERMARK_MARGIN_SEC = clock.HOUR_SEC
-
 
 def is_timely() -> Column:
     """Whether a play was received no earlier than it started and at most a day after."""
@@ -22,28 +20,6 @@ def is_timely() -> Column:
     return F.col("played_at").between(earliest, F.col("received_at")).eqNullSafe(True)
 
 
-def timely_plays(feed: DataFrame) -> DataFrame:
-    """The timely rows, with ``played_at`` repeated as the watermarked instant ``event_time``.
-
-    As long as the feed comes in ``received_at`` order, no timely row can fall behind the watermark.
-    """
-    return (
-        feed.where(is_timely())
-        .withColumn("event_time", clock.to_instant(F.col("played_at")))
-        .withWatermark("event_time", f"{MAX_DELAY_SEC + _WATERMARK_MARGIN_SEC} seconds")
-    )
-
-
-def clock_hour() -> Column:
-    """The hour of ``event_time`` as a window to group ``timely_plays`` by."""
-    return F.window("event_time", "1 hour")
-
-
-def hour_start() -> Column:
-    """The wall-clock start of a ``clock_hour``."""
-    return clock.from_instant(F.col("window.start")).alias("hour_start")
-
-
 def untimely_flow(feed: DataFrame, output: str) -> Flow:
     """Keep all other rows, unchanged, in the table ``untimely``."""
 

@@ -41,6 +41,7 @@ STREAMED_TABLES = {
     stream_trending_songs: "incoming_plays",
     stream_listening_sessions: "incoming_plays",
 }
+FEED_JOBS = [job for job, table in STREAMED_TABLES.items() if table == "incoming_plays"]
 
 
 def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
@@ -86,6 +87,28 @@ def test_a_crash_loses_and_doubles_nothing(spark, odd, tmp_path, monkeypatch, jo
         assert_same_rows(rows_of(kept), query(odd, untimely).fetchall())
 
 
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_an_older_file_arriving_last_loses_nothing(spark, tmp_path, job):
+    new, old = (("u", "s", at(time), 200, at(time)) for time in ("04-09 10:00", "04-03 10:00"))
+    data = write_tables(tmp_path, incoming_plays=[new])
+    for rows in ([new], [old, new]):
+        deliver(data / "incoming_plays.parquet", "incoming_plays", rows)
+    assert_matches_sql(job(spark, data, files_per_batch=1), job, data)
+
+
+def test_a_csv_stream_follows_its_header_and_stops_at_another(spark, tmp_path):
+    logs, output = tmp_path / "listening_logs", str(tmp_path / "output")
+    logs.mkdir()
+    (logs / "a.csv").write_text("timestamp,song_id,user_id,duration_sec\n2025-03-10 01:00:00,s,u,9")
+    assert rows_of(stream_night_owls(spark, tmp_path, output)) == [("u", 1, 1, 1.0)]
+    running = Tables(spark, tmp_path).stream("listening_logs")
+    (logs / "b.csv").write_text("timestamp,user_id,song_id,duration_sec\n2025-03-10 01:00:00,u,s,9")
+    with pytest.raises(StreamingQueryException, match="b.csv"):
+        runner.run_flows(output, None, runner.Flow("rows", running, lambda rows, _: rows.collect()))
+    with pytest.raises(ValueError, match="different headers"):
+        stream_night_owls(spark, tmp_path, output)
+
+
 def test_raw_files_are_loaded_as_they_arrive(spark, odd, tmp_path):
     lines, raw, output = odd_tables()["log_csv_lines"], tmp_path / "raw", tmp_path / "output"
     for arrives_first in (True, False):
