@@ -5,23 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.defaults import AS_OF, LOG_DAYS
-from playtally.functions.plays import play_date
+from playtally.defaults import AS_OF
+from playtally.functions.plays import play_count, play_date
 from playtally.operators.joins import with_catalog
-from playtally.operators.periods import plays_up_to
+from playtally.operators.periods import plays_up_to, true_span
 from playtally.sources.tables import Data, Tables
 
 
-def replay_curves(
-    logs: DataFrame, songs: DataFrame, as_of: date = AS_OF, days: int = LOG_DAYS
-) -> DataFrame:
+def replay_curves(logs: DataFrame, songs: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per genre, the chance that a listener returns to a song within each number of days.
 
     A song first heard yesterday hasn't had the time to be replayed, and a plain share would count
     that against it. This is the Kaplan-Meier estimate, in which each pair of listener and song is
-    ``at_risk`` only until it is replayed on a later day or the log ends on ``as_of``.
+    ``at_risk`` only until it is replayed on a later day or the log ends.
+
+    The whole log counts, but for the wrong clocks that ``true_span`` sets apart. It ends with its
+    last play, or on ``as_of`` if that is given.
     """
-    plays = plays_up_to(logs.dropna(subset="user_id"), as_of, days + 1)
+    first, last = true_span(logs.groupBy(play_date()).agg(play_count())) or (AS_OF, AS_OF)
+    as_of = as_of or last
+    plays = plays_up_to(logs.dropna(subset="user_id"), as_of, (as_of - first).days + 1)
     visits = Window.partitionBy("user_id", "song_id").orderBy("play_date")
     waited = F.datediff(F.coalesce("next_date", F.lit(as_of)), "play_date")
     ending = (
@@ -44,9 +47,7 @@ def replay_curves(
     )
 
 
-def genre_replay_curves(
-    spark: SparkSession, data: Data, *, as_of: date = AS_OF, days: int = LOG_DAYS
-) -> DataFrame:
+def genre_replay_curves(spark: SparkSession, data: Data, *, as_of: date | None = None) -> DataFrame:
     """Estimate per genre how likely a song is to be played again within each number of days."""
     tables = Tables(spark, data)
-    return replay_curves(tables.logs, tables.songs, as_of, days)
+    return replay_curves(tables.logs, tables.songs, as_of)

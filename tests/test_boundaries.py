@@ -1,6 +1,6 @@
 """Cases on the edge of a rule, with answers worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -87,4 +87,12 @@ def test_songs_heard_just_before_the_log_ends_do_not_count_as_abandoned(spark, s
     days["just now"] = ["03-31"]
     logs = log_of(spark, [(user, "a", at(day), 200) for user in days for day in days[user]])
     expected = [("Pop", 1, 4, 1, 0.25), ("Pop", 5, 2, 1, 0.625)]
+    assert_same_rows(rows_of(replay_curves(logs, songs, date(2025, 4, 1))), expected)
+
+
+def test_replays_are_found_in_the_whole_log_but_not_among_wrong_clocks(spark, songs):
+    times = {"early": [at("01-10"), at("01-12")], "late": [at("04-01"), at("04-02")]}
+    times["wrong clock"] = [datetime(1970, 1, 1), at("04-01"), datetime(2035, 1, 1)]
+    logs = log_of(spark, [(user, "a", time, 200) for user in times for time in times[user]])
+    expected = [("Pop", 1, 3, 1, 1 / 3), ("Pop", 2, 1, 1, 1.0)]
     assert_same_rows(rows_of(replay_curves(logs, songs)), expected)
