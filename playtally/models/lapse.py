@@ -9,31 +9,35 @@ from playtally.defaults import HOLDOUT_START, WEEK_DAYS
 from playtally.functions.aggregates import sum_where
 from playtally.functions.plays import play_count, play_date
 from playtally.models.logistic import fit_probability
+from playtally.operators.periods import true_span
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
 _FEATURES = ("silence", "recent_days", "regularity", "missed_visits", "plays_per_visit")
 
-# Older plays count as this many days old, so that wrong clocks can't stretch a listener's past.
-_OLDEST_AGE = 60
-
 
 def habits_before(user_days: DataFrame, cutoff: date) -> DataFrame:
-    """Features from each listener's days before ``cutoff``, and whether they then ``lapsed``."""
+    """Features from each listener's days before ``cutoff``, and whether they then ``lapsed``.
+
+    Ages are true ones, however long the log. A play dated before the log began has a wrong clock
+    and is no visit. Someone with only such plays counts as seen once, the day before it began.
+    """
     age = F.datediff(F.lit(cutoff), "play_date")
-    past_age = F.when(age > 0, F.least(age, F.lit(_OLDEST_AGE)))
+    log_start, _ = true_span(user_days.where(age > 0)) or (cutoff, cutoff)
+    log_age = (cutoff - log_start).days
+    past_age, unknown_age = F.when(age.between(1, log_age), age), F.lit(log_age + 1)
     regularity = F.col("visits") / (F.col("first_age") - F.col("last_age") + 3)
     return (
         user_days.groupBy("user_id")
         .agg(
             sum_where(age > 0, "play_count").alias("history_plays"),
-            F.count(past_age).alias("visits"),
-            F.min(past_age).alias("last_age"),
-            F.max(past_age).alias("first_age"),
+            F.greatest(F.count(past_age), F.lit(1)).alias("visits"),
+            F.coalesce(F.min(past_age), unknown_age).alias("last_age"),
+            F.coalesce(F.max(past_age), unknown_age).alias("first_age"),
             F.log1p(F.count_if(age.between(1, WEEK_DAYS))).alias("recent_days"),
             (F.count_if(age.between(1 - WEEK_DAYS, 0)) == 0).alias("lapsed"),
         )
-        .where("visits > 0")
+        .where("history_plays > 0")
         .withColumns(
             {
                 "silence": F.log("last_age"),

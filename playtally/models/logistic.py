@@ -9,29 +9,23 @@ from pyspark.sql import functions as F
 
 from playtally.sources.scratch import stage_with_totals
 
-# Features are logarithms or log odds, so this step is a change of about 10%.
-_GRID_STEP = 0.1
-
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn to predict the boolean ``label``; return the probability as a column of ``features``.
 
-    The examples are read once and counted on a fine grid of their few features, so the optimiser's
-    many passes go over the grid and not over the data. If they don't show both outcomes, the
+    All examples are used, with their features as they are. If they don't show both outcomes, the
     probability is their smoothed rate.
     """
-    on_grid = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
-    grid, totals = stage_with_totals(
-        examples.groupBy(*on_grid, F.col(label).cast("int").alias("label")).count(),
-        rows=F.sum("count"),
-        positives=F.sum(F.col("count") * F.col("label")),
+    examples, totals = stage_with_totals(
+        examples.select(*features, F.col(label).cast("int").alias("label")),
+        rows=F.count("*"),
+        positives=F.count_if(F.col("label") == 1),
     )
-    rows, positives = totals["rows"] or 0, totals["positives"] or 0
+    rows, positives = totals["rows"], totals["positives"]
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(grid)
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
-    model = regression.fit(assembled)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(assembled)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -1,6 +1,6 @@
 """Models return the right rows, beat their baselines on held-out data and never see that data."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,15 +8,24 @@ import pytest
 
 from playtally.models.clusters import listener_clusters
 from playtally.models.embeddings import song_vectors
+from playtally.models.factorization import (
+    Settings,
+    TasteModel,
+    factorize,
+    interactions,
+    split_ratings,
+)
 from playtally.models.forecast import genre_play_forecast
 from playtally.models.labels import HELD_OUT_ENDINGS, missing_label_prediction
-from playtally.models.lapse import listener_lapse_prediction
+from playtally.models.lapse import habits_before, listener_lapse_prediction
+from playtally.models.logistic import fit_probability
 from playtally.models.recommender import TRIALS, collaborative_recommendations, recommender_tuning
+from playtally.models.retrieval import best_unheard
 from playtally.models.skips import short_play_prediction
 from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import stage
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, at, query, rows_of, write_tables
+from tests.support import assert_same_rows, at, frame, query, rows_of, write_tables
 
 HEARD = """
     heard AS (
@@ -83,7 +92,64 @@ def test_recommendations_beat_popularity(result_of, sample):
     assert hits > 1.3 * baseline_hits
 
 
-def test_a_listener_who_exhausts_the_shortlists_gets_what_is_left(spark, tmp_path):
+def test_picks_equal_scoring_every_song(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("playtally.models.retrieval._USERS_PER_TASK", 25)
+    random = np.random.default_rng(1)
+    traits = (random.normal(size=(6000, 8)) * random.lognormal(0, 0.2, (6000, 1))).astype("f4")
+    tastes = random.normal(size=(60, 8)).astype("f4")
+    tastes[0], traits[:30] = 0, 2 * traits[0]
+    scores = tastes.astype(float) @ traits.astype(float).T
+    is_heard = random.random(scores.shape) < np.array([0.01] * 58 + [0.99, 0.9995])[:, None]
+    users = [(f"{at:02d}", taste) for at, taste in enumerate(tastes)]
+    songs = [(f"{at:04d}", vector) for at, vector in enumerate(traits)]
+    model = TasteModel(
+        frame(spark, "user_id string, taste array<float>", users),
+        stage(frame(spark, "song_id string, traits array<float>", songs)),
+    )
+    heard = [(users[user][0], songs[song][0]) for user, song in np.argwhere(is_heard)]
+    pairs = stage(frame(spark, "user_id string, song_id string", heard))
+    expected = []
+    for (user_id, _), row, skipped in zip(users, scores, is_heard):
+        order = np.lexsort((-np.linalg.norm(traits.astype(float), axis=1), -row.round(9)))
+        best = enumerate(order[~skipped[order]][:10], start=1)
+        expected += [(user_id, rank, songs[song][0], row[song]) for rank, song in best]
+    assert_same_rows(rows_of(best_unheard(model, pairs, 10, cell_size=300)), expected)
+
+
+def test_a_hit_is_split_for_training_and_gets_the_vector_of_all_its_plays(spark):
+    plays = [(f"u{user:02d}", song, None, None) for user in range(40) for song in ("hit", "hit")]
+    plays += [(f"u{user:02d}", f"s{user % 7}", None, None) for user in range(50)]
+    heard, settings = interactions(frame(spark, "listening_logs", plays)), Settings(4, 5.0, 0.3, 2)
+    ratings, hits = split_ratings(heard, listeners_per_part=10)
+    sizes = [size for _, size in rows_of(ratings.groupBy("item").count())]
+    assert (hits, len(sizes), sum(sizes)) == (1, 4 + 7, 90) and max(sizes) < 20
+    model = factorize(heard, settings, listeners_per_part=10)
+    tastes = np.array([taste for _, taste in rows_of(model.users)])
+    extra, fans = 5.0 * np.log(3), tastes[:40]
+    left = tastes.T @ tastes + extra * fans.T @ fans + 0.3 * 40 * np.eye(4)
+    traits = dict(rows_of(model.songs, "song_id", "traits"))
+    assert len(traits) == model.songs.count() == 8
+    assert traits["hit"] == pytest.approx(np.linalg.solve(left, (1 + extra) * fans.sum(0)), 1e-4)
+
+
+def test_a_long_history_gives_true_ages(spark):
+    cutoff, epoch = date(2025, 3, 26), date(1970, 1, 1)
+    days = [("daily", cutoff - timedelta(age)) for age in range(1, 201)]
+    days += [("gone", cutoff - timedelta(150)), ("gone", epoch), ("wrong clock", epoch)]
+    schema = "user_id string, play_date date, play_count bigint"
+    habits = habits_before(frame(spark, schema, [(*day, 1) for day in days]), cutoff)
+    found = habits.selectExpr("user_id", "history_plays", "exp(silence)", "exp(regularity)")
+    expected = [("daily", 200, 1.0, 200 / 202), ("gone", 2, 150.0, 1 / 3)]
+    assert_same_rows(rows_of(found), [*expected, ("wrong clock", 1, 201.0, 1 / 3)])
+
+
+def test_a_classifier_sees_the_finest_differences(spark):
+    examples = spark.range(200).selectExpr("id / 10000 AS tiny", "id >= 100 AS outcome")
+    chance = fit_probability(examples, ["tiny"], "outcome")
+    assert examples.where((chance > 0.5) != examples.outcome).isEmpty()
+
+
+def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark, tmp_path):
     songs = [f"s{number:03d}" for number in range(400)]
     logs = [("all day", song, at("03-10"), 200) for song in songs[:393] * 3]
     logs += [(f"u{number % 20}", song, at("03-11"), 200) for number, song in enumerate(songs)]
