@@ -1,13 +1,14 @@
-"""Iterative graph algorithms on DataFrames. Each iteration's state is checkpointed reliably."""
+"""Iterative graph algorithms on DataFrames. Each iteration's state is staged in shared storage."""
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import adaptive_join
 from playtally.session import partitions_for
-from playtally.sources.scratch import checkpoint_with_totals, stage, stage_with_totals
+from playtally.sources.scratch import stage, stage_with_totals
 
 LINKS_PER_SHARD = 10_000
 
@@ -29,7 +30,7 @@ def page_rank(
     try:
         for _ in range(iterations if found["nodes"] else 0):
             score = damping * F.col("received") + even_share
-            state, passed = checkpoint_with_totals(
+            state, passed = stage_with_totals(
                 _pass_on(state.withColumn("score", score), links), total=F.sum("received")
             )
             # All score that didn't travel along an edge, by damping or from dead ends, is shared.
@@ -86,27 +87,25 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     The result has ``node, steps, target, next_node``, and the targets themselves have 0 steps. Of
     equally near targets the lowest wins, and of the routes to it the one with the lowest next node.
-    The search runs backwards from all targets at once, one level per pass, until nothing is left.
+    The search runs backwards from all targets at once, and each pass writes only the nodes it adds.
     """
-    edges = stage(edges.select("src", "dst"))
-    routes = targets.select(
-        "node",
-        F.lit(0).alias("steps"),
-        F.col("node").alias("target"),
-        F.col("node").alias("next_node"),
-    )
+    edges, node = stage(edges.select("src", "dst")), F.col("node")
+    start = [node, F.lit(0).alias("steps"), node.alias("target"), node.alias("next_node")]
+    levels = [stage(targets.select(*start).distinct())]
     for steps in itertools.count(1):
-        frontier = routes.where(F.col("steps") == steps - 1)
-        extended = adaptive_join(
-            edges, frontier.select(F.col("node").alias("dst"), "target"), "dst", "inner"
-        ).select("src", F.lit(steps), "target", "dst")
-        best = F.min(F.struct("steps", "target", "next_node")).alias("best")
-        routes, found = stage_with_totals(
-            routes.union(extended).groupBy("node").agg(best).select("node", "best.*"),
-            reached=F.count_if(F.col("steps") == steps),
+        routes = reduce(DataFrame.unionByName, levels)
+        frontier = levels[-1].select(node.alias("dst"), "target")
+        level, found = stage_with_totals(
+            adaptive_join(edges, frontier, "dst", "inner")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min(F.struct("target", F.col("dst").alias("next_node"))).alias("best"))
+            .join(routes.select("node"), "node", "left_anti")
+            .select("node", F.lit(steps).alias("steps"), "best.*"),
+            reached=F.count("*"),
         )
         if not found["reached"]:
             return routes
+        levels.append(level)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
-from playtally.operators.cooccurrence import shared_groups
 from playtally.operators.joins import adaptive_join, salted_join
-from playtally.sources.scratch import stage, stage_with_totals
+from playtally.sources.scratch import stage
 
-LARGEST_PAIRED_BUCKET = 100
+BLOCK_SIZE = 1000
 
 _PAIR = ("a", "b", "size_a", "size_b")
 
@@ -23,34 +22,27 @@ def similar_sets(
     min_shared: int,
     bands: int = 32,
     rows_per_band: int = 3,
-    largest_paired: int = LARGEST_PAIRED_BUCKET,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``a, b, shared, similarity`` for similar sets. Values are exact; a few pairs may be missed.
 
     The default bands find 98.6% of the pairs at a Jaccard similarity of 0.5, and all but one in a
-    billion at 0.8. Only small buckets are paired up. A crowded one comes from a few hits or from a
-    mass of copies, and its owners go through ``shared_groups`` instead, which is exact and emits
-    only pairs with enough in common. ``members`` should be staged.
+    billion at 0.8. Any two sets that share a bucket are candidates, however many it holds, and
+    each is checked exactly. ``block_size`` only divides the work. ``members`` should be staged.
     """
     signatures = stage(_signatures(members, bands, rows_per_band, min_shared))
     entries = signatures.select("owner", "size", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.count("*").alias("owners")).where("owners > 1")
-    is_crowded = F.col("owners") > largest_paired
-    entries, found = stage_with_totals(
-        adaptive_join(entries, buckets, "key", "inner"), crowded=F.count_if(is_crowded)
-    )
-    candidates = _candidates(entries.where(~is_crowded), signatures, min_similarity)
-    pairs = _count_shared(stage(candidates), members)
-    if found["crowded"]:
-        crowd = salted_join(members, entries.where(is_crowded), "owner", "left_semi")
-        pairs = pairs.unionByName(_crowd_pairs(crowd, min_shared)).distinct()
+    buckets = entries.groupBy("key").count().where("count > 1")
+    blocks = buckets.select("key", F.ceil(F.col("count") / block_size).alias("blocks"))
+    entries = stage(adaptive_join(entries, blocks, "key", "inner"))
+    pairs = _count_shared(stage(_candidates(entries, min_similarity)), members)
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     close = pairs.where((F.col("shared") >= min_shared) & (similarity >= min_similarity))
     return close.select("a", "b", "shared", similarity.alias("similarity"))
 
 
 def _signatures(members: DataFrame, bands: int, rows_per_band: int, min_size: int) -> DataFrame:
-    """``owner, size, minimums, keys``: each set's size, signature and bucket in every band."""
+    """``owner, size, keys``: each set's size and its bucket in every band."""
     names = [f"min_{row}" for row in range(bands * rows_per_band)]
     minimums = [F.expr(f"min(hash(element, {row})) AS {name}") for row, name in enumerate(names)]
     keys = [
@@ -62,25 +54,22 @@ def _signatures(members: DataFrame, bands: int, rows_per_band: int, min_size: in
         .groupBy("owner")
         .agg(F.count("*").alias("size"), *minimums)
         .where(F.col("size") >= min_size)
-        .select("owner", "size", F.array(*names).alias("minimums"), F.array(*keys).alias("keys"))
+        .select("owner", "size", F.array(*keys).alias("keys"))
     )
 
 
-def _candidates(entries: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that share a bucket, less those that plainly met there by chance.
+def _candidates(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share a bucket, less those whose sizes alone rule the similarity out.
 
-    Those differ too much in size, or their signatures agree less than half as well as required.
+    A bucket is cut into ``blocks``, and each pair of blocks joins under a key of its own.
     """
-    lower, upper = (
-        entries.select("key", "owner", "size").toDF("key", side, f"size_{side}") for side in "ab"
-    )
+    own = F.pmod(F.hash("owner"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = ["key", "block_a", "block_b"]
+    lower = entries.select("key", own, every, "owner", "size").toDF(*tile, "a", "size_a")
+    upper = entries.select("key", every, own, "owner", "size").toDF(*tile, "b", "size_b")
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    pairs = lower.join(upper, "key").where("a < b").where(sizes_allow).select(*_PAIR).distinct()
-    for side in "ab":
-        of_side = signatures.select("owner", "minimums").toDF(side, f"of_{side}")
-        pairs = adaptive_join(pairs, of_side, side, "inner")
-    agreeing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one == other), False)
-    return pairs.where(F.size(agreeing) >= F.size("of_a") * min_similarity / 2).select(*_PAIR)
+    return lower.join(upper, tile).where("a < b").where(sizes_allow).select(*_PAIR).distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
@@ -92,15 +81,3 @@ def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
-
-
-def _crowd_pairs(crowd: DataFrame, min_shared: int) -> DataFrame:
-    """All pairs among the crowd's owners with at least ``min_shared`` elements in common."""
-    memberships = stage(crowd.select("element", "owner").toDF("group", "item"))
-    one, other = (
-        F.struct(F.col(side).alias("owner"), F.col(f"{side}_size").alias("size"))
-        for side in ("item", "other")
-    )
-    a, b = F.least(one, other), F.greatest(one, other)
-    pairs = shared_groups(memberships, min_shared)
-    return pairs.select(a.owner, b.owner, a["size"], b["size"], "shared").toDF(*_PAIR, "shared")

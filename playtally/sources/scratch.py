@@ -62,23 +62,9 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def stage_with_totals(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``stage`` a frame and compute aggregates over all its rows during the same pass."""
-    observed, totals = _observe(frame, aggregates)
-    return stage(observed), totals.get
-
-
-def checkpoint_with_totals(
-    frame: DataFrame, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``stage_with_totals`` with a reliable checkpoint, which is quicker for narrow state."""
-    shared_folder(frame.sparkSession)
-    observed, totals = _observe(frame, aggregates)
-    return observed.checkpoint(), totals.get
-
-
-def _observe(frame: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     totals = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return frame.observe(totals, *named), totals
+    return stage(frame.observe(totals, *named)), totals.get
 
 
 @contextmanager

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import tile_counts
-from playtally.operators.cooccurrence import shared_groups
+from playtally.operators import stripe_counts
+from playtally.operators.cooccurrence import shared_groups, stripe_rows
 from playtally.operators.graph import connected_components, nearest_targets, page_rank
 from playtally.operators.joins import salted_join
 from playtally.operators.minhash import similar_sets
@@ -119,13 +119,19 @@ def test_first_unheard_skips_any_history(spark, as_on_a_cluster):
     assert_same_rows(rows_of(picks, "user_id", "song_id"), expected)
 
 
-@pytest.mark.parametrize(("min_shared", "giant_size"), [(1, 20), (5, 1000), (5, 20), (12, 2)])
-def test_shared_groups_are_exact_whichever_groups_count_as_giants(spark, min_shared, giant_size):
+@pytest.mark.parametrize(
+    ("min_shared", "giant_size", "hot_size"),
+    [(1, 20, 1000), (5, 1000, 1000), (5, 20, 1000), (12, 2, 1000), (5, 8, 17)],
+)
+def test_shared_groups_are_exact_whatever_counts_as_giant_or_hot(
+    spark, as_on_a_cluster, min_shared, giant_size, hot_size
+):
     pick = random.Random(3)
     groups = [range(60)] + [pick.sample(range(60), pick.choice([1, 4, 9, 30])) for _ in range(90)]
     rows = [(number, item) for number, group in enumerate(groups) for item in group]
     members = stage(frame(spark, "group int, item int", rows))
-    pairs = rows_of(shared_groups(members, min_shared, giant_size, 300), "item", "other", "shared")
+    found = shared_groups(members, min_shared, giant_size, 300, hot_size)
+    pairs = rows_of(found, "item", "other", "shared")
     counts = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     assert_same_rows(
         [(*sorted(pair), shared) for *pair, shared in pairs],
@@ -140,16 +146,28 @@ def test_groups_that_hold_every_item_are_never_paired_up(spark):
     assert rows_of(pairs.groupBy("shared").count()) == [(5, 100_000)]
 
 
-def test_a_tile_counted_in_many_folds(monkeypatch):
-    monkeypatch.setattr(tile_counts, "_CELLS_PER_STEP", 5)
-    monkeypatch.setattr(tile_counts, "_CELLS_PER_FOLD", 12)
-    lefts, rights = [[0, 1, 65535], [1], [65535, 0]], [[2, 3], [3, 65535, 2], [3]]
-    batch = pa.record_batch({"left": lefts, "right": rights})
-    tile = tile_counts.count_tile(0, 1, iter([batch, batch.slice(1)]), min_shared=2).to_pydict()
-    rows = [*zip(lefts, rights), *zip(lefts[1:], rights[1:])]
-    counts = Counter((one, other) for left, right in rows for one in left for other in right)
-    found = dict(zip(zip(tile["left_index"], tile["right_index"]), tile["counted"]))
-    assert found == {cell: count for cell, count in counts.items() if count >= 2}
+def test_a_stripe_counted_in_many_folds(monkeypatch):
+    monkeypatch.setattr(stripe_counts, "_CELLS_PER_STEP", 5)
+    monkeypatch.setattr(stripe_counts, "_CELLS_PER_FOLD", 12)
+    last, far = 2 * 65535 + 1, 2**37
+    rows = [[0, 1, 2, 3, last, far], [1, 2, 3, last], [3, last, far]]
+    batch = pa.record_batch({"entries": [[position << 8 for position in row] for row in rows]})
+    cells = stripe_counts.count_stripe(2, 2, iter([batch, batch.slice(1)]), 2).to_pydict()
+    counts = Counter(pair for row in rows + rows[1:] for pair in combinations(row, 2))
+    found = dict(zip(zip(cells["item_position"], cells["other_position"]), cells["counted"]))
+    assert found == {cell: count for cell, count in counts.items() if count >= 2 and cell[0] % 2}
+
+
+def test_a_history_is_sent_at_most_once_for_each_block(spark):
+    history = spark.range(200).selectExpr("0 AS group", "id << 8 AS entry")
+    assert [stripe_rows(history, None, blocks).count() for blocks in (5, 50, 500)] == [5, 50, 200]
+
+
+def test_every_one_of_a_hundred_giants_is_split(spark):
+    entries = spark.range(100 * 40).selectExpr("id div 40 AS group", "id % 40 << 8 AS entry")
+    giants = spark.range(100).selectExpr("id AS group", "4L AS chunks")
+    longest = stripe_rows(entries, giants, blocks=40).agg(F.max(F.size("entries")))
+    assert rows_of(longest) == [(11,)]
 
 
 def test_rules_are_the_same_when_baskets_are_too_large_to_carry(spark, sample):
@@ -165,11 +183,19 @@ def test_crowded_buckets_lose_no_pair(spark):
     twins = {owner: range(900, 910) for owner in (500, 501)}
     sets = copies | hit_listeners | twins
     members = frame(spark, "owner int, element int", [(o, e) for o in sets for e in sets[o]])
-    pairs = similar_sets(stage(members), 0.5, 5, largest_paired=3)
+    pairs = similar_sets(stage(members), 0.5, 5, block_size=30)
     expected = [(*pair, 5, 1.0) for pair in combinations(copies, 2)] + [(500, 501, 10, 1.0)]
     assert rows_of(pairs) == expected
 
 
+def test_the_pairs_found_do_not_depend_on_how_buckets_are_cut(spark):
+    pick = random.Random(5)
+    rows = [(owner, element) for owner in range(150) for element in pick.sample(range(12), 8)]
+    members = stage(frame(spark, "owner int, element int", rows))
+    cut, whole = (rows_of(similar_sets(members, 0.5, 5, 2, 1, size)) for size in (7, 1000))
+    assert cut == whole != []
+
+
 def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):
     edges = [(0, node, node) for node in range(1, 12)] + [(1, 0, 2), (2, 0, 1), (2, 3, 5)]
     moves = np.zeros((12, 12))
@@ -196,6 +222,8 @@ def test_a_long_route_is_followed_to_its_end(spark):
     chain = spark.range(25).selectExpr("id AS src", "id + 1 AS dst")
     routes = nearest_targets(chain, frame(spark, "node bigint", [(25,)]))
     assert rows_of(routes.where("node = 0")) == [(0, 25, 25, 1)]
+    written = {file.rpartition("/")[0] for file in routes.inputFiles()}
+    assert len(written) == routes.count() == 26
 
 
 def test_components_of_long_chains_and_a_star(spark):
