@@ -1,6 +1,6 @@
 """Mean listening time per song."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.plays import play_count
@@ -11,19 +11,24 @@ from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
 
 
-def song_stats(logs: DataFrame) -> DataFrame:
+def song_stats(logs: DataFrame, *more: Column) -> DataFrame:
     """``avg_duration_sec`` and ``play_count`` per song id. Untimed plays count as plays only."""
     return logs.groupBy("song_id").agg(
-        F.avg("duration_sec").alias("avg_duration_sec"), play_count()
+        F.avg("duration_sec").alias("avg_duration_sec"), play_count(), *more
     )
 
 
-def listen_times(logs: DataFrame, songs: DataFrame) -> DataFrame:
+def named_song_stats(stats: DataFrame, songs: DataFrame) -> DataFrame:
     """``song_stats`` with title and artist, most played first. Unknown songs stay, unnamed."""
-    named = with_details(song_stats(logs), songs, "title", "artist")
+    named = with_details(stats, songs, "title", "artist")
     return named.orderBy(*best_first("play_count", "song_id"))
 
 
+def listen_times(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """The ``named_song_stats`` of a log."""
+    return named_song_stats(song_stats(logs), songs)
+
+
 def avg_listen_time_per_song(
     spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:

@@ -6,10 +6,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.defaults import AS_OF, LOYALTY_FACTOR, LOYALTY_FLOOR, MOOD_SHARE, NIGHT_RATIO
+from playtally.defaults import (
+    AS_OF,
+    LOYALTY_FACTOR,
+    LOYALTY_FLOOR,
+    MOOD_SHARE,
+    NIGHT_RATIO,
+    WEEK_DAYS,
+)
+from playtally.functions import clock
 from playtally.plans.reports.favorite_genres import favorite_genres
 from playtally.plans.reports.happy_songs import cohort_picks, publish_picks
-from playtally.plans.reports.listen_time import listen_times
+from playtally.plans.reports.listen_time import named_song_stats, song_stats
 from playtally.plans.reports.loyalty import loyal_listeners
 from playtally.plans.reports.night_owls import night_owls, publish_night_owls
 from playtally.plans.reports.tally import genre_tally, listener_totals
@@ -34,18 +42,26 @@ def run_all_reports(
 ) -> DataFrame:
     """Write all six reports into folders of their names and list what each folder holds.
 
-    The log is joined to the catalog and tallied once for the four listener reports. Every folder
-    is replaced whole, so after a stop the run can simply be repeated.
+    The log is tallied once by listener for the four listener reports, and once by song for the two
+    song reports. Every folder is replaced whole, so after a stop the run can simply be repeated.
     """
     tables = Tables(spark, data)
     logs, songs = tables.logs, tables.songs
     output = output or scratch_path(spark)
-    tally = stage(genre_tally(logs, songs))
+    is_recent = clock.since(F.col("played_at"), clock.period_start(as_of, WEEK_DAYS))
+    tally, by_song = in_parallel(
+        spark,
+        lambda: stage(genre_tally(logs, songs)),
+        lambda: stage(song_stats(logs, F.count_if(is_recent).alias("recent"))),
+    )
     totals = listener_totals(tally)
+    this_week = by_song.where("recent > 0").selectExpr("song_id", "recent AS play_count")
     writers = {
         "user_favorite_genres": lambda path: write_csv(favorite_genres(tally), path),
-        "avg_listen_time_per_song": lambda path: write_csv(listen_times(logs, songs), path),
-        "top_songs_this_week": lambda path: publish_top_songs(logs, songs, path, as_of),
+        "avg_listen_time_per_song": lambda path: write_csv(
+            named_song_stats(by_song.drop("recent"), songs), path
+        ),
+        "top_songs_this_week": lambda path: publish_top_songs(this_week, songs, path, as_of),
         "happy_recommendations": lambda path: publish_picks(
             cohort_picks(totals, logs, songs, min_share=min_sad_share), songs, path, single_file
         ),

@@ -41,20 +41,12 @@ def top_songs(song_plays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame
 
 
 def publish_top_songs(
-    logs: DataFrame,
-    songs: DataFrame,
-    output: str,
-    as_of: date,
-    days: int = WEEK_DAYS,
-    k: int = 10,
-    include_later: bool = True,
+    song_plays: DataFrame, songs: DataFrame, output: str, as_of: date, k: int = 10
 ) -> DataFrame:
     """Write the chart and log how many plays it rests on, counted during the same pass."""
     in_range = Observation()
-    song_plays = recent_song_plays(logs, as_of, days, include_later).observe(
-        in_range, F.sum("play_count").alias("plays")
-    )
-    chart = write_csv(top_songs(song_plays, songs, k), output)
+    observed = song_plays.observe(in_range, F.sum("play_count").alias("plays"))
+    chart = write_csv(top_songs(observed, songs, k), output)
     log.info("Top songs as of %s: %d plays in range", as_of, in_range.get["plays"] or 0)
     return chart
 
@@ -71,5 +63,5 @@ def top_songs_this_week(
 ) -> DataFrame:
     """Write the most-played songs of the week that leads up to a date to a CSV folder."""
     tables = Tables(spark, data)
-    output = output or scratch_path(spark)
-    return publish_top_songs(tables.logs, tables.songs, output, as_of, days, k, include_later)
+    song_plays = recent_song_plays(tables.logs, as_of, days, include_later)
+    return publish_top_songs(song_plays, tables.songs, output or scratch_path(spark), as_of, k)
