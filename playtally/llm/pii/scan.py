@@ -14,6 +14,7 @@ from playtally.llm.pii.examples import labelled_examples
 from playtally.llm.pii.network import Network
 from playtally.llm.pii.patterns import KINDS, Span, pattern_spans
 from playtally.llm.pii.tagger import TRAINING_STEPS, beyond, tag_texts, train_tagger
+from playtally.operators.ranking import top_rows
 
 _PASSAGE_LENGTH = 300
 _EXAMPLES = 8000
@@ -29,16 +30,15 @@ def fit_tagger(
     Where hand-labelled spans exist, give them to ``tagger.train_tagger`` instead.
     """
     draw, room = F.xxhash64("text", F.lit(seed)), F.length("text") - _PASSAGE_LENGTH
-    start = F.pmod(draw, F.greatest(room, F.lit(1))).cast("int") + 1
-    passages = (
-        docs.where("text != ''")
+    start = F.pmod(F.hash(draw), F.greatest(room, F.lit(1))) + 1
+    one_in = max(docs.count() // sample_size, 1)
+    sampled = (
+        docs.where((F.col("text") != "") & (draw % one_in == 0))
         .select(draw.alias("draw"), F.substring("text", start, _PASSAGE_LENGTH).alias("passage"))
-        .orderBy("draw")
-        .limit(sample_size)
-        .collect()
+        .distinct()
     )
-    distinct = sorted({row.passage for row in passages})
-    return train_tagger(labelled_examples(distinct, _EXAMPLES, seed), seed, steps)
+    passages = [row.passage for row in top_rows(sampled, ["draw"], sample_size).collect()]
+    return train_tagger(labelled_examples(passages, _EXAMPLES, seed), seed, steps)
 
 
 def find_personal_data(docs: DataFrame, network: Network) -> DataFrame:
