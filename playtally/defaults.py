@@ -6,6 +6,9 @@ from datetime import date
 AS_OF = date(2025, 4, 1)
 WEEK_DAYS = 7
 
+# The day that reports lead up to once all deliveries are taken in.
+REFRESHED_AS_OF = date(2025, 4, 7)
+
 # A log reaches this many days back from the day it leads up to.
 LOG_DAYS = 30
 

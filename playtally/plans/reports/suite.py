@@ -42,12 +42,31 @@ def run_all_reports(
 ) -> DataFrame:
     """Write all six reports into folders of their names and list what each folder holds.
 
+    Every folder is replaced whole, so after a stop the run can simply be repeated.
+    """
+    tables, output = Tables(spark, data), output or scratch_path(spark)
+    limits = min_sad_share, min_night_ratio, loyalty_floor, loyalty_factor
+    reports = publish_reports(tables.logs, tables.songs, output, as_of, *limits, single_file)
+    return reduce(DataFrame.unionByName, map(_describe, reports, reports.values()))
+
+
+def publish_reports(
+    logs: DataFrame,
+    songs: DataFrame,
+    output: str,
+    as_of: date = AS_OF,
+    min_sad_share: float = MOOD_SHARE,
+    min_night_ratio: float = NIGHT_RATIO,
+    loyalty_floor: float = LOYALTY_FLOOR,
+    loyalty_factor: float = LOYALTY_FACTOR,
+    single_file: bool = True,
+) -> dict[str, DataFrame]:
+    """Write the six reports under ``output`` and return them by name.
+
     The log is tallied once by listener for the four listener reports, and once by song for the two
-    song reports. Every folder is replaced whole, so after a stop the run can simply be repeated.
+    song reports.
     """
-    tables = Tables(spark, data)
-    logs, songs = tables.logs, tables.songs
-    output = output or scratch_path(spark)
+    spark = logs.sparkSession
     is_recent = clock.since(F.col("played_at"), clock.period_start(as_of, WEEK_DAYS))
     tally, by_song = in_parallel(
         spark,
@@ -75,7 +94,7 @@ def run_all_reports(
     written = in_parallel(
         spark, *[partial(write, f"{output}/{report}") for report, write in writers.items()]
     )
-    return reduce(DataFrame.unionByName, map(_describe, writers, written))
+    return dict(zip(writers, written))
 
 
 def _describe(report: str, rows: DataFrame) -> DataFrame:

@@ -46,4 +46,5 @@ SCHEMAS = {
     "log_csv_lines": _LINES,
     "song_csv_lines": _LINES,
     "catalog_terms": _table(term=_TEXT, dimension=_TEXT),
+    "erasure_requests": _table(request_id=LongType(), user_id=_TEXT, requested_at=_TIME),
 }

@@ -78,6 +78,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "song_csv_lines": _files(pick, "song_id,title,artist,genre,mood", _SONG_LINES),
         "catalog_terms": [(term, "genre") for term in [*GENRES, "JAZZ"]]
         + [(term, "mood") for term in MOODS],
+        "erasure_requests": [
+            (number, user, None)
+            for number, user in [*enumerate(["0000000a", " 0000000B ", "nobody", "", None])] * 2
+        ],
     }
 
 
