@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -27,15 +27,19 @@ _TABLE_OPTIONS = {
     "catalog_terms": "--terms",
     "log_csv_lines": "--raw-logs",
     "song_csv_lines": "--raw-songs",
+    "erasure_requests": "--erasures",
 }
 _SHOW_DEFAULT = "default: %(default)s"
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for every job."""
-    parser = argparse.ArgumentParser(prog="playtally", description="Listening analytics on Spark.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, tables: Mapping[str, str] = _TABLE_OPTIONS
+) -> argparse.ArgumentParser:
+    """A parser with a command for each job, by default all, and an option for each input table."""
+    parser = argparse.ArgumentParser(prog="playtally", description="Run a job on Spark.")
+    parser.set_defaults(tables=list(tables))
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("--output", required=True, metavar="PATH", help="where to write")
@@ -43,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         for parameter in _settings(job):
             _add_setting(command, parameter)
-        inputs = command.add_argument_group("inputs, as Parquet or header CSV")
+        inputs = command.add_argument_group("input tables")
         inputs.add_argument("--data", metavar="PATH", help="a folder with the tables by name")
-        for table, option in _TABLE_OPTIONS.items():
+        for table, option in tables.items():
             inputs.add_argument(option, dest=table, metavar="PATH", help=f"the table {table}")
     return parser
 
@@ -68,8 +72,8 @@ def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command. A job that only returns a result has it written to the output."""
     job, given, output = arguments.job, vars(arguments), arguments.output
-    paths = find_tables(spark, arguments.data) if arguments.data else {}
-    paths |= {table: given[table] for table in _TABLE_OPTIONS if given[table]}
+    paths = find_tables(spark, arguments.data, arguments.tables) if arguments.data else {}
+    paths |= {table: given[table] for table in arguments.tables if given[table]}
     for table, path in paths.items():
         if filesystem.contains(spark, output, path):
             raise ValueError(f"writing to {output} could replace the input table {table}")
@@ -81,9 +85,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         write(job(spark, paths, **settings), output)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line, start a session and run the job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     with build_session(f"playtally {arguments.job.__name__}") as spark:

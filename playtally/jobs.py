@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(found.name)).items():
-                if _is_job(member) and member.__module__ == found.name:
-                    jobs[name] = member
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    jobs = {name: member for name, member in vars(module).items() if _is_job(member)}
+    return {name: job for name, job in jobs.items() if job.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
