@@ -4,6 +4,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from playtally import cli
+from playtally.llm.__main__ import build_parser
 from playtally.llm.bloom_cascade import build_cascade, is_listed
 from playtally.llm.queries import url_verdicts
 from playtally.llm.urls import filter_urls, rule_table
@@ -54,6 +56,13 @@ def test_verdicts_match_their_sql(spark, sample, tmp_path, urls):
     assert_same_rows(rows_of(found), expected.fetchall())
 
 
+def test_the_command_line_writes_the_verdicts(spark, tmp_path):
+    folder, output = stored(pages_of(spark, ["x://a.net/"]), tmp_path, "pages"), f"{tmp_path}/out"
+    command = ["url_verdicts", "--data", folder, "--output", output]
+    cli.run(spark, build_parser().parse_args(command))
+    assert rows_of(spark.read.parquet(output), "verdict") == [("block",)]
+
+
 def test_ties_and_incomplete_rules(spark):
     listed = [("allow", "A.org", "/"), ("block", "org", "/xy"), ("block", None, "/")]
     listed += [("allow", "b.com", None), ("block", "b.com", ""), (None, "c.com", "/")]
