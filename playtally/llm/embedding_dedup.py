@@ -3,8 +3,12 @@
 Equal vectors are folded into one point first. Points are joined on their filters, and a vector is
 shuffled only to the filters that it shares. Cosines are verified in bounded tiles, each pair in the
 lowest filter that it shares, so that tasks can emit link counts instead of pairs.
+
+A mass of near copies isn't compared with itself at all. Points within half the linking angle of a
+common centre form a *ball*, and by the triangle inequality they all link with each other.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,7 +20,9 @@ from pyspark.sql import functions as F
 from playtally.defaults import SEED
 from playtally.llm.arrays import list_runs
 from playtally.llm.cap_filters import ProductCodes, design_codes, unit_rows
-from playtally.llm.tiles import Forest, deal_tiles, whole_tiles, with_group_minimum
+from playtally.llm.tiles import Forest, cut_buckets, deal_tiles, whole_tiles, with_group_minimum
+from playtally.models.vectors import dot
+from playtally.operators.graph import connected_components
 from playtally.operators.joins import adaptive_join
 from playtally.sources.scratch import stage, stage_with_totals
 
@@ -24,6 +30,9 @@ MIN_COSINE = 0.9
 RECALL = 0.999
 BLOCK_SIZE = 1024
 
+# These keep rounding and underflow from putting a point into a ball that it lies outside of.
+_ROUNDING, _SHORTEST_NORM = 1e-9, 1e-100
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -56,13 +65,10 @@ def embedding_groups(
         points=F.count("*"),
     )
     codes = design_codes(found["points"], min_cosine, recall, seed)
-    verified = stage(
-        deal_tiles(_shared_filters(points, codes, block_size), "point").mapInArrow(
-            partial(_verify_tiles, min_cosine=min_cosine), "src bigint, dst bigint, links bigint"
-        )
-    )
+    verified = stage(_links(points, codes, min_cosine, block_size))
     links = verified.groupBy(F.col("src").alias("point")).agg(F.sum("links").alias("links"))
-    groups = with_group_minimum(points, verified, "point", "first").join(links, "point", "left")
+    components = stage(connected_components(verified))
+    groups = with_group_minimum(points, components, "point", "first").join(links, "point", "left")
     linked = adaptive_join(rows.where(usable), groups, "vector", "inner").selectExpr(
         "vec_id", "copies - 1 + zeroifnull(links) AS n_links", "lowest AS component_id"
     )
@@ -75,8 +81,44 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _shared_filters(points: DataFrame, codes: ProductCodes, block_size: int) -> DataFrame:
-    """A row for each point in each ``bucket`` that it shares, with its shared buckets ``below``."""
+def _links(points: DataFrame, codes: ProductCodes, min_cosine: float, block_size: int) -> DataFrame:
+    """``src, dst, links``: edges that span the groups, and counts that add up for each ``src``."""
+    shared = stage(_shared_filters(points, codes))
+    balls = stage(_balls(points, shared.where(F.col("count") > block_size // 8), min_cosine))
+    entries = adaptive_join(shared.drop("count"), balls.drop("copies"), "point")
+    places = (
+        cut_buckets(stage(entries), "point", block_size)
+        .groupBy("point", F.coalesce("clique", -1 - F.col("point")).alias("ball"))
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "block", "meets"))).alias("places"))
+    )
+    placed = points.join(places, "point").select("*", F.posexplode("places").alias("at", "place"))
+    below = F.slice("places.bucket", 1, F.col("at")).alias("below")
+    tiles = deal_tiles(placed.select("point", "copies", "vector", "ball", "place.*", below))
+    verify = partial(_verify_tiles, min_cosine=min_cosine)
+    totals = balls.groupBy("clique").agg(F.min("point").alias("hub"), F.sum("copies").alias("rows"))
+    within = adaptive_join(balls, totals, "clique").selectExpr("point", "hub", "rows - copies")
+    return tiles.mapInArrow(verify, "src bigint, dst bigint, links bigint").union(within)
+
+
+def _balls(points: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """``point, copies, clique`` for points near the mean of all with the same fullest bucket."""
+    homes = crowded.groupBy("point").agg(F.max(F.struct("count", "bucket")).bucket.alias("clique"))
+    members = stage(points.join(homes, "point").withColumn("norm", F.sqrt(dot("vector", "vector"))))
+    centres = (
+        members.select("clique", "norm", F.posexplode("vector"))
+        .groupBy("clique", "pos")
+        .agg(F.sum(F.try_divide("col", "norm")).alias("total"))
+        .groupBy("clique")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("centre"))
+    )
+    least = (math.sqrt((1 + min_cosine) / 2) + _ROUNDING) * F.sqrt(dot("centre", "centre"))
+    is_inside = dot("vector", "centre") > least * F.greatest("norm", F.lit(_SHORTEST_NORM))
+    inside = adaptive_join(members, centres, "clique").where(is_inside)
+    return inside.select("point", "copies", "clique")
+
+
+def _shared_filters(points: DataFrame, codes: ProductCodes) -> DataFrame:
+    """``bucket, point, count`` for each point in each filter that ``count > 1`` points pass."""
 
     @F.arrow_udf("array<bigint>")
     def passed(vectors: pa.Array) -> pa.Array:
@@ -91,17 +133,7 @@ def _shared_filters(points: DataFrame, codes: ProductCodes, block_size: int) ->
 
     entries = stage(points.select("point", F.explode_outer(passed("vector")).alias("bucket")))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    place = F.struct("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
-    places = (
-        adaptive_join(entries, shared, "bucket", "inner")
-        .groupBy("point")
-        .agg(F.sort_array(F.collect_list(place)).alias("places"))
-    )
-    return (
-        points.join(places, "point")
-        .select("*", F.posexplode("places").alias("at", "place"))
-        .selectExpr("point", "copies", "vector", "place.*", "slice(places.bucket, 1, at) AS below")
-    )
+    return adaptive_join(entries, shared, "bucket", "inner")
 
 
 def _unit_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -112,10 +144,10 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Itera
     """For each point with a link here: how many rows it links, and the lowest point it reaches."""
     for rows, offsets in whole_tiles(batches):
         forest, links = Forest(rows["point"].to_numpy()), np.zeros(len(rows), np.int64)
-        vectors, below = rows["vector"], rows["below"]
-        copies, sides = rows["copies"].to_numpy(), rows["side"].to_numpy()
+        copies, sides, balls = (rows[name].to_numpy() for name in ("copies", "side", "ball"))
+        columns = rows["vector"], rows["below"], sides, balls
         for tile in map(slice, offsets.tolist(), offsets[1:].tolist()):
-            one, other = _new_links(vectors[tile], below[tile], sides[tile], min_cosine)
+            one, other = _new_links(*(column[tile] for column in columns), min_cosine)
             if len(one):
                 one, other = one + tile.start, other + tile.start
                 np.add.at(links, one, copies[other])
@@ -128,13 +160,14 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Itera
 
 
 def _new_links(
-    vectors: pa.ListArray, below: pa.ListArray, sides: np.ndarray, min_cosine: float
+    vectors: pa.Array, below: pa.Array, sides: np.ndarray, balls: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that are close enough and have met in no lower bucket."""
+    """The close pairs of a tile's rows that share no ball and have met in no bucket ``below``."""
     units = _unit_matrix(vectors)
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     close = (units[left] @ units[right].T >= min_cosine) & (left[:, None] < right)
     if close.any():
+        close &= balls[left, None] != balls[right]
         buckets, columns = np.unique(below.flatten().to_numpy(), return_inverse=True)
         member = np.zeros((len(sides), len(buckets)), np.float32)
         member[np.repeat(np.arange(len(sides)), below.value_lengths()), columns] = 1

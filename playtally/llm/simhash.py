@@ -18,17 +18,25 @@ from pyspark.sql import functions as F
 from playtally.llm.arrays import list_runs
 from playtally.llm.columns import text_or_empty
 from playtally.llm.golay import MAX_DISTANCE, fuzzy_keys
-from playtally.llm.tiles import Forest, deal_tiles, tile_pairs, whole_tiles, with_group_minimum
+from playtally.llm.tiles import (
+    Forest,
+    cut_buckets,
+    deal_tiles,
+    tile_pairs,
+    whole_tiles,
+    with_group_minimum,
+)
+from playtally.operators.graph import connected_components
 from playtally.operators.joins import adaptive_join
 from playtally.operators.ranking import top_per_group
-from playtally.sources.scratch import stage
+from playtally.sources.scratch import stage, stage_with_totals
 
 SHINGLE_WORDS = 4
-BLOCK_SIZE = 4096
+BLOCK_SIZE = 1024
 
 _HASH_SEED = 42
 _SHINGLES_PER_STEP = 50_000
-_SAMPLED_PER_BLOCK = 64
+_SAMPLED_PER_BLOCK = 16
 
 
 def simhash_groups(
@@ -53,8 +61,8 @@ def simhash_groups(
     fingerprint = fingerprint_of(text_or_empty(), shingle_words).alias("fingerprint")
     rows = stage(docs.select(_identity().alias("document"), fingerprint))
     nodes = stage(rows.groupBy("fingerprint").agg(F.min("document").alias("first")))
-    edges = _spanning_links(nodes.select("fingerprint"), max_distance, block_size)
-    groups = with_group_minimum(nodes, edges, "fingerprint", "first").drop("first")
+    components = _components(nodes.select("fingerprint"), max_distance, block_size)
+    groups = with_group_minimum(nodes, components, "fingerprint", "first").drop("first")
     return adaptive_join(rows, groups, "fingerprint").select(
         "document.doc_id",
         "document.text_hash",
@@ -112,27 +120,48 @@ def _with_buckets(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("bucket", F.explode_outer(keys("fingerprint")))
 
 
-def _spanning_links(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """``src, dst`` edges that connect exactly the fingerprints that links connect.
+def _components(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Staged ``node, component`` for the fingerprints that have a link.
 
-    Crowded buckets are sized from a sample, which decides only how they are cut into blocks.
+    Crowded buckets, sized from a sample, are at first compared only within their blocks. That
+    already joins most of a mass of near copies, and a second pass compares what it left apart.
     """
+
+    def links(entries: DataFrame, between: str) -> DataFrame:
+        verify = partial(_verify_tiles, between=between, max_distance=max_distance)
+        return deal_tiles(entries).mapInArrow(verify, "src bigint, dst bigint")
+
     one_in = max(block_size // _SAMPLED_PER_BLOCK, 1)
-    crowded = (
+    crowded, found = stage_with_totals(
         _with_buckets(nodes.where(F.xxhash64("fingerprint") % one_in == 0))
         .groupBy("bucket")
         .agg(F.ceil(F.count("*") * one_in / block_size).alias("blocks"))
-        .where("blocks > 1")
+        .where("blocks > 1"),
+        buckets=F.count("*"),
+    )
+    block = F.zeroifnull(F.pmod(F.hash("fingerprint"), F.col("blocks")))
+    entries = adaptive_join(_with_buckets(nodes), crowded, "bucket").select(
+        "bucket", "fingerprint", block.alias("block"), F.array(block).alias("meets")
+    )
+    components = stage(connected_components(links(entries, "fingerprint")))
+    if not found["buckets"]:
+        return components
+    known = nodes.join(components.toDF("fingerprint", "clique"), "fingerprint", "left")
+    known = known.withColumn("clique", F.coalesce("clique", "fingerprint"))
+    crowds = stage(adaptive_join(_with_buckets(known), crowded, "bucket", "left_semi"))
+    bridges, found = stage_with_totals(
+        links(cut_buckets(crowds, "fingerprint", block_size), "clique"), links=F.count("*")
     )
-    entries = adaptive_join(_with_buckets(nodes), stage(crowded), "bucket").fillna({"blocks": 1})
-    verify = partial(_verify_tiles, max_distance=max_distance)
-    return deal_tiles(entries, "fingerprint").mapInArrow(verify, "src bigint, dst bigint")
+    return stage(connected_components(bridges.union(components))) if found["links"] else components
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(
+    batches: Iterator[pa.RecordBatch], between: str, max_distance: int
+) -> Iterator[pa.RecordBatch]:
+    """A spanning forest over the column ``between``, of the rows with close fingerprints."""
     for rows, offsets in whole_tiles(batches):
-        fingerprints = rows["fingerprint"].to_numpy()
-        forest, bits = Forest(fingerprints), fingerprints.view(np.uint64)
+        forest = Forest(rows[between].to_numpy())
+        bits = rows["fingerprint"].to_numpy().view(np.uint64)
         for one, other in tile_pairs(offsets, rows["side"].to_numpy()):
             close = np.bitwise_count(bits[one] ^ bits[other]) <= max_distance
             forest.link(one[close], other[close])

@@ -1,8 +1,10 @@
 """Comparing the members of hash buckets of any size, without emitting their pairs.
 
 A crowded bucket is cut into blocks, and each pair of blocks is a *tile* that one task compares. An
-ordinary bucket is a single tile. Every two members of a bucket meet in exactly one of its tiles.
-Tasks report links as a spanning forest, so what they emit is linear in what they read.
+ordinary bucket is a single tile. Members that are already known to belong together form a *clique*.
+A bucket's largest clique gets blocks of its own that never meet each other, so a mass of near
+copies costs its size times the outsiders rather than its size squared. Tasks report links as a
+spanning forest, so what they emit is linear in what they read.
 """
 
 from collections.abc import Iterator
@@ -13,25 +15,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import ranges, slices_by_size
-from playtally.operators.graph import connected_components
 from playtally.operators.joins import adaptive_join
-from playtally.sources.scratch import stage
 
 _PAIRS_PER_STEP = 250_000
 
 
-def deal_tiles(entries: DataFrame, member: str) -> DataFrame:
-    """Send each entry of ``bucket, blocks`` to its tiles, and sort the rows of a tile together.
+def cut_buckets(entries: DataFrame, member: str, block_size: int) -> DataFrame:
+    """Give staged entries of ``bucket, clique`` their ``block`` and the blocks that it ``meets``.
 
-    ``blocks`` is the number of blocks in the entry's bucket. In the result it gives way to ``tile``
-    and ``side``, which is -1 or 1 in a tile of two blocks and 0 where a block meets itself.
+    Any two members of a bucket meet once, unless both are in its largest non-null clique. Buckets
+    with nothing to compare are left out.
     """
-    block, other = F.pmod(F.hash(member), F.col("blocks")), F.col("other")
+    cliques = entries.dropna(subset="clique").groupBy("bucket", "clique").count()
+    cores = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("core"))
+    buckets = (
+        entries.groupBy("bucket")
+        .count()
+        .where("count > 1")
+        .join(cores, "bucket", "left")
+        .select(
+            "bucket",
+            F.col("core.clique").alias("core"),
+            F.ceil(F.expr("count - zeroifnull(core.count)") / block_size).alias("outer"),
+            F.ceil(F.zeroifnull("core.count") / block_size).alias("inner"),
+        )
+    )
+    outer, inner, in_core = F.col("outer"), F.col("inner"), F.col("clique") == F.col("core")
+    block = F.when(in_core, outer + F.pmod(F.hash(member), inner))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    return adaptive_join(entries, buckets.where(outer > 0), "bucket", "inner").select(
+        *entries.columns,
+        block.otherwise(F.pmod(F.hash(member), outer)).alias("block"),
+        F.sequence(F.lit(0), partners - 1).alias("meets"),
+    )
+
+
+def deal_tiles(entries: DataFrame) -> DataFrame:
+    """Send each entry of ``bucket, block, meets`` to its tiles, and sort a tile's rows together.
+
+    In the result, ``side`` is -1 or 1 in a ``tile`` of two blocks and 0 where a block meets itself.
+    """
+    block, other = F.col("block"), F.col("other")
     return (
-        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.least(block, other) * F.col("blocks") + F.greatest(block, other))
+        entries.withColumn("other", F.explode_outer("meets"))
+        .withColumn("tile", F.shiftleft(F.least(block, other), 32) + F.greatest(block, other))
         .withColumn("side", F.sign(block - other).cast("tinyint"))
-        .drop("blocks", "other")
+        .drop("block", "meets", "other")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")
     )
@@ -86,12 +115,13 @@ class Forest:
         return self.members[self._parents]
 
 
-def with_group_minimum(nodes: DataFrame, edges: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``lowest``: the least ``value`` that each node reaches along ``src, dst`` edges.
+def with_group_minimum(nodes: DataFrame, components: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``lowest``: the least ``value`` in each node's component, or its own if it has none.
 
-    ``nodes`` has one row for each ``key`` and should be staged.
+    ``nodes`` has one row for each ``key``, and ``components`` has ``node, component``. Both should
+    be staged.
     """
-    components = stage(connected_components(edges).withColumnRenamed("node", key))
+    components = components.withColumnRenamed("node", key)
     linked = components.join(nodes.select(key, value), key)
     least = linked.groupBy("component").agg(F.min(value).alias("lowest"))
     reached = adaptive_join(components, least, "component").drop("component")

@@ -56,6 +56,21 @@ def test_a_crowd_cut_into_tiles_counts_each_link_once(spark, as_on_a_cluster):
     assert_same_rows(rows_of(found), plain_groups(crowd))
 
 
+def test_a_ball_and_its_surroundings_count_each_link_once(spark):
+    centre = unit_rows(np.ones((40, 16)))
+    shells = [at_cosine(centre, cosine, seed) for seed, cosine in enumerate((0.995, 0.975, 0.93))]
+    crowd = np.concatenate([*shells, shells[0][:5]])
+    table = frame(spark, "vec_id bigint, embedding array<double>", enumerate(crowd.tolist()))
+    found = embedding_groups(table, recall=1 - 1e-7, block_size=16)
+    assert_same_rows(rows_of(found), plain_groups(crowd))
+
+
+def test_a_mass_of_near_copies_is_never_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr("playtally.llm.embedding_dedup._new_links", None)
+    crowd = spark.range(3000).selectExpr("id vec_id", "array(1D, 1 + id / 1e5, 2D) embedding")
+    assert rows_of(embedding_groups(crowd).drop("vec_id", "kept").distinct()) == [(2999, 0)]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = list(enumerate(unusable * 2))
