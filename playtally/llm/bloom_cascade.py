@@ -30,9 +30,9 @@ class Level(NamedTuple):
 
     def positions(self, key: Column) -> Column:
         """The bits that stand for a key. Every level hashes differently."""
-        rounds = F.sequence(F.lit(1), F.lit(self.hashes))
+        turns = F.sequence(F.lit(1), F.lit(self.hashes))
         return F.transform(
-            rounds, lambda turn: F.pmod(F.xxhash64(F.lit(self.depth), turn, key), F.lit(self.bits))
+            turns, lambda turn: F.pmod(F.xxhash64(F.lit(self.depth), turn, key), F.lit(self.bits))
         )
 
     def admits(self, key: Column) -> Column:

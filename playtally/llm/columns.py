@@ -15,6 +15,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` as Python can decode it: never null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters between ASCII white space."""
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
-from playtally.llm.columns import text_or_empty, with_fields
+from playtally.llm.columns import valid_text, with_fields
 from playtally.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -29,7 +29,7 @@ _LONGEST_GRAM = 4
 _CHARACTERS_PER_STEP = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLANK = ord(" ")
-_ROUNDS = 10
+_ITERATIONS = 10
 
 # A centroid rejects cosines under this share of the cosine that 95% of its cluster reach.
 _REJECTION_SHARE = 0.5
@@ -53,7 +53,7 @@ def fit_languages(
     most ``sample_per_language`` distinct texts, those of lowest hash, however large it is.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", "text", F.xxhash64("text").alias("draw"))
+    rows = rows.select("lang", valid_text().alias("text"), F.xxhash64("text").alias("draw"))
     idf = _inverse_frequencies(rows.select("text"))
 
     @F.arrow_udf("binary")
@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             counts = (counter.count(text.as_py()) for text in texts)
             yield pa.array([_classify(one, fitted) for one in counts], kind)
 
-    return with_fields(docs, classify(text_or_empty()))
+    return with_fields(docs, classify(valid_text()))
 
 
 class _GramCounter:
@@ -190,7 +190,7 @@ def _spherical_kmeans(points: np.ndarray, clusters: int) -> tuple[np.ndarray, np
     """Up to ``clusters`` unit centroids of unit vectors, and the least cosine each accepts."""
     seeds = np.random.default_rng(SEED).permutation(len(points))[:clusters]
     centroids = points[seeds]
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         owners = (points @ centroids.T).argmax(axis=1)
         members = np.unique(owners)[:, None] == owners
         centroids = members.astype(np.float32) @ points

@@ -53,7 +53,7 @@ class Example(NamedTuple):
 def labelled_examples(passages: Sequence[str], count: int, seed: int) -> list[Example]:
     """``count`` short examples made from the passages, or from random words if there are none."""
     draw = random.Random(seed)
-    split = [words for passage in passages if (words := passage.split(" "))]
+    split = [passage.split(" ") for passage in passages]
     return [_example(draw, split) for _ in range(count)]
 
 

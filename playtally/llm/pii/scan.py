@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
 from playtally.llm.arrays import slices_by_size
-from playtally.llm.columns import text_or_empty, with_fields
+from playtally.llm.columns import valid_text, with_fields
 from playtally.llm.pii.examples import labelled_examples
 from playtally.llm.pii.network import Network
 from playtally.llm.pii.patterns import KINDS, Span, pattern_spans
@@ -58,7 +58,7 @@ def find_personal_data(docs: DataFrame, network: Network) -> DataFrame:
         found = [(known, every) for _, known, every in _scan(texts, network)]
         return pa.array(found, pa.struct({"pattern_spans": spans, "spans": spans}))
 
-    return with_fields(docs, find(text_or_empty()))
+    return with_fields(docs, find(valid_text()))
 
 
 def redact_personal_data(docs: DataFrame, network: Network) -> DataFrame:
@@ -72,7 +72,7 @@ def redact_personal_data(docs: DataFrame, network: Network) -> DataFrame:
         masked = [_mask(text, every) if every else None for text, _, every in _scan(texts, network)]
         return pa.array(masked, pa.string())
 
-    return docs.withColumn("text", F.coalesce(redact(text_or_empty()), "text"))
+    return docs.withColumn("text", F.coalesce(redact(valid_text()), "text"))
 
 
 def _scan(texts: pa.Array, network: Network) -> Iterator[tuple[str, list[Span], list[Span]]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from playtally.llm.arrays import binary_runs, offsets_of, slices_by_size
-from playtally.llm.columns import text_or_empty
+from playtally.llm.columns import valid_text
 
 # Ids are kept in binary columns as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -53,8 +53,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 def texts_to_encode(docs: DataFrame) -> DataFrame:
     """``doc_id, text`` as ``encode_documents`` takes them: never null, and valid UTF-8."""
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    return docs.select(F.col("doc_id").cast("bigint"), text)
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
 
 
 def encode_documents(

@@ -4,6 +4,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtally.llm.pii.scan import fit_tagger
@@ -39,6 +40,13 @@ def test_each_stage_works_on_what_the_last_one_kept(spark):
     assert sum(row[2] for row in pieces) == sum(map(len, token_ids(row[1] for row in mixed)))
 
 
+@pytest.mark.parametrize("name", ["personal_data", "packing"])
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, name):
+    # Made up for the test: a deliberately corrupted text.
+    docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"ab \xff\xc3 cd").cast("string"))
+    assert stage(dict(corpus_pipeline.STAGES)[name](spark, docs, "")).count() == 1
+
+
 def test_nothing_survives_the_first_stage(spark, tmp_path):
     folder = stored(documents(spark, enumerate(ODD_TEXTS)), tmp_path)
     assert corpus_pipeline.run(spark, folder).isEmpty()
