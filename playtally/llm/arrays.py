@@ -31,6 +31,15 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def run_values(runs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``binary_runs``, for text or binary values that aren't null."""
+    runs, width = runs.cast(pa.large_binary()), np.dtype(kind).itemsize
+    _, positions, data = runs.buffers()
+    offsets = np.frombuffer(positions, np.int64, len(runs) + 1, 8 * runs.offset)
+    values = np.frombuffer(data or b"", kind, (offsets[-1] - offsets[0]) // width, offsets[0])
+    return values, (offsets - offsets[0]) // width
+
+
 def list_runs(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from playtally.llm.arrays import binary_runs, offsets_of, slices_by_size
+from playtally.llm.arrays import binary_runs, offsets_of, run_values, slices_by_size
 from playtally.llm.columns import valid_text
 
 # Ids are kept in binary columns as little-endian unsigned 32-bit integers.
@@ -25,7 +25,7 @@ END_ID = 0
 _MAX_DEFINITION_BYTES = 100_000_000
 _BYTES_PER_STEP = 2_000_000
 _CHUNKS_PER_RUN = 128
-_MOST_REMEMBERED = 600_000
+_MOST_REMEMBERED = 450_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -68,6 +68,7 @@ def encode_documents(
             ids, offsets = shared["encoder"].encode(batch["text"][part])
             closed = np.insert(ids, offsets[1:], end_id)
             yield Encoded(batch["doc_id"][part], closed, offsets + np.arange(len(offsets)))
+        pa.default_memory_pool().release_unused()
 
 
 class Encoder:
@@ -84,22 +85,17 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._token_bytes = _token_bytes(settings) if _is_plain_byte_level(settings) else None
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which the texts lie in them."""
         if self._token_bytes is None:
             return self._encode_whole(texts.to_pylist())
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
+        data, text_offsets = run_values(texts, np.uint8)
         is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = binary_runs(data, cuts).dictionary_encode()
-        distinct = self._recall(_as_bytes(chunks.dictionary))
-        encoded = pa.array(distinct, pa.binary()).take(chunks.indices)
-        chunk_offsets = offsets_of(pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize)
-        ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, chunk_offsets[-1])
+        ids, chunk_offsets = run_values(self._recall(binary_runs(data, cuts)), ID_TYPE)
         return ids, chunk_offsets[cuts.searchsorted(text_offsets)]
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,32 +103,25 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), ID_TYPE)
         return ids, offsets_of([len(one) for one in encodings])
 
-    def _recall(self, chunks: list[bytes]) -> list[bytes]:
+    def _recall(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
         """The chunks' ids. A full memory forgets its newer half, as common words come early."""
-        found = list(map(self._remembered.get, chunks))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered = dict(islice(self._remembered.items(), _MOST_REMEMBERED // 2))
-        for at, ids in zip(missing, self._encode_chunks([chunks[at] for at in missing])):
-            found[at] = ids
-            if len(chunks[at]) <= _LONGEST_REMEMBERED:
-                self._remembered[chunks[at]] = ids
-        return found
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        known = len(self._known_chunks)
+        numbered = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(numbered.dictionary[known:])])
+        kept = slice(_MOST_REMEMBERED // 2 if len(ids) > _MOST_REMEMBERED else None)
+        is_short = pc.less_equal(pc.binary_length(numbered.dictionary), _LONGEST_REMEMBERED)
+        self._known_chunks = numbered.dictionary.filter(is_short)[kept]
+        self._known_ids = ids.filter(is_short)[kept]
+        return ids.take(numbered.indices[known:])
+
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
         """Encode chunks in runs, joined wherever a text could be cut, as each call costs time."""
-        data = np.frombuffer(b"".join(chunks), np.uint8)
-        offsets = offsets_of(list(map(len, chunks)))
+        data, offsets = run_values(chunks, np.uint8)
         joins = _word_ends(data)[offsets]
         joins[::_CHUNKS_PER_RUN] = False
-        runs = _as_bytes(binary_runs(data, offsets[~joins]))
-        ids, _ = self._encode_whole([run.decode() for run in runs])
-        bounds = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
-        return _as_bytes(binary_runs(ids, bounds))
-
-
-def _as_bytes(values: pa.BinaryArray) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+        runs = binary_runs(data, offsets[~joins]).cast(pa.string())
+        ids, _ = self._encode_whole(runs.to_pylist())
+        return binary_runs(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -23,7 +23,9 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_whole_texts(name):
+def test_the_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("playtally.llm.tokenizer._MOST_REMEMBERED", 40)
+    monkeypatch.setattr("playtally.llm.tokenizer._LONGEST_REMEMBERED", 9)
     definition = Path(default_tokenizer()).with_name(name).read_text(encoding="utf-8")
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
 
