@@ -77,10 +77,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds."""
     groups = simhash_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("leads").select(_identity(F.col("text_hash")).alias("document"))
+    leaders, found = stage_with_totals(
+        groups.where("leads").groupBy(_identity(F.col("text_hash")).alias("document")).count(),
+        repeated=F.count_if(F.col("count") > 1),
+    )
     rows = docs.select(_identity().alias("document"), F.struct("*").alias("row"))
-    once = top_per_group(rows, ["document"], ["document"], 1)
-    return once.join(leaders.distinct(), "document", "left_semi").select("row.*")
+    rows = rows.join(leaders, "document", "left_semi")
+    if found["repeated"]:
+        rows = top_per_group(rows, ["document"], ["document"], 1)
+    return rows.select("row.*")
 
 
 def fingerprint_of(text: Column, shingle_words: int) -> Column:

@@ -9,10 +9,12 @@ import xxhash
 from playtally.llm.golay import fuzzy_keys, nearby_codewords
 from playtally.llm.queries import near_duplicate_documents
 from playtally.llm.simhash import drop_near_duplicates, simhash_groups
+from playtally.llm.tables import read_corpus
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
     lowest_reachable,
+    plan_of,
     prose,
     stored,
     with_clashes,
@@ -88,6 +90,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), expected)
 
 
+def test_texts_are_shuffled_once(spark, as_on_a_cluster, tmp_path):
+    folder = stored(documents(spark, enumerate(map(prose, [1, 1, 2]))), tmp_path)
+    kept = drop_near_duplicates(read_corpus(spark, folder))
+    assert plan_of(kept).count("hashpartitioning") == 2 and rows_of(kept, "doc_id") == [(0,), (2,)]
+
+
 def test_no_documents_and_too_great_a_distance(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="distances"):
