@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import sums
 from playtally.functions.plays import play_date
-from playtally.operators.joins import with_details
+from playtally.operators.joins import fits_broadcast, with_details
 from playtally.plans.ingest.csv_load import parse_play_lines
 from playtally.plans.ingest.merge import plays_lacking
 from playtally.session import in_parallel
 from playtally.sources.csv_files import number_lines
 from playtally.sources.parquet_files import read_dates, read_table
 from playtally.sources.schemas import PLAY_COLUMNS, SONG_DETAILS
-from playtally.sources.scratch import scratch_path, stage
+from playtally.sources.scratch import scratch_path, stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
 from playtally.streaming.runner import Flow, append_batch, run_flows
 from playtally.streaming.timeliness import is_timely, untimely_flow
@@ -74,10 +74,19 @@ def stream_csv_ingest(
 
 
 def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """A batch's distinct plays that no earlier batch stored. Only its own dates are looked up."""
-    dates = batch.agg(F.collect_set(play_date())).first()[0]
+    """A batch's distinct plays that no earlier batch stored.
+
+    Only the batch's dates are read. If the batch is small enough to broadcast, only the stored
+    plays that it may repeat are shuffled.
+    """
+    digest = F.xxhash64(*PLAY_COLUMNS)
+    batch, found = stage_with_totals(
+        batch.select(*PLAY_COLUMNS, digest.alias("digest")), dates=F.collect_set(play_date())
+    )
     schema = f"{_ENRICHED_SCHEMA}, batch_id bigint"
-    stored = read_dates(batch.sparkSession, path, schema, "play_date", dates)
+    stored = read_dates(batch.sparkSession, path, schema, "play_date", found["dates"])
+    if fits_broadcast(digests := batch.select("digest")):
+        stored = stored.join(F.broadcast(digests), digest == F.col("digest"), "left_semi")
     return plays_lacking(batch, stored.where(F.col("batch_id") < batch_id))
 
 
