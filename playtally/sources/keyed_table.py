@@ -19,9 +19,9 @@ class KeyedTable:
     """A stored table whose rows are replaced key by key, in numbered versions.
 
     Rows are partitioned by the first key column: by its date if it is a time, and otherwise by its
-    hash, into as many buckets as the first writer had shuffle partitions. A partition is a snapshot
-    and the changes since. A version writes only the keys it changes, and folds only those of its
-    partitions that have gathered ``compact_after`` changes. So a batch costs what it touches.
+    hash, into a number of buckets that suits the cluster of the first writer. A partition is a
+    snapshot and the changes since. A version writes only the keys it changes, and folds only those
+    of its partitions that have gathered ``compact_after`` changes: a batch costs what it touches.
 
     A version counts once its index, which names every partition's folders, is in place. A stopped
     write leaves the table as it was, and writing a version again does nothing. Folders that the
@@ -42,7 +42,8 @@ class KeyedTable:
         self._spark, self._path, self._compact_after = spark, path, compact_after
         self._schema, self._key = schema, list(key)
         self._key_type = StructType.fromDDL(schema)[key[0]].dataType
-        blank = {"version": None, "buckets": shuffle_partitions(spark), "parts": {}}
+        buckets = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 16)
+        blank = {"version": None, "buckets": buckets, "parts": {}}
         self._index = _newest_index(spark, path) or {"schema": schema, "key": self._key, **blank}
 
     @classmethod
