@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
 from playtally.llm.columns import valid_text, with_fields
-from playtally.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -30,6 +29,7 @@ _CHARACTERS_PER_STEP = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLANK = ord(" ")
 _ITERATIONS = 10
+_SAMPLE_MARGIN = 1.2
 
 # A centroid rejects cosines under this share of the cosine that 95% of its cluster reach.
 _REJECTION_SHARE = 0.5
@@ -64,7 +64,7 @@ def fit_languages(
             yield pa.array([unit.astype(np.float16).tobytes() for unit in units], pa.binary())
 
     def cluster(sample: pa.Table) -> pa.Table:
-        packed = b"".join(sample.sort_by("draw")["vector"].to_pylist())
+        packed = b"".join(sample.sort_by("draw")["vector"][:sample_per_language].to_pylist())
         points = np.frombuffer(packed, np.float16).reshape(-1, _FEATURES).astype(np.float32)
         centroids, floors = _spherical_kmeans(points, clusters)
         columns = {"centroid": [one.tobytes() for one in centroids], "floor": floors}
@@ -173,9 +173,12 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int, most_languages: int) -> DataFrame:
-    """Each language's ``size`` distinct texts of lowest draw. Only those texts are shuffled."""
-    lowest = top_per_group(rows.select("lang", "draw").distinct(), ["lang"], ["draw"], size)
-    limits = lowest.groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    """A little over ``size`` distinct texts of each language, those of lowest draw.
+
+    Draws are uniform, so a count of each language tells how far they reach, and nothing is sorted.
+    """
+    share = F.least(_SAMPLE_MARGIN * size / F.approx_count_distinct("draw"), F.lit(1.0))
+    limits = rows.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("last_draw"))
     limits = limits.limit(most_languages + 1).toArrow()
     if len(limits) > most_languages:
         raise ValueError(f"a model holds at most {most_languages} languages with these settings")
