@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY, MOOD_SHARE, SAD
@@ -82,18 +82,16 @@ def cohort_picks(
 
 def publish_picks(picks: DataFrame, songs: DataFrame, output: str, single_file: bool) -> DataFrame:
     """Write ``cohort_picks`` with their catalog details, and log the fallback tiers used."""
-    named, tiers = with_details(picks, songs, "title", "artist", "genre"), Observation()
-    # Observed after the last shuffle: Spark discards an empty stage along with its observations.
-    counted = (named.repartition(1) if single_file else named).observe(
-        tiers,
-        F.count_if(F.col("tier") == UNHEARD).alias("songs outside the pool"),
-        F.count_if(F.col("tier") == REPEAT).alias("songs already heard"),
+    named, tiers = stage_with_totals(
+        with_details(picks, songs, "title", "artist", "genre"),
+        outside_the_pool=F.count_if(F.col("tier") == UNHEARD),
+        already_heard=F.count_if(F.col("tier") == REPEAT),
     )
-    written = write_csv(counted.select("user_id", "song_id", "title", "artist", "genre"), output)
-    for kind, count in tiers.get.items():
+    for kind, count in tiers.items():
         if count:
-            log.info("Fallback: %d recommendations are %s", count, kind)
-    return written
+            log.info("Fallback: %d recommendations are songs %s", count, kind.replace("_", " "))
+    shown = named.select("user_id", "song_id", "title", "artist", "genre")
+    return write_csv(shown, output, single_file)
 
 
 def happy_recommendations(

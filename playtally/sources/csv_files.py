@@ -114,14 +114,13 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFra
 
     A sorted frame stays sorted across the files in name order. ``single_file`` sends the finished
     rows, in no set order, through one writer while the work before it stays parallel; use it only
-    for results that a person will open.
+    for results that a person will open. Rather than read that file back in one task, ``frame``
+    itself is then returned, so it should be cheap to read again.
     """
-    if single_file:
-        frame = stage(frame)
     # As text, a time shows a fraction of a second only if it has one.
     times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
     rows = frame.withColumns({name: F.col(name).cast("string") for name in times})
-    rows = rows.coalesce(1) if single_file else rows
+    rows = rows.repartition(1) if single_file else rows
     rows.withColumnsRenamed(HEADER_NAMES).write.mode("overwrite").options(**DIALECT).csv(path)
     if single_file:
         return frame
