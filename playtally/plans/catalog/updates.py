@@ -33,15 +33,21 @@ class StoredCatalog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, SCHEMAS["song_updates"].toDDL(), ["song_id"])
 
-    def seed(self, songs: DataFrame) -> None:
-        """Fill the catalog with records older than any update, unless it has been filled."""
+    def seed(self, songs: DataFrame, updates: DataFrame | None = None) -> bool:
+        """Fill an empty catalog with songs and any later updates in one commit; say if it was."""
+        if self._table.has(0):
+            return False
         records = songs.select(
             *SONG_COLUMNS,
             F.lit(None).cast("timestamp_ntz").alias("changed_at"),
             F.lit(None).cast("bigint").alias("update_id"),
             F.lit(False).alias("removed"),
         )
+        if updates is not None:
+            latest = deciding_updates(updates, ["song_id"])
+            records = records.join(updates, "song_id", "left_anti").unionByName(latest)
         self._table.replace_all(0, records)
+        return True
 
     def apply(self, updates: DataFrame) -> None:
         """Store the updates that are newer than their song's record. Without any, write nothing."""
@@ -64,6 +70,6 @@ class StoredCatalog:
 def catalog_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Apply inserts, corrections and removals to the stored catalog."""
     tables, catalog = Tables(spark, data), StoredCatalog(spark, output or scratch_path(spark))
-    catalog.seed(tables.songs)
-    catalog.apply(tables.updates)
+    if not catalog.seed(tables.songs, tables.updates):
+        catalog.apply(tables.updates)
     return catalog.read()
