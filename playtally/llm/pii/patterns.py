@@ -42,7 +42,7 @@ def is_valid(kind: str, value: str) -> bool:
     digits = [int(character) for character in value if "0" <= character <= "9"]
     match kind:
         case "email":
-            _, *domain = regex.split(r"(?i)@|\Wat\W", value, maxsplit=1)
+            _, *domain = regex.split(r"(?i)@|[(\[]at[)\]]", value, maxsplit=1)
             return bool(regex.search(r"(?i)\.|\Wdot\W", "".join(domain)))
         case "ip" if ":" in value:
             return value.count(":") >= 3
@@ -56,7 +56,8 @@ def is_valid(kind: str, value: str) -> bool:
         case "national_id":
             return len(digits) == 9
         case _:
-            return len(value) >= 16 and bool(digits) and any(map(str.isalpha, value))
+            longest = max(value.split(), key=len, default="")
+            return len(longest) >= 16 and bool(digits) and any(map(str.isalpha, longest))
 
 
 def luhn_sum(digits: list[int]) -> int:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from playtally.llm.pii import network as net
 from playtally.llm.pii.examples import labelled_examples
-from playtally.llm.pii.patterns import KINDS, Span, pattern_spans
+from playtally.llm.pii.patterns import KINDS, Span, is_valid, pattern_spans
 from playtally.llm.pii.scan import find_personal_data, fit_tagger, redact_personal_data
 from playtally.llm.pii.tagger import beyond, tag_texts
 from playtally.llm.queries import personal_data_spans
@@ -71,6 +71,11 @@ def test_long_runs_take_linear_time(unit):
     assert ("email", 0, 5) in pattern_spans("a@b.c " + unit * 200_000 + ".1.1.999")
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_prose_is_never_valid_whatever_the_network_says(kind):
+    assert not is_valid(kind, "meet at noon. Licensed under version 4.0")
+
+
 def test_gradients_equal_finite_differences(untrained):
     random = np.random.default_rng(3)
     symbols, tags = random.integers(net.SYMBOLS, size=(6, 4)), random.integers(3, size=(6, 4))
