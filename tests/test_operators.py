@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import stripe_counts
+from playtally.operators import list_pairs, stripe_counts
 from playtally.operators.cooccurrence import shared_groups, stripe_rows
 from playtally.operators.graph import connected_components, nearest_targets, page_rank
 from playtally.operators.joins import salted_join
@@ -170,6 +170,21 @@ def test_every_one_of_a_hundred_giants_is_split(spark):
     assert rows_of(longest) == [(11,)]
 
 
+@pytest.mark.parametrize("short_list", [1, 6, 99])
+def test_pairs_of_weighted_lists_whichever_count_as_short(monkeypatch, short_list):
+    monkeypatch.setattr(list_pairs, "SHORT_LIST", short_list)
+    monkeypatch.setattr(list_pairs, "_PRODUCT_SIDE", 4)
+    pick, counts = random.Random(6), Counter()
+    lists = [sorted(pick.sample(range(top), size)) for top, size in [(25, 4), (15, 9)] * 15]
+    weights = [pick.randint(1, 5) for _ in lists]
+    for items, weight in zip(lists, weights):
+        counts.update(dict.fromkeys(combinations(items, 2), weight))
+    batch = pa.record_batch({"items": lists, "weight": weights})
+    parts = list_pairs.count_pairs(iter([batch.slice(0, 7), batch.slice(7)]), 5)
+    expected = [(*pair, total) for pair, total in counts.items() if total >= 5]
+    assert sorted(row for part in parts for row in zip(*part)) == sorted(expected)
+
+
 def test_rules_are_the_same_when_baskets_are_too_large_to_carry(spark, sample):
     tables = Tables(spark, sample)
     rules = association_rules(daily_baskets(tables.logs, tables.songs), largest_carried=8)
