@@ -23,9 +23,9 @@ ID_TYPE = np.dtype("<u4")
 END_ID = 0
 
 _MAX_DEFINITION_BYTES = 100_000_000
-_BYTES_PER_STEP = 2_000_000
+_BYTES_PER_STEP = 1_000_000
 _CHUNKS_PER_RUN = 128
-_MOST_REMEMBERED = 450_000
+_MOST_REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -59,7 +59,7 @@ def texts_to_encode(docs: DataFrame) -> DataFrame:
 def encode_documents(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[Encoded]:
-    """Encode batches of documents in order, a few megabytes at a time."""
+    """Encode batches of documents in order, a megabyte at a time."""
     for batch in batches:
         # A worker keeps a broadcast value between tasks, and with it what the encoder remembers.
         if "encoder" not in (shared := tokenizer.value):
