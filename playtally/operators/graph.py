@@ -114,16 +114,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
     number of passes logarithmic in the length of a chain, and use only joins and minimums.
     """
-    links, fingerprint = stage(_ordered(edges, F.col("src"), F.col("dst"))), None
-    while True:
+    totals = {"links": F.count("*"), "checksum": F.bit_xor(F.xxhash64("high", "low"))}
+    links, fingerprint = stage_with_totals(_ordered(edges, F.col("src"), F.col("dst")), **totals)
+    previous = None
+    while fingerprint["links"] and fingerprint != previous:
         previous = fingerprint
-        links, fingerprint = stage_with_totals(
-            _small_star(_large_star(links)),
-            links=F.count("*"),
-            checksum=F.bit_xor(F.xxhash64("high", "low")),
-        )
-        if fingerprint == previous:
-            break
+        links, fingerprint = stage_with_totals(_small_star(_large_star(links)), **totals)
     return links.select(
         F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")
     ).distinct()
