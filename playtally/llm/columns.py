@@ -30,6 +30,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def content_hash(record: Column) -> Column:
+    """A hash of a struct with fields of any type, to break ties whatever order rows come in."""
+    return F.xxhash64(F.to_json(record))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
 

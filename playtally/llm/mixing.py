@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
-from playtally.llm.columns import SPACE, text_or_empty, word_count
+from playtally.llm.columns import SPACE, content_hash, text_or_empty, word_count
 from playtally.llm.prefix_sums import with_prefix_sum
 from playtally.operators.joins import adaptive_join
 from playtally.operators.ranking import number_rows
@@ -48,14 +48,16 @@ def mix_sources(
 
     A null source is a source like any other, and one without a positive weight gives nothing. Null
     and empty texts, like null sizes, have size 0. Every row is a document, whether its id is null
-    or repeated, and reruns agree. Other columns pass through, but for those named like a result,
-    which are replaced. No rows give no rows.
+    or repeated. A row without an id is drawn by its content, which also breaks ties, so reruns
+    agree in whatever order the rows come. Other columns pass through, but for those named like a
+    result, which are replaced. No rows give no rows.
     """
     size = word_count(text_or_empty()) if size is None else F.zeroifnull(size).cast("bigint")
     kept = [name for name in docs.columns if name.lower() not in MIX_COLUMNS]
     own = F.struct(*(f"`{name.replace('`', '``')}`" for name in kept))
+    stand_in_id = F.when(F.isnull("doc.doc_id"), content_hash(F.col("doc")))
     rows = docs.select(own.alias("doc"), _origin(), size.alias("size")).withColumn(
-        "key", F.xxhash64(F.lit(seed), "doc.doc_id", "size")
+        "key", F.xxhash64(F.lit(seed), "doc.doc_id", stand_in_id, "size")
     )
     keys = stage(
         rows.groupBy("origin", "key").agg(F.sum("size").alias("units"), F.count("*").alias("rows"))
@@ -137,7 +139,8 @@ def _cuts(keys: DataFrame, targets: DataFrame) -> DataFrame:
 def _share_cuts(rows: DataFrame) -> DataFrame:
     """Where repeated rows share the key of a cut, let them use up its leftover in turn."""
     at_cut = F.col("key").eqNullSafe(F.col("cut"))
-    tied = stage(rows.where(at_cut).withColumn("turn", F.monotonically_increasing_id()))
-    served = with_prefix_sum(tied, "origin", ["turn"], "size", "before")
+    order = {"content": content_hash(F.col("doc")), "turn": F.monotonically_increasing_id()}
+    tied = stage(rows.where(at_cut).withColumns(order))
+    served = with_prefix_sum(tied, "origin", list(order), "size", "before")
     served = served.withColumn("leftover", F.col("leftover") - F.col("before"))
-    return rows.where(~at_cut).unionByName(served.drop("turn", "before"))
+    return rows.where(~at_cut).unionByName(served.drop(*order, "before"))

@@ -53,6 +53,23 @@ def test_a_cut_through_repeated_rows_is_exact_and_takes_effect(spark):
     }
 
 
+def test_rows_that_share_an_id_are_taken_alike_in_any_order(spark):
+    rows = [(7, prose(seed, 10), None, "a") for seed in range(20)]
+    weights = weights_of(spark, a=1.0)
+    one, other = (
+        rows_of(mix_sources(documents(spark, order), weights, 0.525), "text", "taken")
+        for order in (rows, rows[::-1])
+    )
+    assert one == other and sum(taken for _, taken in one) == 105
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, prose(seed, 10 + seed % 2), None, "a") for seed in range(200)])
+    mix = mix_sources(docs, weights_of(spark, a=1.0), 0.5)
+    drawn = Counter(size for size, taken in rows_of(mix, "size", "taken") if taken)
+    assert min(drawn[10], drawn[11]) >= 35
+
+
 def test_a_long_document_is_cut_and_no_text_is_shuffled(spark):
     text = prose(1, 100_000)
     mix = mix_sources(documents(spark, [(1, text, None, "a")]), weights_of(spark, a=1.0), 0.75)
