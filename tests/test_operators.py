@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import list_pairs, stripe_counts
+from playtally.operators import graph, list_pairs, stripe_counts
 from playtally.operators.cooccurrence import shared_groups, stripe_rows
 from playtally.operators.graph import connected_components, nearest_targets, page_rank
 from playtally.operators.joins import salted_join
@@ -251,3 +252,18 @@ def test_components_of_long_chains_and_a_star(spark):
     for node, component in rows_of(connected_components(frame(spark, "src int, dst int", edges))):
         found[component].append(node)
     assert found == {min(part): sorted(part) for part in parts}
+
+
+@pytest.mark.parametrize(
+    "edges, expected, passes",
+    [
+        ([], [], 0),
+        ([(4, 4)], [], 0),
+        ([(1, 2), (3, 1), (8, 9)], [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)], 1),
+        ([(1, 3), (2, 3)], [(1, 1), (2, 1), (3, 1)], 2),
+    ],
+)
+def test_components_stop_at_the_first_pass_that_changes_nothing(spark, edges, expected, passes):
+    with patch.object(graph, "_large_star", wraps=graph._large_star) as step:
+        found = connected_components(frame(spark, "src int, dst int", edges))
+    assert rows_of(found) == expected and step.call_count == passes
