@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import list_runs
-from playtally.llm.columns import text_or_empty
+from playtally.llm.columns import content_hash, text_or_empty
 from playtally.llm.golay import MAX_DISTANCE, fuzzy_keys
 from playtally.llm.tiles import (
     Forest,
@@ -75,17 +75,24 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds."""
+    """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds.
+
+    Of rows with the same id and text, the one with the lowest hash of all its columns stays. They
+    are cut to one in every task before the shuffle, so a mass of them gathers nowhere.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance)
     leaders, found = stage_with_totals(
         groups.where("leads").groupBy(_identity(F.col("text_hash")).alias("document")).count(),
         repeated=F.count_if(F.col("count") > 1),
     )
-    rows = docs.select(_identity().alias("document"), F.struct("*").alias("row"))
-    rows = rows.join(leaders, "document", "left_semi")
-    if found["repeated"]:
-        rows = top_per_group(rows, ["document"], ["document"], 1)
-    return rows.select("row.*")
+    # A stored struct's fields are nullable. A cast left to the join would cost a second shuffle.
+    document = _identity().cast(leaders.schema["document"].dataType)
+    rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
+    if not found["repeated"]:
+        return rows.join(leaders, "document", "left_semi").select("row.*")
+    # The optimizer would move a semi join, and with it the shuffle, in front of the cut.
+    distinct = top_per_group(rows, ["document"], [content_hash(F.col("row"))], 1)
+    return distinct.join(leaders, "document").select("row.*")
 
 
 def fingerprint_of(text: Column, shingle_words: int) -> Column:

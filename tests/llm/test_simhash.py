@@ -1,5 +1,6 @@
 """SimHash groups against comparing all pairs, and the guarantee of the Golay keys."""
 
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -96,6 +97,16 @@ def test_texts_are_shuffled_once(spark, as_on_a_cluster, tmp_path):
     assert plan_of(kept).count("hashpartitioning") == 2 and rows_of(kept, "doc_id") == [(0,), (2,)]
 
 
+def test_tied_rows_are_thinned_before_the_shuffle_and_alike_in_any_order(spark, as_on_a_cluster):
+    rows = [(None, prose(1), "en", source) for source in "abcdefgh"]
+    kept, again = (drop_near_duplicates(documents(spark, order)) for order in (rows, rows[::-1]))
+    [survivor] = rows_of(kept)
+    assert rows_of(again) == [survivor]
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(kept.select("*")), re.M)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert steps.count("Exchange") == 2
+
+
 def test_no_documents_and_too_great_a_distance(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="distances"):
