@@ -104,7 +104,8 @@ def stored_token_ids(
 def source_mixture(spark: SparkSession, data: Data) -> DataFrame:
     """Say how many words the training mix takes of each document, to meet its source's target."""
     size = word_count(text_or_empty()).alias("size")
-    sized = stage(read_corpus(spark, data).select("doc_id", "source", size))
+    content = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("text_hash")
+    sized = stage(read_corpus(spark, data).select("doc_id", "source", size, content))
     mix = mix_sources(sized, cyclic_weights(sized), size=F.col("size"))
     return mix.select("doc_id", *MIX_COLUMNS, "source")
 

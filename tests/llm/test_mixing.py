@@ -63,11 +63,14 @@ def test_rows_that_share_an_id_are_taken_alike_in_any_order(spark):
     assert one == other and sum(taken for _, taken in one) == 105
 
 
-def test_rows_without_an_id_are_drawn_one_by_one(spark):
+def test_rows_without_an_id_are_drawn_one_by_one(spark, tmp_path):
     docs = documents(spark, [(None, prose(seed, 10 + seed % 2), None, "a") for seed in range(200)])
     mix = mix_sources(docs, weights_of(spark, a=1.0), 0.5)
     drawn = Counter(size for size, taken in rows_of(mix, "size", "taken") if taken)
     assert min(drawn[10], drawn[11]) >= 35
+    mix = source_mixture(spark, stored(docs, tmp_path))
+    repeated = Counter(size for size, taken in rows_of(mix, "size", "taken") if taken > size)
+    assert min(repeated[10], repeated[11]) >= 35
 
 
 def test_a_long_document_is_cut_and_no_text_is_shuffled(spark):
