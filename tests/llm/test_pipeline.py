@@ -10,7 +10,11 @@ import corpus_pipeline
 from playtally.llm.pii.scan import fit_tagger
 from playtally.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, token_ids, with_clashes, words_of
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
+
+WORDLESS = [(1, None, None, None), (2, "", "en", "a"), (None, " \n", None, "a")]
+LONG, REPEATED = (None, prose(1, 20_000), None, None), (3, prose(2, 100), "en", "a")
+ODD_ROWS = [*WORDLESS, LONG, REPEATED, REPEATED]
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +44,41 @@ def test_each_stage_works_on_what_the_last_one_kept(spark):
     assert sum(row[2] for row in pieces) == sum(map(len, token_ids(row[1] for row in mixed)))
 
 
+def run_stage(spark, name, rows):
+    return dict(corpus_pipeline.STAGES)[name](spark, with_clashes(documents(spark, rows)), "")
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_rules", [LONG, REPEATED, REPEATED]),
+        ("near_duplicates", [WORDLESS[0], LONG, REPEATED]),
+        ("personal_data", ODD_ROWS),
+    ],
+)
+def test_odd_rows_given_straight_to_a_cleaning_stage(spark, name, expected):
+    result = run_stage(spark, name, ODD_ROWS)
+    assert result.dtypes == documents(spark, []).dtypes
+    assert_same_rows(rows_of(result, "doc_id", "text", "lang", "source"), expected)
+
+
+def test_odd_rows_given_straight_to_mixing(spark):
+    mixed = rows_of(run_stage(spark, "source_mixing", ODD_ROWS), "doc_id", "text")
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text in mixed)
+    # 150% of 20,200 words, of which source a stops at twice its 200.
+    assert sizes == {(3, 100): 4, (None, 20_000): 1, (None, 9_900): 1}
+
+
+def test_odd_rows_given_straight_to_packing(spark):
+    pieces = rows_of(run_stage(spark, "packing", ODD_ROWS), "doc_id", "start", "length")
+    expected = [
+        (row[0], start, min(len(ids) - start, 1024))
+        for row, ids in zip(ODD_ROWS, token_ids(row[1] for row in ODD_ROWS))
+        for start in range(0, len(ids), 1024)
+    ]
+    assert_same_rows(pieces, expected)
+
+
 @pytest.mark.parametrize("name", ["personal_data", "packing"])
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, name):
     # Made up for the test: a deliberately corrupted text.
