@@ -4,9 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 back as the next stage's documents, so the loss of an executor never repeats an earlier stage.
 
 Every row is a document, whether its id is null or repeated. Null and empty texts fail the quality
-rules, and of repeated rows one survives deduplication. A stage that is given such rows anyway
-treats them as its operator says. Columns other than those of ``documents`` are dropped, and no
-rows give no rows.
+rules, and of repeated rows one survives deduplication. Each stage says what it does if it is given
+such rows anyway. In all of them long texts are read whole, columns other than those of
+``documents`` are dropped, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +24,43 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Repeated rows stay or go together, and other nulls don't matter.
+    """
     return judge_quality(docs).where("kept").select(*COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Texts without a word, null ones too, are one group. Null ids come last, and a hash of the
+    content decides between rows that share an id.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks of its kind."""
+    """Replace personal data with marks of its kind.
+
+    Every row stays, repeated ones too. ``n_chars`` is counted anew, and is null for a null text.
+    """
     return _recounted(redact_personal_data(docs, fit_tagger(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and cut documents until each source has its share. Repeats keep their id."""
+    """Repeat, drop and cut documents until each source has its share. Repeats keep their id.
+
+    Texts without a word go. A null source is a source, and each repeated row counts as a document.
+    """
     return _recounted(mixed_documents(mix_sources(docs.select(*COLUMNS), cyclic_weights(docs))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in sequences, and list the pieces."""
+    """Place the token ids of every row in sequences, and list the pieces.
+
+    A null or empty text is its end id alone, and each repeated row gets places of its own.
+    """
     return packing_layout(docs)
 
 
