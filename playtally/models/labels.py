@@ -16,7 +16,8 @@ from playtally.functions.aggregates import leader
 from playtally.models.logistic import fit_probability
 from playtally.models.vocabulary import Term, collect_terms
 from playtally.operators.joins import adaptive_join, salted_join
-from playtally.session import in_parallel
+from playtally.operators.skew import hot_key_test
+from playtally.session import in_parallel, partitions_by_size
 from playtally.sources.scratch import stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
 
@@ -48,6 +49,21 @@ class _LabelMix:
         choices = len(self.places(dimension))
         return (self._counts[at] + 1) / (self.labelled_songs(dimension) + choices)
 
+    def codes(self) -> dict[str, Column]:
+        """The flags as one number per dimension: the place of the song's label, or -1."""
+        codes = {}
+        for dimension in DIMENSIONS:
+            raised = [F.when(F.col(f"is_{at}") == 1, at) for at in self.places(dimension)]
+            codes[f"{dimension}_code"] = F.coalesce(*raised, F.lit(-1))
+        return codes
+
+    def flags(self) -> dict[str, Column]:
+        """The flags that ``codes`` stand for."""
+        return {
+            f"is_{at}": (F.col(f"{term.dimension}_code") == self.terms.index(term)).cast("int")
+            for at, term in enumerate(self.terms)
+        }
+
     def seen(self) -> list[Column]:
         """Aggregates: how many of a group's songs have each label."""
         return [F.sum(f"is_{at}").alias(f"seen_{at}") for at in range(len(self.terms))]
@@ -62,20 +78,25 @@ class _LabelMix:
 
 def _evidence(songs: DataFrame, logs: DataFrame, mix: _LabelMix) -> DataFrame:
     """Add ``listeners`` and, for each term, ``artist_<n>`` and ``audience_<n>`` lifts."""
-    places = range(len(mix.terms))
-    flags = songs.select("song_id", *[f"is_{at}" for at in places])
-    pairs = stage(logs.select("user_id", "song_id").dropna().distinct())
-    heard = salted_join(pairs, flags, "song_id", "inner")
-    tastes = stage(heard.groupBy("user_id").agg(F.count("*").alias("songs"), *mix.seen()))
+    places, counts = range(len(mix.terms)), [F.count("*").alias("songs"), *mix.seen()]
+    codes = songs.select("song_id", *[code.alias(name) for name, code in mix.codes().items()])
+    plays = logs.select("user_id", "song_id").dropna()
+    heard = stage(salted_join(plays, codes, "song_id", "inner", distinct=True))
+    tastes = stage(heard.withColumns(mix.flags()).groupBy("user_id").agg(*counts))
+    # A sum of lifts outweighs the small counts behind it, so a song's listeners are gathered first.
+    is_hit = hot_key_test(heard, ["song_id"])
+    keys = ["song_id"] if is_hit is None else ["song_id", F.when(is_hit, F.col("user_id"))]
     audiences = (
-        adaptive_join(heard, tastes, "user_id", "inner")
+        salted_join(heard, tastes, "user_id", "inner")
+        .repartition(partitions_by_size(heard), *keys)
+        .withColumns(mix.flags())
         .groupBy("song_id")
         .agg(
             F.count("*").alias("listeners"),
             *[F.avg(mix.lift(at, _LISTENER_SMOOTHING)).alias(f"audience_{at}") for at in places],
         )
     )
-    artists = songs.groupBy("artist").agg(F.count("*").alias("songs"), *mix.seen())
+    artists = songs.groupBy("artist").agg(*counts)
     by_artist = salted_join(songs, artists, "artist").select(
         *songs.columns, *[mix.lift(at, _ARTIST_SMOOTHING).alias(f"artist_{at}") for at in places]
     )

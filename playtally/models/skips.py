@@ -1,35 +1,49 @@
 """Predicting whether a listener will stop a song early."""
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HOLDOUT_START, SHORT_PLAY_SEC
 from playtally.functions import clock
 from playtally.models.logistic import fit_probability, logit
-from playtally.operators.joins import adaptive_join, with_details
+from playtally.operators.joins import adaptive_join, salted_join
 from playtally.session import in_parallel
 from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
 
-# Each feature is the past share of short plays among the plays that agree in these columns.
-_RATES = {
-    "user_rate": ["user_id"],
-    "user_genre_rate": ["user_id", "genre"],
-    "song_rate": ["song_id"],
-    "hour_rate": ["hour"],
-}
+# Each feature is the past share of short plays among the plays that agree in what it names.
+_RATES = ("user_rate", "user_genre_rate", "song_rate", "hour_rate")
 
 # How many plays' worth of the overall share is blended into each rate.
 _SMOOTHING = 10
 
 
-def _outcome_counts(history: DataFrame, keys: list[str]) -> DataFrame:
-    counts = [F.count("*").alias("plays"), F.count_if("is_short").alias("short_plays")]
-    return stage(history.groupBy(*keys).agg(*counts))
+def _outcome_counts(history: DataFrame, *keys: str) -> DataFrame:
+    """``counts`` of ``plays`` and ``short_plays`` per key."""
+    counts = F.struct(F.count("*").alias("plays"), F.count_if("is_short").alias("short_plays"))
+    return history.groupBy(*keys).agg(counts.alias("counts"))
+
+
+def _listener_counts(history: DataFrame) -> DataFrame:
+    """Each listener's ``counts`` in all and ``by_genre``, so that one join fetches both."""
+    totals = [F.sum(f"counts.{name}").alias(name) for name in ("plays", "short_plays")]
+    genres = F.collect_list(F.when(F.isnotnull("genre"), F.struct("genre", "counts")))
+    return (
+        _outcome_counts(history, "user_id", "genre")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.struct(*totals).alias("counts"), F.map_from_entries(genres).alias("by_genre"))
+    )
+
+
+def _rate(counts: Column, overall: float) -> Column:
+    """The smoothed log odds of a short play among the counted plays other than the row's own."""
+    others = F.zeroifnull(counts["plays"] - F.expr("int(is_history)"))
+    short_others = F.zeroifnull(counts["short_plays"] - F.expr("int(is_history AND is_short)"))
+    return logit((short_others + _SMOOTHING * overall) / (others + _SMOOTHING))
 
 
 def short_play_chances(
@@ -43,27 +57,37 @@ def short_play_chances(
     All rates come from earlier plays. A training play is left out of its own rates, so the
     regression learns how far they can be trusted for plays they haven't seen.
     """
-    complete = logs.select(*PLAY_COLUMNS).dropna().where("duration_sec >= 0").distinct()
+    complete = logs.select(*PLAY_COLUMNS).dropna().where("duration_sec >= 0")
+    is_history = clock.before(F.col("played_at"), holdout_start)
+    genres = songs.select("song_id", "genre")
     plays, overall = stage_with_totals(
-        with_details(complete, songs, "genre").withColumns(
+        salted_join(complete, genres, "song_id", distinct=True).withColumns(
             {
                 "hour": F.hour("played_at"),
                 "is_short": F.col("duration_sec") < short_sec,
-                "is_history": clock.before(F.col("played_at"), holdout_start),
+                "is_history": is_history,
+                # Earlier plays aren't returned, so their exact times needn't be stored.
+                "played_at": F.when(~is_history, F.col("played_at")),
+                "duration_sec": F.when(~is_history, F.col("duration_sec")),
             }
         ),
         rate=F.expr("(count_if(is_history AND is_short) + 1) / (count_if(is_history) + 2)"),
     )
-    counts = in_parallel(
+    history = plays.where("is_history")
+    by_song, by_listener, by_hour = in_parallel(
         logs.sparkSession,
-        *[partial(_outcome_counts, plays.where("is_history"), keys) for keys in _RATES.values()],
+        lambda: stage(_outcome_counts(history, "song_id")),
+        lambda: stage(_listener_counts(history)),
+        lambda: stage(_outcome_counts(history, "hour")),
+    )
+    rate = _rate(F.col("counts"), overall["rate"])
+    genre_rate = _rate(F.try_element_at("by_genre", "genre"), overall["rate"])
+    plays = salted_join(plays, by_song, "song_id").select(*plays.columns, rate.alias("song_rate"))
+    plays = adaptive_join(plays, by_listener, "user_id").select(
+        *plays.columns, rate.alias("user_rate"), genre_rate.alias("user_genre_rate")
     )
-    others = F.zeroifnull(F.expr("plays - int(is_history)"))
-    short_others = F.zeroifnull(F.expr("short_plays - int(is_history AND is_short)"))
-    rate = logit((short_others + _SMOOTHING * overall["rate"]) / (others + _SMOOTHING))
-    for (name, keys), lookup in zip(_RATES.items(), counts):
-        plays = adaptive_join(plays, lookup, keys).select(*plays.columns, rate.alias(name))
-    chance = fit_probability(plays.where("is_history"), list(_RATES), "is_short")
+    plays = adaptive_join(plays, by_hour, "hour").select(*plays.columns, rate.alias("hour_rate"))
+    chance = fit_probability(plays.where("is_history"), _RATES, "is_short")
     return plays.where("NOT is_history").select(
         *PLAY_COLUMNS, "is_short", chance.alias("short_probability")
     )

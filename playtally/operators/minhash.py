@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
 from playtally.operators.joins import adaptive_join, salted_join
+from playtally.operators.skew import split_hot
+from playtally.session import partitions_by_size
 from playtally.sources.scratch import stage
 
 BLOCK_SIZE = 1000
@@ -30,8 +32,13 @@ def similar_sets(
     billion at 0.8. Any two sets that share a bucket are candidates, however many it holds, and
     each is checked exactly. ``block_size`` only divides the work. ``members`` should be staged.
     """
-    signatures = stage(_signatures(members, bands, rows_per_band, min_shared))
-    entries = signatures.select("owner", "size", F.explode("keys").alias("key"))
+    light, hot = split_hot(members, "owner")
+    # A signature outweighs a task's share of an ordinary set, so the elements are shuffled instead.
+    gathered = light.repartition(partitions_by_size(members), "owner")
+    signatures = _signatures(gathered, bands, rows_per_band, min_shared)
+    if hot is not None:
+        signatures = signatures.union(_signatures(hot, bands, rows_per_band, min_shared))
+    entries = stage(signatures).select("owner", "size", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").count().where("count > 1")
     blocks = buckets.select("key", F.ceil(F.col("count") / block_size).alias("blocks"))
     entries = stage(adaptive_join(entries, blocks, "key", "inner"))
@@ -74,6 +81,8 @@ def _candidates(entries: DataFrame, min_similarity: float) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add the exact number of ``shared`` elements to each candidate pair."""
+    owners = stage(candidates.select(F.explode(F.array("a", "b")).alias("owner")).distinct())
+    members = stage(salted_join(members, owners, "owner", "left_semi"))
     of_a, of_b = (members.withColumnRenamed("owner", side) for side in "ab")
     return (
         salted_join(of_a, candidates, "a", "inner")

@@ -12,6 +12,7 @@ from playtally.functions.plays import each_dimension, listeners, play_count, pla
 from playtally.operators.joins import with_details
 from playtally.operators.periods import plays_before, plays_since, plays_up_to
 from playtally.operators.ranking import best_first, number_rows, top_per_group
+from playtally.session import partitions_by_size
 from playtally.sources.parquet_files import (
     read_table,
     replace_partitions,
@@ -37,7 +38,8 @@ def rolling_charts(
 ) -> DataFrame:
     """For each date with plays from ``first`` to ``last``, the top songs of the days up to it.
 
-    Plays are counted per song and day first; only those counts are spread over the charts.
+    Plays are counted per song and day first; only those counts are spread over the charts, in
+    tasks whose number grows with the log.
     """
     plays = logs.dropna(subset=["song_id", "played_at"])
     if first:
@@ -47,7 +49,7 @@ def rolling_charts(
     daily = plays.groupBy("song_id", play_date()).agg(play_count())
     charted_on = F.sequence("play_date", F.date_add("play_date", days - 1))
     weekly = (
-        daily.repartition("song_id")
+        daily.repartition(partitions_by_size(plays, growth=days / 2), "song_id")
         .withColumn("chart_date", F.explode(charted_on))
         .groupBy("song_id", "chart_date")
         .agg(*sums("play_count"))

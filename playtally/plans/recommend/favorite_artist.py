@@ -7,21 +7,31 @@ from playtally.defaults import HAPPY
 from playtally.functions.plays import play_count
 from playtally.operators.joins import with_catalog, with_details
 from playtally.operators.ranking import best_first, top_per_group
+from playtally.operators.skew import split_hot
 from playtally.operators.unheard import first_tier_picks, tiered_shelf
-from playtally.session import in_parallel
+from playtally.session import in_parallel, partitions_by_size
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
 
 def top_artists(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each known user's top ``artist`` and its ``play_count``, ties going to the lowest name."""
-    plays = logs.dropna(subset="user_id")
-    counts = (
-        with_catalog(plays, songs.dropna(subset="artist"), "artist", how="inner")
-        .groupBy("user_id", "artist")
-        .agg(play_count())
-    )
-    return top_per_group(counts, ["user_id"], best_first("play_count", "artist"), 1)
+    """Each known user's top ``artist``, its ``play_count`` and the ids of its songs ``heard``.
+
+    Ties go to the lowest name.
+    """
+
+    def credited(plays: DataFrame) -> DataFrame:
+        return with_catalog(plays, songs.dropna(subset="artist"), "artist", how="inner")
+
+    def leading(plays: DataFrame) -> DataFrame:
+        heard = F.collect_set("song_id").alias("heard")
+        counts = plays.groupBy("user_id", "artist").agg(play_count(), heard)
+        return top_per_group(counts, ["user_id"], best_first("play_count", "artist"), 1)
+
+    light, hot = split_hot(logs.dropna(subset="user_id"), "user_id")
+    # An ordinary listener's plays are brought together first, so their counts need no shuffle.
+    top = leading(credited(light).repartition(partitions_by_size(light), "user_id"))
+    return top if hot is None else top.unionByName(leading(credited(hot)))
 
 
 def artist_picks(logs: DataFrame, songs: DataFrame, mood: str = HAPPY, k: int = 3) -> DataFrame:
@@ -35,7 +45,8 @@ def artist_picks(logs: DataFrame, songs: DataFrame, mood: str = HAPPY, k: int =
         lambda: stage(top_artists(logs, songs)),
         lambda: tiered_shelf(credited, F.col("mood") == mood, k, by=["artist"]),
     )
-    picks = first_tier_picks(requests, shelf, logs, k, by=["artist"])
+    heard = requests.select("user_id", F.explode("heard").alias("song_id"))
+    picks = first_tier_picks(requests, shelf, heard, k, by=["artist"])
     named = with_details(picks, songs, "title")
     return named.select("user_id", "song_id", "title", "artist", "tier")
 

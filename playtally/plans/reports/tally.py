@@ -17,8 +17,12 @@ def genre_tally(
     Null users form one user, and unknown songs have the null genre. Spark leaves out whichever
     counts a plan doesn't go on to use.
     """
-    plays = with_catalog(logs, songs, "genre", "mood")
-    return plays.groupBy("user_id", "genre").agg(play_count(), mood_plays(mood), night_plays(hours))
+    plays = logs.select("user_id", "song_id", in_hours(hours).alias("at_night"))
+    return (
+        with_catalog(plays, songs, "genre", "mood")
+        .groupBy("user_id", "genre")
+        .agg(play_count(), mood_plays(mood), F.count_if("at_night").alias("night_plays"))
+    )
 
 
 def listener_totals(tally: DataFrame) -> DataFrame:

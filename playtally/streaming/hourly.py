@@ -8,6 +8,7 @@ from playtally.functions.aggregates import sum_where, sums
 from playtally.functions.plays import listen_sec, play_count
 from playtally.operators.joins import with_details
 from playtally.operators.ranking import best_first, top_per_group
+from playtally.session import partitions_by_size
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import scratch_path, stage
 from playtally.sources.tables import Data, Tables
@@ -69,11 +70,13 @@ def _hours_after(time: str, first: int, last: int) -> Column:
 def trending_charts(song_hours: DataFrame, hours: int = 6, k: int = 10) -> DataFrame:
     """For each full hour, the songs that gained most in the ``hours`` before it over the previous.
 
-    ``song_hours`` has ``play_count`` per ``hour_start`` and ``song_id``.
+    ``song_hours`` has ``play_count`` per ``hour_start`` and ``song_id``. A song's hours are brought
+    together before they are spread over their windows, in tasks whose number grows with the table.
     """
     is_recent = F.col("window_end") <= F.col("hour_start") + clock.seconds(hours * clock.HOUR_SEC)
     gains = (
-        song_hours.withColumn("window_end", _hours_after("hour_start", 1, 2 * hours))
+        song_hours.repartition(partitions_by_size(song_hours, growth=2 * hours), "song_id")
+        .withColumn("window_end", _hours_after("hour_start", 1, 2 * hours))
         .groupBy("window_end", "song_id")
         .agg(
             sum_where(is_recent, "play_count").alias("recent_plays"),
