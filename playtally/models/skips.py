@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.defaults import HOLDOUT_START, SHORT_PLAY_SEC
 from playtally.functions import clock
 from playtally.models.logistic import fit_probability, logit
-from playtally.operators.joins import adaptive_join, salted_join
-from playtally.session import in_parallel
+from playtally.operators.joins import adaptive_join, salted_join, with_details
+from playtally.operators.skew import split_hot
+from playtally.session import in_parallel, partitions_by_size
 from playtally.sources.schemas import PLAY_COLUMNS
 from playtally.sources.scratch import stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
@@ -27,6 +28,33 @@ def _outcome_counts(history: DataFrame, *keys: str) -> DataFrame:
     return history.groupBy(*keys).agg(counts.alias("counts"))
 
 
+def _with_song_counts(plays: DataFrame, songs: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """The distinct plays with their ``flags``, and their song's ``genre`` and ``song_counts``.
+
+    One shuffle by song drops the repeats, meets the catalog and counts. The plays of a hit are
+    never gathered: they are counted where they lie and look their totals up.
+    """
+    tallies = {
+        "plays": F.count_if("is_history"),
+        "short_plays": F.count_if(F.col("is_history") & F.col("is_short")),
+    }
+    light, hot = split_hot(plays, "song_id")
+    song = Window.partitionBy("song_id")
+    counts = F.struct(*[tally.over(song).alias(name) for name, tally in tallies.items()])
+    gathered = light.repartition(partitions_by_size(plays), "song_id").distinct()
+    counted = (
+        gathered.join(songs.select("song_id", "genre"), "song_id", "left")
+        .withColumns(flags)
+        .withColumn("song_counts", counts)
+    )
+    if hot is None:
+        return counted
+    hits = stage(hot.distinct().withColumns(flags))
+    counts = F.struct(*[tally.alias(name) for name, tally in tallies.items()])
+    totals = with_details(hits.groupBy("song_id").agg(counts.alias("song_counts")), songs, "genre")
+    return counted.unionByName(salted_join(hits, stage(totals), "song_id"))
+
+
 def _listener_counts(history: DataFrame) -> DataFrame:
     """Each listener's ``counts`` in all and ``by_genre``, so that one join fetches both."""
     totals = [F.sum(f"counts.{name}").alias(name) for name in ("plays", "short_plays")]
@@ -59,14 +87,13 @@ def short_play_chances(
     """
     complete = logs.select(*PLAY_COLUMNS).dropna().where("duration_sec >= 0")
     is_history = clock.before(F.col("played_at"), holdout_start)
-    genres = songs.select("song_id", "genre")
+    flags = {"is_short": F.col("duration_sec") < short_sec, "is_history": is_history}
     plays, overall = stage_with_totals(
-        salted_join(complete, genres, "song_id", distinct=True).withColumns(
+        _with_song_counts(complete, songs, flags).withColumns(
             {
                 "hour": F.hour("played_at"),
-                "is_short": F.col("duration_sec") < short_sec,
-                "is_history": is_history,
-                # Earlier plays aren't returned, so their exact times needn't be stored.
+                # Earlier plays aren't returned, so their songs and exact times needn't be stored.
+                "song_id": F.when(~is_history, F.col("song_id")),
                 "played_at": F.when(~is_history, F.col("played_at")),
                 "duration_sec": F.when(~is_history, F.col("duration_sec")),
             }
@@ -74,15 +101,14 @@ def short_play_chances(
         rate=F.expr("(count_if(is_history AND is_short) + 1) / (count_if(is_history) + 2)"),
     )
     history = plays.where("is_history")
-    by_song, by_listener, by_hour = in_parallel(
+    by_listener, by_hour = in_parallel(
         logs.sparkSession,
-        lambda: stage(_outcome_counts(history, "song_id")),
         lambda: stage(_listener_counts(history)),
         lambda: stage(_outcome_counts(history, "hour")),
     )
     rate = _rate(F.col("counts"), overall["rate"])
     genre_rate = _rate(F.try_element_at("by_genre", "genre"), overall["rate"])
-    plays = salted_join(plays, by_song, "song_id").select(*plays.columns, rate.alias("song_rate"))
+    plays = plays.withColumn("song_rate", _rate(F.col("song_counts"), overall["rate"]))
     plays = adaptive_join(plays, by_listener, "user_id").select(
         *plays.columns, rate.alias("user_rate"), genre_rate.alias("user_genre_rate")
     )

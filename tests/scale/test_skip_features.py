@@ -12,3 +12,13 @@ def test_plays_are_not_shuffled_just_for_repeats_or_for_genre_rates(spark, as_on
         short_play_chances(logs, songs)
     assert not re.search(r"hashpartitioning\(.*played_at", plans[0])
     assert len(re.findall(r"Join \[user_id", plans[-1])) == 1
+
+
+def test_plays_are_shuffled_by_song_only_once(spark, as_on_a_cluster):
+    logs, songs = made_up_plays(spark, 400, 20, 30), made_up_songs(spark, 30)
+    hit = made_up_plays(spark, 200, 20, 1)
+    logs = logs.union(hit).union(hit)
+    with written_plans(spark) as plans:
+        chances = short_play_chances(logs, songs)
+    assert "Join [song_id" not in plans[-1]
+    assert chances.count() == logs.where("played_at >= '2025-03-26'").distinct().count()
