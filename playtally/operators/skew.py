@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
-from playtally.session import shuffle_partitions
+from playtally.session import partitions_by_size, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 
@@ -50,3 +50,13 @@ def split_hot(rows: DataFrame, key: str) -> Split:
     """Part the hot keys from the rest, so that only they pay for a plan that splits groups."""
     is_hot = hot_key_test(rows, [key])
     return Split(rows, None) if is_hot is None else Split(rows.where(~is_hot), rows.where(is_hot))
+
+
+def gather(rows: DataFrame, key: str, spread: str, source: DataFrame) -> DataFrame:
+    """Bring each key's rows together in tasks of limited size, a hot key's divided by ``spread``.
+
+    Sizes and hot keys are judged by ``source``, the stored rows that ``rows`` are computed from.
+    """
+    is_hot = hot_key_test(source, [key])
+    keys = [key] if is_hot is None else [key, F.when(is_hot, F.col(spread))]
+    return rows.repartition(partitions_by_size(source), *keys)

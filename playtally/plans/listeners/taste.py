@@ -13,6 +13,7 @@ from playtally.functions.aggregates import leader, sum_where, sums
 from playtally.functions.plays import each_dimension, in_hours, play_count, play_date
 from playtally.operators.joins import with_catalog
 from playtally.operators.ranking import shared_rank
+from playtally.operators.skew import gather
 from playtally.sources.tables import Data, Tables
 
 _PROFILE = ["user_id", "dimension"]
@@ -20,9 +21,12 @@ _PROFILE = ["user_id", "dimension"]
 
 def category_plays(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """``play_count`` and ``night_plays`` per known user, dimension and category, null included."""
+    return _count_categories(with_catalog(logs.dropna(subset="user_id"), songs, *DIMENSIONS))
+
+
+def _count_categories(labelled: DataFrame) -> DataFrame:
     return (
-        with_catalog(logs.dropna(subset="user_id"), songs, *DIMENSIONS)
-        .withColumn("at_night", in_hours())
+        labelled.withColumn("at_night", in_hours())
         .select("user_id", "at_night", each_dimension())
         .groupBy(*_PROFILE, "category")
         .agg(play_count(), F.count_if("at_night").alias("night_plays"))
@@ -30,9 +34,15 @@ def category_plays(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def category_shares(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """The count, share and rank of every genre and mood that each listener plays."""
+    """The count, share and rank of every genre and mood that each listener plays.
+
+    A listener's plays are brought together first, in tasks whose number grows with the log, and
+    are counted and ranked there.
+    """
+    plays = logs.dropna(subset="user_id")
+    labelled = with_catalog(plays, songs, *DIMENSIONS)
     return (
-        category_plays(logs, songs)
+        _count_categories(gather(labelled, "user_id", "song_id", plays))
         .drop("night_plays")
         .withColumn("total_plays", F.sum("play_count").over(Window.partitionBy(*_PROFILE)))
         .withColumn("share", F.col("play_count") / F.col("total_plays"))

@@ -7,3 +7,9 @@ from tests.scale.support import made_up_plays, made_up_songs, most_tasks
 def test_profiles_are_counted_in_tasks_that_follow_the_log(spark, as_on_a_cluster):
     logs, songs = made_up_plays(spark, 5000, 10, 20), made_up_songs(spark, 20)
     assert most_tasks(spark, lambda: category_shares(logs, songs)) > 10
+
+
+def test_profiles_are_ranked_in_the_tasks_that_counted_them(spark, monkeypatch):
+    monkeypatch.setattr("playtally.session._STORED_BYTES_PER_PARTITION", 4096)
+    logs, songs = made_up_plays(spark, 5000, 50, 20), made_up_songs(spark, 20)
+    assert category_shares(logs, songs).rdd.getNumPartitions() > 10
