@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import AS_OF
 from playtally.functions.plays import play_date
-from playtally.operators.joins import with_catalog
+from playtally.operators.joins import fits_broadcast, with_catalog
 from playtally.sources.parquet_files import write_table
 from playtally.sources.schemas import PLAY_COLUMNS, SONG_DETAILS
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
 
+# With more dates than this, a file for every task and date would be too small.
+_MOST_FILES_PER_TASK = 64
+
 
 def enriched_plays(logs: DataFrame, songs: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Every log row exactly once, with its song's details, its date, hour and age in days."""
@@ -30,7 +33,14 @@ def enriched_plays(logs: DataFrame, songs: DataFrame, as_of: date = AS_OF) -> Da
 def enrich_logs(
     spark: SparkSession, data: Data, output: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the log with catalog details, date and hour as a table partitioned by play date."""
+    """Store the log with catalog details, date and hour as a table partitioned by play date.
+
+    Plays that were shuffled to meet a large catalog are written from there if they span few dates,
+    which spares a second shuffle of the much wider rows.
+    """
     tables = Tables(spark, data)
-    enriched = enriched_plays(tables.logs, tables.songs, as_of)
-    return write_table(enriched, output or scratch_path(spark), ["play_date"])
+    logs, songs = tables.logs, tables.songs
+    dates = logs.select(play_date()).distinct()
+    rebalance = fits_broadcast(songs) or dates.count() > _MOST_FILES_PER_TASK
+    enriched = enriched_plays(logs, songs, as_of)
+    return write_table(enriched, output or scratch_path(spark), ["play_date"], rebalance)

@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 from playtally.sources import filesystem
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return what it now holds."""
-    _write(frame, path, partition_by, "static")
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
+    """Replace the table at ``path`` and return what it now holds.
+
+    Without ``rebalance`` nothing is shuffled, and a task writes a file for each partition it has.
+    """
+    _write(frame, path, partition_by, "static", rebalance)
     return read_table(frame.sparkSession, path, frame.schema)
 
 
@@ -47,8 +52,10 @@ def stored_dates(spark: SparkSession, path: str, column: str) -> set[date]:
     return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
 
 
-def _write(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    if partition_by:
+def _write(
+    frame: DataFrame, path: str, partition_by: Sequence[str], scope: str, rebalance: bool = True
+) -> None:
+    if partition_by and rebalance:
         # Rebalancing gathers small partitions into few files and splits hot ones over many tasks.
         frame = frame.hint("rebalance", *partition_by)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", scope)

@@ -1,9 +1,18 @@
 """Plays meet a large catalog in tasks of limited size."""
 
-from playtally.plans.ingest.enrichment import enriched_plays
-from tests.scale.support import made_up_plays, made_up_songs, most_tasks
+from playtally.plans.ingest.enrichment import enrich_logs, enriched_plays
+from tests.scale.support import made_up_plays, made_up_songs, most_tasks, written_plans
 
 
 def test_plays_are_enriched_in_tasks_that_follow_the_log(spark, as_on_a_cluster):
     logs, songs = made_up_plays(spark, 5000, 10, 20), made_up_songs(spark, 20)
     assert most_tasks(spark, lambda: enriched_plays(logs, songs)) > 10
+
+
+def test_enriched_plays_of_few_dates_are_not_shuffled_again(spark, as_on_a_cluster, tmp_path):
+    made_up_plays(spark, 40, 10, 20).write.parquet(f"{tmp_path}/listening_logs")
+    made_up_songs(spark, 20).write.parquet(f"{tmp_path}/songs_metadata")
+    with written_plans(spark) as plans:
+        stored = enrich_logs(spark, tmp_path)
+    assert "hashpartitioning(play_date" not in plans[-1]
+    assert stored.count() == 40 and all("play_date=" in file for file in stored.inputFiles())
