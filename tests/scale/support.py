@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playtally.sources.scratch import stage
 
@@ -56,6 +56,19 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], DataFrame]) -> int:
     return sum(size for name, size in shuffle_files(spark).items() if name not in before)
 
 
+def all_shuffled_bytes(spark: SparkSession, work: Callable[[], DataFrame]) -> int:
+    """``shuffled_bytes`` with the files that Spark drops between one staged table and the next."""
+    seen, before, parquet = {}, shuffle_files(spark), DataFrameWriter.parquet
+
+    def write(writer: DataFrameWriter, path: str) -> None:
+        parquet(writer, path)
+        seen.update(shuffle_files(spark))
+
+    with patch.object(DataFrameWriter, "parquet", write):
+        stage(work())
+    return sum(size for name, size in seen.items() if name not in before)
+
+
 def most_tasks(spark: SparkSession, work: Callable[[], DataFrame]) -> int:
     """The tasks of the widest stage that computes a frame, if a task may hold only 4 kB."""
     context, group = spark.sparkContext, uuid4().hex
