@@ -9,6 +9,7 @@ from playtally.defaults import AS_OF, WEEK_DAYS
 from playtally.functions import clock
 from playtally.functions.aggregates import sum_where, sums
 from playtally.functions.plays import each_dimension, listeners, play_count, play_date
+from playtally.operators.compact import compact_sums
 from playtally.operators.joins import with_details
 from playtally.operators.periods import plays_before, plays_since, plays_up_to
 from playtally.operators.ranking import best_first, number_rows, top_per_group
@@ -38,15 +39,16 @@ def rolling_charts(
 ) -> DataFrame:
     """For each date with plays from ``first`` to ``last``, the top songs of the days up to it.
 
-    Plays are counted per song and day first; only those counts are spread over the charts, in
-    tasks whose number grows with the log.
+    Plays are counted per song and day first; only those counts are spread over the charts. Both
+    steps run in tasks whose number grows with the log.
     """
     plays = logs.dropna(subset=["song_id", "played_at"])
     if first:
         plays = plays_since(plays, clock.period_start(first, days))
     if last:
         plays = plays_before(plays, last + timedelta(days=1))
-    daily = plays.groupBy("song_id", play_date()).agg(play_count())
+    ones = plays.select("song_id", play_date(), F.expr("1L AS play_count"))
+    daily = compact_sums(ones, ["song_id"], partitions_by_size(plays), ["play_count"])
     charted_on = F.sequence("play_date", F.date_add("play_date", days - 1))
     weekly = (
         daily.repartition(partitions_by_size(plays, growth=days / 2), "song_id")

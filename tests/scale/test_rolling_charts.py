@@ -1,9 +1,20 @@
 """Rolling charts are added up in tasks of limited size."""
 
+import re
+
 from playtally.plans.charts.weekly import rolling_charts
-from tests.scale.support import made_up_plays, made_up_songs, most_tasks
+from playtally.sources.scratch import stage
+from tests.scale.support import made_up_plays, made_up_songs, most_tasks, written_plans
 
 
 def test_weeks_are_added_up_in_tasks_that_follow_the_log(spark):
     logs, songs = made_up_plays(spark, 1000, 10, 20), made_up_songs(spark, 20)
     assert most_tasks(spark, lambda: rolling_charts(logs, songs)) > 10
+
+
+def test_days_are_not_counted_in_a_fixed_number_of_partitions(spark):
+    logs, songs = made_up_plays(spark, 1000, 10, 20), made_up_songs(spark, 20)
+    with written_plans(spark) as plans:
+        charts = stage(rolling_charts(logs, songs))
+    assert not re.search(r"hashpartitioning\(song_id.*ENSURE_REQUIREMENTS", plans[-1])
+    assert charts.count() == 31 * 10
