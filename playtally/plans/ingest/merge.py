@@ -4,6 +4,7 @@ The stored log is partitioned by ``play_date`` and, within a date, by the ``load
 the rows. A merge only ever adds new loads, so no stored file is rewritten.
 """
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.plays import play_date
+from playtally.operators.compact import compact_sums
+from playtally.operators.skew import spreading_keys
+from playtally.session import partitions_by_size
 from playtally.sources import filesystem
 from playtally.sources.parquet_files import read_table, replace_partitions
 from playtally.sources.schemas import PLAY_COLUMNS, SCHEMAS
@@ -20,6 +24,9 @@ from playtally.sources.tables import Data, Tables
 _SCHEMA = StructType([*SCHEMAS["listening_logs"]]).add("play_date", "date").add("load", "string")
 _FIRST_LOAD = "initial"
 
+# If all plays are of one date, a slice of it holds this many tasks' shares.
+_SHARES_PER_SLICE = 4
+
 
 def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored log, with its ``play_date`` and ``load`` columns."""
@@ -62,6 +69,21 @@ def plays_lacking(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def merged_plays(incoming: DataFrame, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The stored plays, repeats included, and the ``plays_lacking`` from them.
+
+    One shuffle both finds the copies of a play and gathers the plays in slices of one date, so the
+    result can be written by date as it lies. Crowded times are sought in the table ``source``.
+    """
+    columns = "played_at", "user_id", "song_id", "duration_sec"
+    plays = stored.selectExpr(*columns, "1L AS copies").union(incoming.selectExpr(*columns, "0L"))
+    tasks, moment = partitions_by_size(plays), spreading_keys(source, "played_at", "user_id")
+    piece = F.pmod(F.hash(*moment), F.lit(math.ceil(tasks / _SHARES_PER_SLICE)))
+    counted = compact_sums(plays, [play_date(), piece], tasks, ["copies"])
+    copies = F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))
+    return counted.withColumn("copies", copies).select(*PLAY_COLUMNS)
+
+
 def merge_plays(incoming: DataFrame, path: str) -> None:
     """Add the plays that the stored log lacks.
 

@@ -4,18 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.plays import play_count
+from playtally.operators.compact import compact_sums
 from playtally.operators.joins import with_details
 from playtally.operators.ranking import best_first
+from playtally.session import partitions_by_size
 from playtally.sources.csv_files import write_csv
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Data, Tables
 
 
-def song_stats(logs: DataFrame, *more: Column) -> DataFrame:
-    """``avg_duration_sec`` and ``play_count`` per song id. Untimed plays count as plays only."""
-    return logs.groupBy("song_id").agg(
-        F.avg("duration_sec").alias("avg_duration_sec"), play_count(), *more
-    )
+def song_stats(logs: DataFrame, **counted: Column) -> DataFrame:
+    """``avg_duration_sec`` and ``play_count`` per song id. Untimed plays count as plays only.
+
+    Each condition in ``counted`` adds a column that counts the plays which meet it. A large stored
+    log is added up in compact shuffles, as each task sees most of its songs only once or twice.
+    """
+    tasks = 0 if logs.isStreaming else partitions_by_size(logs)
+    if tasks <= logs.sparkSession.sparkContext.defaultParallelism:
+        more = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+        mean = F.avg("duration_sec").alias("avg_duration_sec")
+        return logs.groupBy("song_id").agg(mean, play_count(), *more)
+    conditions = {"timed": F.isnotnull("duration_sec"), "play_count": F.lit(True), **counted}
+    ones = [F.zeroifnull(met.cast("bigint")).alias(name) for name, met in conditions.items()]
+    plays = logs.select("song_id", F.col("duration_sec").cast("bigint"), *ones)
+    mean = F.try_divide("duration_sec", "timed").alias("avg_duration_sec")
+    totals = compact_sums(plays, ["song_id"], tasks, plays.columns[1:])
+    return totals.select("song_id", mean, "play_count", *counted)
 
 
 def named_song_stats(stats: DataFrame, songs: DataFrame) -> DataFrame:

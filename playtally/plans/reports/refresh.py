@@ -12,7 +12,7 @@ from playtally.functions.text import fold_ascii
 from playtally.operators.joins import salted_join
 from playtally.plans.catalog.updates import deciding_updates
 from playtally.plans.ingest.csv_load import QUARANTINE_COLUMNS, parse_play_lines, parse_song_lines
-from playtally.plans.ingest.merge import plays_lacking
+from playtally.plans.ingest.merge import merged_plays
 from playtally.plans.reports.suite import publish_reports
 from playtally.session import in_parallel
 from playtally.sources.parquet_files import write_table
@@ -42,12 +42,10 @@ def without_erased(plays: DataFrame, requests: DataFrame) -> DataFrame:
 def current_log(logs: DataFrame, delivered: DataFrame, requests: DataFrame) -> DataFrame:
     """The log with each delivered play that it lacks, less the erased listeners.
 
-    Only log rows from the dates of the deliveries are shuffled to find what is new.
+    The plays come gathered by date.
     """
-    dates = stage(delivered.select(F.struct(play_date()).alias("date")).distinct())
-    dated = logs.select(*PLAY_COLUMNS, F.struct(play_date()).alias("date"))
-    fresh = stage(plays_lacking(delivered, salted_join(dated, dates, "date", "left_semi")))
-    return without_erased(logs.select(*PLAY_COLUMNS).unionByName(fresh), requests)
+    requests = stage(requests.select("user_id").distinct())
+    return merged_plays(without_erased(delivered, requests), without_erased(logs, requests), logs)
 
 
 def current_catalog(songs: DataFrame, updates: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -103,7 +101,7 @@ def refresh_reports(
         delivered = tables.incoming.select(*PLAY_COLUMNS).union(loaded.select(*PLAY_COLUMNS))
         plays = current_log(tables.logs, delivered, tables.read("erasure_requests"))
         dated = plays.select("*", play_date())
-        return write_table(dated, f"{output}/listening_logs", ["play_date"])
+        return write_table(dated, f"{output}/listening_logs", ["play_date"], rebalance=False)
 
     def store_catalog() -> DataFrame:
         loaded = good_rows(parse_song_lines(tables.read("song_csv_lines")), "song")

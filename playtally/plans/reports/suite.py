@@ -15,6 +15,7 @@ from playtally.defaults import (
     WEEK_DAYS,
 )
 from playtally.functions import clock
+from playtally.operators.joins import fits_broadcast
 from playtally.plans.reports.favorite_genres import favorite_genres
 from playtally.plans.reports.happy_songs import cohort_picks, publish_picks
 from playtally.plans.reports.listen_time import named_song_stats, song_stats
@@ -70,8 +71,8 @@ def publish_reports(
     is_recent = clock.since(F.col("played_at"), clock.period_start(as_of, WEEK_DAYS))
     tally, by_song = in_parallel(
         spark,
-        lambda: stage(genre_tally(logs, songs)),
-        lambda: stage(song_stats(logs, F.count_if(is_recent).alias("recent"))),
+        lambda: stage(genre_tally(logs, songs, compact=not fits_broadcast(songs))),
+        lambda: stage(song_stats(logs, recent=is_recent)),
     )
     totals = listener_totals(tally)
     this_week = by_song.where("recent > 0").selectExpr("song_id", "recent AS play_count")

@@ -6,18 +6,34 @@ from pyspark.sql import functions as F
 from playtally.defaults import NIGHT_HOURS, SAD
 from playtally.functions.aggregates import sums
 from playtally.functions.plays import in_hours, play_count
+from playtally.operators.compact import compact_join, compact_sums
 from playtally.operators.joins import with_catalog
+from playtally.session import partitions_by_size
 
 
 def genre_tally(
-    logs: DataFrame, songs: DataFrame, mood: str = SAD, hours: tuple[int, int] = NIGHT_HOURS
+    logs: DataFrame,
+    songs: DataFrame,
+    mood: str = SAD,
+    hours: tuple[int, int] = NIGHT_HOURS,
+    compact: bool = False,
 ) -> DataFrame:
     """``play_count``, ``mood_plays`` and ``night_plays`` per ``user_id`` and ``genre``.
 
     Null users form one user, and unknown songs have the null genre. Spark leaves out whichever
-    counts a plan doesn't go on to use.
+    counts a plan doesn't go on to use. With ``compact`` all are made, in much smaller shuffles.
     """
     plays = logs.select("user_id", "song_id", in_hours(hours).alias("at_night"))
+    if compact:
+        labels = songs.select("song_id", "genre", (F.col("mood") == mood).alias("in_mood"))
+        ones = compact_join(plays, labels, "song_id").selectExpr(
+            "user_id",
+            "genre",
+            "1L AS play_count",
+            "if(in_mood, 1L, 0L) AS mood_plays",
+            "if(at_night, 1L, 0L) AS night_plays",
+        )
+        return compact_sums(ones, ["user_id"], partitions_by_size(plays), ones.columns[2:])
     return (
         with_catalog(plays, songs, "genre", "mood")
         .groupBy("user_id", "genre")
