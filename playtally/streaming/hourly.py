@@ -31,6 +31,8 @@ def _add_counts(table: KeyedTable, version: int, added: DataFrame, *keys: str) -
     """Add staged counts to the stored ones, of which only the same dates are read."""
     measures = [name for name in added.columns if name not in keys]
     both = added.unionByName(table.read(among=added.select(*keys)))
+    # Either side has a key once, so adding up before the shuffle would only fill a task's memory.
+    both = both.repartition(partitions_by_size(both), *keys)
     table.upsert(version, both.groupBy(*keys).agg(*sums(*measures)))
 
 

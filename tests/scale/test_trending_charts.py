@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.functions.plays import play_count
-from playtally.sources.scratch import stage
-from playtally.streaming.hourly import trending_charts
+from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.scratch import scratch_path, stage
+from playtally.streaming.hourly import _add_counts, trending_charts
 from tests.scale.support import made_up_plays, most_tasks
 
 
@@ -13,3 +14,17 @@ def test_windows_are_added_up_in_tasks_that_follow_the_counts(spark):
     hour = clock.hour_start(F.col("played_at")).alias("hour_start")
     counts = stage(made_up_plays(spark, 1000, 10, 20).groupBy(hour, "song_id").agg(play_count()))
     assert most_tasks(spark, lambda: trending_charts(counts)) > 10
+
+
+def test_a_batch_is_added_to_the_store_in_tasks_that_follow_the_counts(spark):
+    hour = clock.hour_start(F.col("played_at")).alias("hour_start")
+    counts = stage(made_up_plays(spark, 5000, 10, 5000).groupBy(hour, "song_id").agg(play_count()))
+    keys = ["hour_start", "song_id"]
+    table = KeyedTable(spark, scratch_path(spark), counts.schema.toDDL(), keys)
+
+    def add():
+        _add_counts(table, 0, counts, *keys)
+        return table.read()
+
+    assert most_tasks(spark, add) > 20
+    assert table.read().agg(F.sum("play_count")).first()[0] == 5000
