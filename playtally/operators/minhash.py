@@ -4,10 +4,11 @@ Sets are given as distinct ``owner, element`` rows and are never gathered into a
 set costs no more than many small ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import SEED
+from playtally.operators.compact import compact_join
 from playtally.operators.joins import adaptive_join, salted_join
 from playtally.operators.skew import split_hot
 from playtally.session import partitions_by_size
@@ -16,6 +17,7 @@ from playtally.sources.scratch import stage
 BLOCK_SIZE = 1000
 
 _PAIR = ("a", "b", "size_a", "size_b")
+_BITMAP_WORDS = 8
 
 
 def similar_sets(
@@ -38,18 +40,25 @@ def similar_sets(
     signatures = _signatures(gathered, bands, rows_per_band, min_shared)
     if hot is not None:
         signatures = signatures.union(_signatures(hot, bands, rows_per_band, min_shared))
-    entries = stage(signatures).select("owner", "size", F.explode("keys").alias("key"))
+    signatures = stage(signatures)
+    entries = signatures.select("owner", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").count().where("count > 1")
     blocks = buckets.select("key", F.ceil(F.col("count") / block_size).alias("blocks"))
-    entries = stage(adaptive_join(entries, blocks, "key", "inner"))
-    pairs = _count_shared(stage(_candidates(entries, min_similarity)), members)
+    entries = adaptive_join(entries, blocks, "key", "inner")
+    entries = stage(adaptive_join(entries, signatures.drop("keys"), "owner", "inner"))
+    pairs = _count_shared(stage(_candidates(entries, min_similarity, min_shared)), members)
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     close = pairs.where((F.col("shared") >= min_shared) & (similarity >= min_similarity))
     return close.select("a", "b", "shared", similarity.alias("similarity"))
 
 
 def _signatures(members: DataFrame, bands: int, rows_per_band: int, min_size: int) -> DataFrame:
-    """``owner, size, keys``: each set's size and its bucket in every band."""
+    """``owner, size, keys, bitmap``: each set's size, its bucket in every band and a summary.
+
+    Each element flips one bit of the bitmap, chosen by its hash.
+    """
+    flip = f"if(pmod(element >> 6, {_BITMAP_WORDS}) = {{}}, shiftleft(1L, int(element & 63)), 0L)"
+    words = [F.bit_xor(F.expr(flip.format(word))) for word in range(_BITMAP_WORDS)]
     names = [f"min_{row}" for row in range(bands * rows_per_band)]
     minimums = [F.expr(f"min(hash(element, {row})) AS {name}") for row, name in enumerate(names)]
     keys = [
@@ -59,30 +68,45 @@ def _signatures(members: DataFrame, bands: int, rows_per_band: int, min_size: in
     return (
         members.select("owner", F.xxhash64(F.lit(SEED), "element").alias("element"))
         .groupBy("owner")
-        .agg(F.count("*").alias("size"), *minimums)
+        .agg(F.count("*").alias("size"), *minimums, F.array(*words).alias("bitmap"))
         .where(F.col("size") >= min_size)
-        .select("owner", "size", F.array(*keys).alias("keys"))
+        .select("owner", "size", F.array(*keys).alias("keys"), "bitmap")
     )
 
 
-def _candidates(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that share a bucket, less those whose sizes alone rule the similarity out.
+def _most_shared() -> Column:
+    """An upper bound on the elements that two sets share (Sandes, Teodoro and Melo, 2020).
+
+    Every bit in which their bitmaps differ takes an element that only one of them has.
+    """
+    words = (f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(_BITMAP_WORDS))
+    return F.expr(f"least(size_a, size_b, (size_a + size_b - {' - '.join(words)}) div 2)")
+
+
+def _candidates(entries: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
+    """The pairs that share a bucket, less those that their sizes and bitmaps rule out.
+
+    A popular element puts a fixed part of all sets in one bucket. Their pairs are dropped as they
+    are made, before any shuffle.
 
     A bucket is cut into ``blocks``, and each pair of blocks joins under a key of its own.
     """
     own = F.pmod(F.hash("owner"), F.col("blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tile = ["key", "block_a", "block_b"]
-    lower = entries.select("key", own, every, "owner", "size").toDF(*tile, "a", "size_a")
-    upper = entries.select("key", every, own, "owner", "size").toDF(*tile, "b", "size_b")
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    return lower.join(upper, tile).where("a < b").where(sizes_allow).select(*_PAIR).distinct()
+    held = "owner", "size", "bitmap"
+    lower = entries.select("key", own, every, *held).toDF(*tile, "a", "size_a", "bitmap_a")
+    upper = entries.select("key", every, own, *held).toDF(*tile, "b", "size_b", "bitmap_b")
+    most = _most_shared()
+    may_be_similar = most / (F.col("size_a") + F.col("size_b") - most) >= min_similarity
+    pairs = lower.join(upper, tile).where("a < b").where((most >= min_shared) & may_be_similar)
+    return pairs.select(*_PAIR).distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add the exact number of ``shared`` elements to each candidate pair."""
     owners = stage(candidates.select(F.explode(F.array("a", "b")).alias("owner")).distinct())
-    members = stage(salted_join(members, owners, "owner", "left_semi"))
+    members = stage(compact_join(members, owners, "owner", "inner"))
     of_a, of_b = (members.withColumnRenamed("owner", side) for side in "ab")
     return (
         salted_join(of_a, candidates, "a", "inner")

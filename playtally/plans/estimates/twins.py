@@ -1,17 +1,21 @@
 """Accounts that have heard nearly the same songs: taste twins, shop chains or play farms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from playtally.operators.compact import compact_sums
 from playtally.operators.minhash import similar_sets
+from playtally.operators.skew import spreading_keys
+from playtally.session import partitions_by_size
 from playtally.sources.scratch import stage
 from playtally.sources.tables import Data, Tables
 
 
 def listener_twins(logs: DataFrame, min_similarity: float = 0.5, min_shared: int = 5) -> DataFrame:
     """Pairs of users whose song sets overlap closely. Every pair found is checked exactly."""
-    heard = logs.select(F.col("user_id").alias("owner"), F.col("song_id").alias("element"))
-    pairs = similar_sets(stage(heard.dropna().distinct()), min_similarity, min_shared)
+    plays = logs.selectExpr("user_id AS owner", "song_id AS element").dropna()
+    by = spreading_keys(plays, "owner", "element")
+    heard = stage(compact_sums(plays, by, partitions_by_size(plays)))
+    pairs = similar_sets(heard, min_similarity, min_shared)
     return pairs.toDF("user_a", "user_b", "shared_songs", "similarity")
 
 

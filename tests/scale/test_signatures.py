@@ -2,8 +2,10 @@
 
 import re
 
+from playtally.operators.minhash import similar_sets
 from playtally.plans.estimates.twins import listener_twins
-from tests.scale.support import made_up_plays, written_plans
+from playtally.sources.scratch import stage
+from tests.scale.support import all_shuffled_bytes, made_up_plays, written_plans
 
 
 def test_partial_signatures_of_ordinary_listeners_are_not_shuffled(spark):
@@ -12,3 +14,16 @@ def test_partial_signatures_of_ordinary_listeners_are_not_shuffled(spark):
         listener_twins(logs)
     [signing] = [plan for plan in plans if "partial_min(hash" in plan]
     assert not re.search(r"Exchange.*partial_min\(hash", signing, re.DOTALL)
+
+
+def test_sets_that_share_only_hits_are_not_shuffled_in_pairs(spark):
+    owners, element = 1500, "if(id % 8 < 3, -1 - id % 8, id) AS element"
+    members = stage(spark.range(8 * owners).selectExpr("id div 8 AS owner", element))
+    assert all_shuffled_bytes(spark, lambda: similar_sets(members, 0.5, 5)) < 2000 * owners
+
+
+def test_sets_exactly_at_both_limits_are_kept(spark):
+    element = "id div 15 * 10 + if(id % 15 < 7, id % 15, id % 15 - 5) AS element"
+    rows = spark.range(15 * 100).selectExpr("id div 15 * 2 + int(id % 15 < 7) AS owner", element)
+    found = similar_sets(stage(rows), 0.5, 5, bands=32, rows_per_band=1)
+    assert found.where("shared = 5 AND similarity = 0.5").count() == 100
