@@ -1,6 +1,7 @@
 """Iterative graph algorithms on DataFrames. Each iteration's state is staged in shared storage."""
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -9,14 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import adaptive_join, salted_join
+from playtally.operators.compact import compact_join, compact_sums
+from playtally.operators.joins import adaptive_join
 from playtally.operators.packed import pack, unpack
 from playtally.operators.ranking import number_rows
-from playtally.session import partitions_for
+from playtally.session import partitions_by_size, partitions_for
 from playtally.sources.scratch import stage, stage_with_totals
 
 LINKS_PER_SHARD = 10_000
 
+# The more links a task follows, the more of them lead to one node and are sent as one sum.
+_LINKS_PER_SENDER = 16_000_000
+_LINKS_PER_FOLD = 4_000_000
+
 # A node's number has its position below these bits, and its last shard above them.
 _POSITION_BITS = 36
 
@@ -35,13 +41,16 @@ def page_rank(
     last_shard = F.shiftleft(F.col("shards").cast("bigint") - 1, _POSITION_BITS)
     nodes, count = nodes.withColumn("number", last_shard + F.col("position")), nodes.count()
     state = nodes.select("number", F.lit(0.0).alias("received"))
-    partitions = partitions_for(edges.sparkSession, size["edges"])
+    senders = partitions_for(edges.sparkSession, size["edges"], _LINKS_PER_SENDER)
+    partitions = senders * math.ceil(partitions_for(edges.sparkSession, size["edges"]) / senders)
     links = _link_shards(edges, nodes, partitions).persist()
     even_share = 1 / max(count, 1)
     try:
+        # Spark relies on the layout of cached rows only once they are there.
+        links.count()
         for _ in range(iterations if count else 0):
             score = damping * F.col("received") + even_share
-            received = _pass_on(state.withColumn("score", score), links, partitions)
+            received = _pass_on(state.withColumn("score", score), links, senders)
             state, passed = stage_with_totals(received, total=F.sum("received"))
             # All score that didn't travel along an edge, by damping or from dead ends, is shared.
             even_share = (1 - damping * passed["total"]) / count
@@ -55,19 +64,25 @@ def page_rank(
 def _nodes(edges: DataFrame, links_per_shard: int) -> DataFrame:
     """Each node's incoming and outgoing weight and the number of shards its out-links need."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_out", "node"), "weight")
-    return ends.groupBy("node").agg(
-        F.sum(F.col("weight") * (1 - F.col("is_out"))).alias("weight_in"),
-        F.sum(F.col("weight") * F.col("is_out")).alias("weight_out"),
-        (F.floor(F.sum("is_out") / links_per_shard) + 1).cast("int").alias("shards"),
+    ends = ends.selectExpr(
+        "node",
+        "weight * bigint(1 - is_out) AS weight_in",
+        "weight * bigint(is_out) AS weight_out",
+        "bigint(is_out) AS links",
     )
+    nodes = compact_sums(ends, ["node"], partitions_by_size(edges), ends.columns[1:])
+    shards = (F.floor(F.col("links") / links_per_shard) + 1).cast("int")
+    return stage(nodes.withColumn("shards", shards).drop("links"))
 
 
 def _link_shards(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     """``number, shard, links``: the targets of a node and the part of its score each one gets."""
     link = F.struct("target", (F.col("weight") / F.col("weight_out")).alias("part"))
-    aimed = salted_join(edges, nodes.selectExpr("node AS dst", "number AS target"), "dst", "inner")
+    edges = edges.selectExpr("src AS node", "dst", "weight")
+    aimed = compact_join(edges, nodes.selectExpr("node AS dst", "number AS target"), "dst", "inner")
+    sources = nodes.select("node", "number", "weight_out", "shards")
     return (
-        adaptive_join(aimed.withColumnRenamed("src", "node"), nodes, "node", "inner")
+        compact_join(aimed.drop("dst"), sources, "node", "inner", source=edges)
         .withColumn("shard", F.pmod(F.hash("target"), F.col("shards")))
         .repartition(partitions, "number", "shard")
         .groupBy("number", "shard")
@@ -87,13 +102,17 @@ def _pass_on(state: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
         return distinct, np.bincount(places, np.concatenate(amounts))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, amounts = [], []
+        numbers, amounts, waiting = [], [], 0
         for batch in batches:
             targets, parts = (field.to_numpy() for field in batch["links"].flatten().flatten())
             scores = np.repeat(batch["score"], batch["links"].value_lengths().fill_null(0))
             # Each node also sends itself nothing, so that those without in-links keep their row.
             numbers += [targets, batch["number"].to_numpy()]
             amounts += [scores * parts, np.zeros(len(batch))]
+            waiting += len(targets) + len(batch)
+            if waiting >= _LINKS_PER_FOLD:
+                distinct, sums = summed(numbers, amounts)
+                numbers, amounts, waiting = [distinct], [sums], 0
         if not numbers:
             return
         numbers, amounts = summed(numbers, amounts)
@@ -112,6 +131,7 @@ def _pass_on(state: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
     return (
         state.select("number", F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"), "score")
         .join(links.hint("merge"), ["number", "shard"], "left")
+        .coalesce(blocks)
         .mapInArrow(send, "block int, gaps binary, sums binary")
         .repartitionById(blocks, "block")
         .groupBy("block")

@@ -4,12 +4,17 @@ Ordinary listeners take one shuffle and one sort. An all-day account can hold a
 log, so the plays of hot accounts are divided by time and never sorted in one task.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.defaults import SESSION_GAP_SEC
 from playtally.functions import clock
-from playtally.operators.skew import split_hot
+from playtally.operators.bundles import ranks
+from playtally.operators.compact import compact_sums, regroup
+from playtally.operators.skew import split_hot, spreading_keys
+from playtally.session import partitions_by_size
 
 _GAPS_PER_STRETCH = 2
 
@@ -23,14 +28,19 @@ def consecutive_plays(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFr
     plays = light.withColumns({"stretch": F.lit(0), "is_guest": F.lit(False)})
     if hot is not None:
         plays = plays.unionByName(_in_stretches(hot.distinct(), gap_sec))
-    in_order = Window.partitionBy("user_id", "stretch").orderBy("played_at", "song_id")
-    return (
-        plays.withColumn("previous_song_id", F.lag("song_id").over(in_order))
-        .withColumn("previous_time", F.lag("played_at").over(in_order))
-        .where("NOT is_guest AND (played_at != previous_time OR song_id != previous_song_id)")
-        .where(F.col("played_at") <= F.col("previous_time") + clock.seconds(gap_sec))
-        .select(F.col("previous_song_id").alias("song_id"), F.col("song_id").alias("next_song_id"))
-    )
+
+    def neighbors(share: pa.Table) -> pa.Table:
+        ids, is_guest = share["song_id"], share["is_guest"].to_numpy()
+        micros = share["played_at"].cast(pa.int64()).to_numpy()
+        keys = ranks(ids), micros, share["stretch"].to_numpy(), ranks(share["user_id"])
+        order = np.lexsort(keys)
+        songs, waits, stretches, users = (np.diff(key[order]) for key in keys)
+        follows = (users == 0) & (stretches == 0) & (waits <= gap_sec * 1_000_000)
+        at = np.flatnonzero(follows & ~is_guest[order[1:]] & ((waits != 0) | (songs != 0)))
+        return pa.table({"song_id": ids.take(order[at]), "next_song_id": ids.take(order[at + 1])})
+
+    schema = plays.selectExpr("song_id", "song_id AS next_song_id").schema
+    return regroup(plays, ["user_id", "stretch"], partitions_by_size(logs), neighbors, schema)
 
 
 def _in_stretches(plays: DataFrame, gap_sec: int) -> DataFrame:
@@ -46,12 +56,9 @@ def _in_stretches(plays: DataFrame, gap_sec: int) -> DataFrame:
 
 def song_moves(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """How often listeners go straight from a song to another: ``song_id, next_song_id, moves``."""
-    return (
-        consecutive_plays(logs, gap_sec)
-        .where(F.col("song_id") != F.col("next_song_id"))
-        .groupBy("song_id", "next_song_id")
-        .agg(F.count("*").alias("moves"))
-    )
+    moves = consecutive_plays(logs, gap_sec).where("song_id != next_song_id")
+    by, tasks = spreading_keys(logs, "song_id", "next_song_id"), partitions_by_size(logs)
+    return compact_sums(moves.selectExpr("*", "1L AS moves"), by, tasks, ["moves"])
 
 
 def aggregate_sessions(logs: DataFrame, gap_sec: int, *aggregates: Column) -> DataFrame:

@@ -1,8 +1,12 @@
 """An iteration of PageRank shuffles numbers, whatever the nodes are called."""
 
+from playtally.operators import graph
 from playtally.operators.graph import page_rank
+from playtally.operators.sequences import song_moves
+from playtally.plans.affinity.flow import flow_ranks
 from playtally.sources.scratch import stage
-from tests.scale.support import written_plans
+from tests.scale.support import all_shuffled_bytes, made_up_plays, written_plans
+from tests.support import assert_same_rows, rows_of
 
 
 def test_iterations_carry_no_node_names(spark):
@@ -13,3 +17,15 @@ def test_iterations_carry_no_node_names(spark):
     iteration = plans[-1].partition("InMemoryRelation")[0]
     assert "Exchange" in iteration and "node#" not in iteration and "dst#" not in iteration
     assert ranks.where("abs(score - 0.02) < 1e-12").count() == 50
+
+
+def test_the_graph_is_built_in_small_shuffles(spark, as_on_a_cluster):
+    logs = made_up_plays(spark, 60_000, 20, 4000)
+    assert all_shuffled_bytes(spark, lambda: flow_ranks(song_moves(logs), 1)) < 150 * 60_000
+
+
+def test_adding_up_a_few_links_at_a_time_changes_no_score(spark, monkeypatch):
+    moves = stage(song_moves(made_up_plays(spark, 3000, 2, 50)))
+    at_once = rows_of(flow_ranks(moves, 2))
+    monkeypatch.setattr(graph, "_LINKS_PER_FOLD", 1)
+    assert_same_rows(rows_of(flow_ranks(moves, 2)), at_once)
