@@ -15,8 +15,9 @@ from playtally.defaults import DIMENSIONS
 from playtally.functions.aggregates import leader
 from playtally.models.logistic import fit_probability
 from playtally.models.vocabulary import Term, collect_terms
-from playtally.operators.joins import adaptive_join, salted_join
-from playtally.operators.skew import hot_key_test
+from playtally.operators.compact import compact_join, compact_sums
+from playtally.operators.joins import salted_join
+from playtally.operators.skew import gather
 from playtally.session import in_parallel, partitions_by_size
 from playtally.sources.scratch import stage, stage_with_totals
 from playtally.sources.tables import Data, Tables
@@ -28,6 +29,8 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 _ARTIST_SMOOTHING = 1.0
 _LISTENER_SMOOTHING = 5.0
 
+_LOW_BITS, _COUNTS_PER_WORD = 7, 9
+
 _FEATURES = ("log_prior", "artist_lift", "audience_lift", "weighted_audience_lift")
 
 
@@ -68,6 +71,26 @@ class _LabelMix:
         """Aggregates: how many of a group's songs have each label."""
         return [F.sum(f"is_{at}").alias(f"seen_{at}") for at in range(len(self.terms))]
 
+    def packed(self) -> list[Column]:
+        """The ``seen`` counts' low bits in a few numbers, and their ``high`` bits if any is set."""
+        places, words = range(len(self.terms)), {}
+        for at in places:
+            word, slot = divmod(at, _COUNTS_PER_WORD)
+            low = f"shiftleft(seen_{at} % {1 << _LOW_BITS}, {slot * _LOW_BITS})"
+            words.setdefault(f"low_{word}", []).append(low)
+        high = F.array(*[F.shiftright(f"seen_{at}", _LOW_BITS) for at in places], F.lit(0))
+        lows = [F.expr(" + ".join(parts)).alias(name) for name, parts in words.items()]
+        return [*lows, F.when(F.array_max(high) > 0, high).alias("high")]
+
+    def unpacked(self) -> dict[str, Column]:
+        """The counts that ``packed`` stands for."""
+        counts = {}
+        for at in range(len(self.terms)):
+            word, slot = divmod(at, _COUNTS_PER_WORD)
+            low = f"shiftright(low_{word}, {slot * _LOW_BITS}) % {1 << _LOW_BITS}"
+            counts[f"seen_{at}"] = F.expr(f"{low} + shiftleft(nvl(high[{at}], 0), {_LOW_BITS})")
+        return counts
+
     def lift(self, at: int, smoothing: float) -> Column:
         """How much commoner than overall a label is among the group's other songs, as a ratio."""
         rivals = self.places(self.terms[at].dimension)
@@ -81,15 +104,17 @@ def _evidence(songs: DataFrame, logs: DataFrame, mix: _LabelMix) -> DataFrame:
     places, counts = range(len(mix.terms)), [F.count("*").alias("songs"), *mix.seen()]
     codes = songs.select("song_id", *[code.alias(name) for name, code in mix.codes().items()])
     plays = logs.select("user_id", "song_id").dropna()
-    heard = stage(salted_join(plays, codes, "song_id", "inner", distinct=True))
-    tastes = stage(heard.withColumns(mix.flags()).groupBy("user_id").agg(*counts))
+    heard = stage(compact_join(plays, codes, "song_id", "inner", distinct=True))
+    ones = [flag.cast("bigint").alias(f"seen_{at}") for at, flag in enumerate(mix.flags().values())]
+    marks = heard.select("user_id", *ones)
+    tastes = compact_sums(marks, ["user_id"], partitions_by_size(heard, 2), marks.columns[1:])
+    tastes = stage(tastes.select("user_id", *mix.packed()))
     # A sum of lifts outweighs the small counts behind it, so a song's listeners are gathered first.
-    is_hit = hot_key_test(heard, ["song_id"])
-    keys = ["song_id"] if is_hit is None else ["song_id", F.when(is_hit, F.col("user_id"))]
+    listeners = compact_join(heard, tastes, "user_id", "inner")
+    listeners = listeners.withColumn("origin", F.spark_partition_id()).drop("user_id")
     audiences = (
-        salted_join(heard, tastes, "user_id", "inner")
-        .repartition(partitions_by_size(heard), *keys)
-        .withColumns(mix.flags())
+        gather(listeners, "song_id", "origin", heard)
+        .withColumns(mix.flags() | mix.unpacked())
         .groupBy("song_id")
         .agg(
             F.count("*").alias("listeners"),

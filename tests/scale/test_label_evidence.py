@@ -2,9 +2,10 @@
 
 import re
 
-from playtally.models.labels import predict_labels
+from playtally.models.labels import _LabelMix, predict_labels
 from playtally.models.vocabulary import Term
-from tests.scale.support import made_up_plays, made_up_songs, written_plans
+from tests.scale.support import all_shuffled_bytes, made_up_plays, made_up_songs, written_plans
+from tests.support import rows_of
 
 
 def test_listeners_are_gathered_by_song_before_their_lifts_are_summed(spark):
@@ -13,3 +14,18 @@ def test_listeners_are_gathered_by_song_before_their_lifts_are_summed(spark):
         predict_labels(songs, logs, [Term("genre", "1"), Term("genre", "2")])
     [evidence] = [plan for plan in plans if "partial_avg" in plan]
     assert re.search(r"partial_avg.*Exchange hashpartitioning\(song_id", evidence, re.DOTALL)
+
+
+def test_audience_evidence_takes_few_bytes_for_each_play(spark, as_on_a_cluster):
+    logs, songs = made_up_plays(spark, 60_000, 3000, 4000), made_up_songs(spark, 4000)
+    terms = [Term("genre", str(genre)) for genre in range(10)]
+    assert all_shuffled_bytes(spark, lambda: predict_labels(songs, logs, terms)) < 120 * 60_000
+
+
+def test_label_counts_of_any_size_survive_packing(spark):
+    terms = [Term("genre", str(at)) for at in range(20)]
+    mix = _LabelMix(terms, {f"is_{at}": 1 for at in range(20)})
+    counts = spark.range(130).selectExpr(*[f"id * {at**6 + 1} AS seen_{at}" for at in range(20)])
+    counts = counts.union(spark.range(130).selectExpr(*["id"] * 20))
+    restored = counts.select(*mix.packed()).withColumns(mix.unpacked())
+    assert rows_of(restored, *counts.columns) == rows_of(counts)
