@@ -1,11 +1,15 @@
 """More from the artist a listener plays most."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HAPPY
 from playtally.functions.plays import play_count
-from playtally.operators.joins import with_catalog, with_details
+from playtally.operators.bundles import ranks
+from playtally.operators.compact import compact_join, regroup
+from playtally.operators.joins import with_details
 from playtally.operators.ranking import best_first, top_per_group
 from playtally.operators.skew import split_hot
 from playtally.operators.unheard import first_tier_picks, tiered_shelf
@@ -21,16 +25,25 @@ def top_artists(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """
 
     def credited(plays: DataFrame) -> DataFrame:
-        return with_catalog(plays, songs.dropna(subset="artist"), "artist", how="inner")
+        return compact_join(plays, songs.select("song_id", "artist").dropna(), "song_id", "inner")
 
     def leading(plays: DataFrame) -> DataFrame:
         heard = F.collect_set("song_id").alias("heard")
         counts = plays.groupBy("user_id", "artist").agg(play_count(), heard)
         return top_per_group(counts, ["user_id"], best_first("play_count", "artist"), 1)
 
-    light, hot = split_hot(logs.dropna(subset="user_id"), "user_id")
+    def leading_in(share: pa.Table) -> pa.Table:
+        groups = share.group_by(["user_id", "artist"], use_threads=False)
+        counts = groups.aggregate([("song_id", "count"), ("song_id", "distinct")])
+        counts = counts.rename_columns({"song_id_count": "play_count", "song_id_distinct": "heard"})
+        users = ranks(counts["user_id"])
+        order = np.lexsort((ranks(counts["artist"]), -counts["play_count"].to_numpy(), users))
+        return counts.take(order[np.diff(users[order], prepend=0) > 0])
+
+    light, hot = split_hot(logs.select("user_id", "song_id").dropna(), "user_id")
     # An ordinary listener's plays are brought together first, so their counts need no shuffle.
-    top = leading(credited(light).repartition(partitions_by_size(light), "user_id"))
+    plays = credited(light)
+    top = regroup(plays, ["user_id"], partitions_by_size(light), leading_in, leading(plays).schema)
     return top if hot is None else top.unionByName(leading(credited(hot)))
 
 

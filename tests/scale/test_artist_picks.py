@@ -1,7 +1,7 @@
 """Picks by favourite artist take one pass over the log."""
 
-from playtally.plans.recommend.favorite_artist import artist_picks
-from tests.scale.support import made_up_plays, made_up_songs
+from playtally.plans.recommend.favorite_artist import artist_picks, top_artists
+from tests.scale.support import all_shuffled_bytes, made_up_plays, made_up_songs
 
 
 def test_the_log_is_not_read_again_to_find_the_heard_songs(spark):
@@ -9,3 +9,8 @@ def test_the_log_is_not_read_again_to_find_the_heard_songs(spark):
     picks = artist_picks(logs, made_up_songs(spark, 200))
     assert not set(picks.inputFiles()) & set(logs.inputFiles())
     assert picks.select("user_id").distinct().count() == 20
+
+
+def test_top_artists_take_few_bytes_for_each_play(spark, as_on_a_cluster):
+    logs, songs = made_up_plays(spark, 60_000, 3000, 4000), made_up_songs(spark, 4000)
+    assert all_shuffled_bytes(spark, lambda: top_artists(logs, songs)) < 75 * 60_000
