@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import LOYALTY_FACTOR, LOYALTY_FLOOR
-from playtally.operators.joins import with_catalog
+from playtally.operators.compact import compact_join
 from playtally.plans.reports.loyalty import loyalty_scores, loyalty_threshold
 from playtally.plans.reports.tally import genre_tally
 from playtally.sources.tables import Data, Tables
@@ -30,8 +30,9 @@ def loyalty_threshold_estimate(
 def duration_quantiles(logs: DataFrame, songs: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles of each genre's non-negative durations, off by at most 1/``accuracy`` in rank."""
     shares = [percent / 100 for percent in DURATION_PERCENTILES]
+    timed = logs.select("song_id", "duration_sec").where("duration_sec >= 0")
     return (
-        with_catalog(logs.where("duration_sec >= 0"), songs, "genre")
+        compact_join(timed, songs.select("song_id", "genre"), "song_id")
         .groupBy("genre")
         .agg(
             F.count("*").alias("timed_plays"),

@@ -1,9 +1,18 @@
 """Durations get their genre in tasks of limited size."""
 
 from playtally.plans.estimates.distributions import duration_quantiles
-from tests.scale.support import made_up_plays, made_up_songs, most_tasks
+from playtally.sources.scratch import stage
+from tests.scale.support import made_up_plays, made_up_songs, most_tasks, written_plans
 
 
 def test_durations_are_joined_in_tasks_that_follow_the_log(spark, as_on_a_cluster):
     logs, songs = made_up_plays(spark, 5000, 10, 20), made_up_songs(spark, 20)
     assert most_tasks(spark, lambda: duration_quantiles(logs, songs)) > 10
+
+
+def test_the_log_is_not_sorted_to_meet_a_large_catalog(spark, as_on_a_cluster):
+    logs, songs = made_up_plays(spark, 5000, 10, 20), made_up_songs(spark, 15)
+    with written_plans(spark) as plans:
+        found = stage(duration_quantiles(logs, songs))
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    assert sum(genre["timed_plays"] for genre in found.collect()) == 5000
